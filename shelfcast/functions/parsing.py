@@ -31,13 +31,14 @@ def without_nan(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """The finite decimal number in `text` as a double, else null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMERIC_TEXT) & (F.abs(value) < float("inf")), value)
+    # Most quantities are a single digit, which the cast cannot misread, so they skip the pattern.
+    return F.when((F.octet_length(text) == 1) | (text.rlike(NUMERIC_TEXT) & (F.abs(value) < float("inf"))), value)
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:
     """The number in `text`, rounded half up to `decimal_type`; null if it is none or does not fit."""
     # The decimal cast overflows on exponents such as "0e99" and "1e-2000000000", which both mean 0.
-    vanishes = F.abs(text.try_cast("double")) < 1e-40
+    vanishes = (text.contains("e") | text.contains("E")) & (F.abs(text.try_cast("double")) < 1e-40)
     return F.when(text.rlike(NUMERIC_TEXT), F.when(vanishes, "0").otherwise(text)).try_cast(decimal_type)
 
 
@@ -51,6 +52,11 @@ def parse_order_time(text: Column) -> Column:
     return F.when(text.rlike(ORDER_TIME_TEXT), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def order_time_text(time: Column) -> Column:
+    """A time in the form that `parse_order_time` reads."""
+    return F.translate(time.cast("string"), " ", "T")
+
+
 def customer_name(customer: Column) -> Column:
     """First and last name of a customer struct; empty for guests."""
     return F.trim(F.concat_ws(" ", customer["first_name"], customer["last_name"]))

@@ -4,15 +4,16 @@ A smoothed value is a weighted sum of its series, so it is an aggregate. Only th
 step needs the series in order, and that is folded over a product's sale days.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import non_negative
-from shelfcast.operators.demand import by_day, daily_sales, latest_sale_date, with_min_history
+from shelfcast.operators.demand import by_day, latest_sale_date, with_min_history
 from shelfcast.policy import DEFAULT_POLICY, Policy
+from shelfcast.session import cached, checkpoint
 
 
-def smoothed_demand(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def smoothed_demand(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Exponential smoothing over every calendar day from a product's first sale to the shop's last.
 
     Days without sales are not generated: over a run of them, the level decays and the errors add
@@ -34,11 +35,10 @@ def smoothed_demand(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     days, first = F.col("sale_days"), F.col("sale_days")[0]
     after_last_sale = F.aggregate(F.slice(days, 2, F.array_size(days)), state(first["ds"], first["y"], F.lit(0.0)), observe)
     folded = (
-        daily_sales(sales)
-        .groupBy("sku")
+        daily.groupBy("sku")
         .agg(F.sort_array(F.collect_list(F.struct("ds", non_negative("y").alias("y")))).alias("sale_days"))
         .where(F.array_size(days) >= policy.min_sale_days)
-        .select("sku", first["ds"].alias("since"), after_last_sale.alias("known"), latest_sale_date(sales).alias("until"))
+        .select("sku", first["ds"].alias("since"), after_last_sale.alias("known"), latest_sale_date(daily).alias("until"))
     )
     level, error = idle_through(F.col("known"), F.col("until"))
     later_days = F.datediff("until", "since").cast("bigint")
@@ -71,16 +71,20 @@ def intermittent_demand(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 def seasonal_factors(daily: DataFrame, passes: int = 10) -> DataFrame:
     """Split positive daily sales into a product `level` times a date `factor` by alternating fits.
 
-    The rows are shuffled by product once and every pass rereads that shuffle. Only the factors
-    travel between passes; with one row per calendar date they are always small enough to broadcast.
+    The rows are partitioned by product once and stay where they are. Only the factors travel
+    between passes; with one row per calendar date they are always small enough to broadcast.
     """
-    rows = daily.where((F.col("y") > 0) & F.col("ds").isNotNull()).repartition("sku")
-    product = Window.partitionBy("sku")
-    with_factors = rows.withColumn("factor", F.lit(1.0))
-    for _ in range(passes):
-        level = F.sum("y").over(product) / F.sum("factor").over(product)
-        with_levels = with_factors.select("sku", "ds", "y", level.alias("level"))
-        factors = F.broadcast(with_levels.groupBy("ds").agg((F.sum("y") / F.sum("level")).alias("factor")))
-        with_factors = rows.join(factors, "ds")
-    adjusted = F.col("y") / F.col("factor")
-    return with_levels.join(factors, "ds").select("sku", "ds", "y", "level", "factor", adjusted.alias("adjusted"))
+
+    def with_levels(rows: DataFrame, factors: DataFrame | None) -> DataFrame:
+        weighted = rows.withColumn("factor", F.lit(1.0)) if factors is None else rows.join(F.broadcast(factors), "ds")
+        levels = weighted.groupBy("sku").agg((F.sum("y") / F.sum("factor")).alias("level"))
+        return rows.join(levels.hint("shuffle_hash"), "sku")
+
+    positive = daily.where(F.col("y") > 0).repartition("sku")
+    with cached(positive) as rows:
+        factors = None
+        for _ in range(passes):
+            levelled = with_levels(rows, factors)
+            factors = checkpoint(levelled.groupBy("ds").agg((F.sum("y") / F.sum("level")).alias("factor")))
+        fitted = checkpoint(levelled.join(F.broadcast(factors), "ds"))
+    return fitted.select("sku", "ds", "y", "level", "factor", (F.col("y") / F.col("factor")).alias("adjusted"))

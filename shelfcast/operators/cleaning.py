@@ -5,10 +5,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from shelfcast.functions.formulas import or_zero
-from shelfcast.functions.parsing import MONEY, evaluated_once, parse_order_time, to_money, to_number, without_nan
+from shelfcast.functions.parsing import (
+    MONEY,
+    evaluated_once,
+    order_time_text,
+    parse_order_time,
+    to_money,
+    to_number,
+    without_nan,
+)
 
 COLUMN_RENAMES = {"quantity on hand": "on_hand"}
 
@@ -68,6 +76,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_stored_form(lines: DataFrame, stored: StructType) -> DataFrame:
+    """Typed order lines in the columns and types of an existing table, which may hold raw text."""
+    if isinstance(stored["created_at"].dataType, StringType):
+        lines = lines.withColumn("created_at", order_time_text(F.col("created_at")))
+    return lines.select(*(optional(lines, field.name, field.dataType.simpleString()) for field in stored))
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The order lines that have a readable time, with that time and their quantity typed."""
     dated = lines.withColumn("created_at", evaluated_once(order_time(lines))).where(F.col("created_at").isNotNull())

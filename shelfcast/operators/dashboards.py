@@ -19,27 +19,40 @@ DISTINCT_SKETCH_BITS = 14
 SKETCH_GROUPS = 64
 
 
-def sales_dashboard(dated: DataFrame) -> DataFrame:
-    """Lines, distinct orders and products, units and revenue per day, per month and overall.
+def _distinct_counts(days: DataFrame, key: str, name: str, sums: Sequence[str] = ()) -> DataFrame:
+    """Per day, month and overall, the number of distinct `key` values in a frame of one row per key and day.
 
-    Lines are first reduced to days by product and days by order, and only those are rolled up.
+    A key is counted on its first day in each period, which turns the distinct counts into plain sums.
     """
+    day, previous = F.col("day"), F.lag("day").over(Window.partitionBy(key).orderBy("day"))
+    is_first = {
+        "day": F.lit(True),
+        "month": ~month_start(previous).eqNullSafe(month_start(day)),
+        "all": previous.isNull(),
+    }
+    per_day = (
+        days.withColumns({f"new_{grain}": first & F.col(key).isNotNull() for grain, first in is_first.items()})
+        .groupBy(day)
+        .agg(*(F.count_if(f"new_{grain}").alias(f"new_{grain}") for grain in is_first), *(F.sum(s).alias(s) for s in sums))
+    )
+    labels = {"day": day.cast("string"), "month": month_label(day), "all": F.lit("all")}
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), label.alias("period"), F.col(f"new_{grain}").alias(name))
+        for grain, label in labels.items()
+    ]
+    spread = per_day.select(F.inline(F.array(*periods)), *sums)
+    return spread.groupBy("grain", "period").agg(*(F.sum(column).alias(column) for column in (name, *sums)))
+
+
+def sales_dashboard(dated: DataFrame) -> DataFrame:
+    """Lines, distinct orders and products, units and revenue per day, per month and overall."""
     day = F.col("created_at").cast("date").alias("day")
     revenue = F.col("quantity") * or_zero(money(dated, "price").cast("double"))
-    by_product = dated.groupBy(day, "sku").agg(
+    product_days = dated.groupBy(day, "sku").agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(revenue).alias("revenue")
     )
-    by_order = dated.select(day, "order_id").distinct()
-
-    labels = {"day": F.col("day").cast("string"), "month": month_label(F.col("day")), "all": F.lit("all")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), label.alias("period")) for grain, label in labels.items()))
-
-    def rolled_up(days: DataFrame, *measures: Column) -> DataFrame:
-        return days.select("*", F.inline(periods)).groupBy("grain", "period").agg(*measures)
-
-    sums = [F.sum(name).alias(name) for name in ("lines", "units", "revenue")]
-    products = rolled_up(by_product, F.count_distinct("sku").alias("sku_count"), *sums)
-    orders = rolled_up(by_order, F.count_distinct("order_id").alias("order_count"))
+    products = _distinct_counts(product_days, "sku", "sku_count", ["lines", "units", "revenue"])
+    orders = _distinct_counts(dated.select(day, "order_id").distinct(), "order_id", "order_count")
     return products.join(orders, ["grain", "period"]).select(
         "grain", "period", "lines", "order_count", "sku_count", "units", "revenue"
     )
@@ -47,9 +60,8 @@ def sales_dashboard(dated: DataFrame) -> DataFrame:
 
 def top_sellers_by_month(sales: DataFrame, places: int = 20) -> DataFrame:
     """Each month's best sellers by units, with their share and their units in the month before."""
-    monthly = sales.groupBy(month_start(F.col("created_at")).alias("order_month"), "sku").agg(
-        F.sum("quantity").alias("units")
-    )
+    months = sales.groupBy(month_start(F.col("created_at")).alias("order_month"), "sku")
+    monthly = months.agg(F.sum("quantity").alias("units")).where(F.col("order_month").isNotNull())
     history = Window.partitionBy("sku").orderBy("order_month")
     follows = F.lag("order_month").over(history) == F.add_months("order_month", -1)
     # Spark applies the limit on `place` in every task before the shuffle by month.
@@ -101,7 +113,8 @@ def approx_top_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.
         .groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(sku, {tracked})").alias("sketch"))
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would yield an empty sketch, which Spark cannot merge.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("all_lines"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
     )

@@ -4,15 +4,16 @@ Lines are summed before they are shuffled, so a best seller sends one row per da
 that a product has at most one row per date, which bounds every window in this module.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import days_before
-from shelfcast.operators.cleaning import is_text, money, order_time, product_sales
+from shelfcast.functions.formulas import or_zero
+from shelfcast.functions.parsing import order_time_text
+from shelfcast.operators.cleaning import dated_lines, is_text, money, order_time, product_sales
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.policy import DEFAULT_POLICY, Policy
+from shelfcast.session import checkpoint
 
 
 def by_day() -> WindowSpec:
@@ -20,9 +21,10 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("sku").orderBy("ds")
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Units `y` per `sku` and date `ds`. Dates without lines are absent."""
-    return sales.groupBy("sku", F.col("created_at").cast("date").alias("ds")).agg(F.sum("quantity").alias("y"))
+def daily_sales(sales: DataFrame, *more: Column) -> DataFrame:
+    """Units `y`, and any `more` aggregates, per `sku` and date `ds`. Dates without lines are absent."""
+    days = sales.groupBy("sku", F.col("created_at").cast("date").alias("ds"))
+    return days.agg(F.sum("quantity").alias("y"), *more)
 
 
 def sales_by_timestamp(sales: DataFrame) -> DataFrame:
@@ -30,13 +32,9 @@ def sales_by_timestamp(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sku", "created_at").agg(F.sum("quantity").alias("quantity"))
 
 
-def sales_summary(daily: DataFrame) -> DataFrame:
-    """Per product, the number of sale days, the average over them and the total of the latest one."""
-    return daily.groupBy("sku").agg(
-        F.avg("y").alias("avg_daily_sales"),
-        F.count("*").alias("days_sold"),
-        F.max_by("y", "ds").alias("last_y"),
-    )
+def sales_summary(daily: DataFrame, *more: Column) -> DataFrame:
+    """Per product, the average over its sale days, their number and any `more` aggregates."""
+    return daily.groupBy("sku").agg(F.avg("y").alias("avg_daily_sales"), F.count("*").alias("days_sold"), *more)
 
 
 def enough_history(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -57,30 +55,45 @@ def latest_order_time(lines: DataFrame) -> Column:
     return lines.agg(F.max(order_time(lines))).scalar()
 
 
-def latest_sale_date(sales: DataFrame) -> Column:
+def latest_sale_date(daily: DataFrame) -> Column:
     """The last date on which any product sold, as a scalar subquery."""
-    return latest_order_time(sales).cast("date")
+    # Keeping `y` gives the subquery the same shuffle as the main query, so the lines are read once.
+    return daily.agg(F.max(F.struct("ds", "y"))["ds"]).scalar()
 
 
-def recent_sales(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def recent_sales(lines: DataFrame, policy: Policy = DEFAULT_POLICY, clock: DataFrame | None = None) -> DataFrame:
     """The product sales of the velocity window, which ends at the latest order time.
 
     The stored column is compared as it is, since readable times sort the same as text. That lets
-    the scan skip the row groups of older history unread.
+    the scan skip the row groups of older history unread. `clock` may be a smaller frame with the
+    same latest `created_at`, to save looking for it in the lines.
     """
-    since = days_before(F.max(order_time(lines)), policy.velocity_days)
+    clock = lines if clock is None else clock
+    since = days_before(F.max(order_time(clock)), policy.velocity_days)
     if is_text(lines, "created_at"):
-        since = F.translate(since.cast("string"), " ", "T")
-    return product_sales(lines.where(F.col("created_at") >= lines.agg(since).scalar()))
+        since = order_time_text(since)
+    return product_sales(lines.where(F.col("created_at") >= clock.agg(since).scalar()))
 
 
-def sales_velocity(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sales_velocity(lines: DataFrame, policy: Policy = DEFAULT_POLICY, clock: DataFrame | None = None) -> DataFrame:
     """Each product's `recent_units` and `units_per_day` over the whole velocity window."""
     units = F.sum("quantity")
-    per_product = recent_sales(lines, policy).groupBy("sku")
+    per_product = recent_sales(lines, policy, clock).groupBy("sku")
     return per_product.agg(units.alias("recent_units"), (units / policy.velocity_days).alias("units_per_day"))
 
 
+def demand_profile(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each product's summary, latest daily total `last_y` and velocity, which is null without recent sales.
+
+    It takes one pass over the history and one over its recent end. The result is checkpointed, so
+    planning can consult it as often as it likes.
+    """
+    latest = F.max("created_at").alias("created_at")
+    summary = checkpoint(sales_summary(daily_sales(dated_lines(lines), latest), latest, F.max_by("y", "ds").alias("last_y")))
+    velocity = sales_velocity(lines, policy, clock=summary)
+    return checkpoint(summary.dropna(subset="sku").drop("created_at").join(velocity, "sku", "left"))
+
+
 def velocity_cutoff(velocity: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row: the number of recently sold `skus` and the velocity from which they count as fast."""
     return exact_quantiles(velocity, "units_per_day", [policy.fast_quantile]).select(
@@ -99,18 +112,38 @@ def daily_prices(sales: DataFrame) -> DataFrame:
     return days.agg(F.max(money(sales, "price")).alias("price")).withColumn("filled_price", forward_fill("price"))
 
 
-def calendar_daily_sales(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every date from a product's first sale to the shop's last, with trailing week and velocity."""
-    # Each sale day stretches to the eve of the next, so no calendar has to be joined.
-    until = F.coalesce(F.date_sub("next_sale", 1), latest_sale_date(sales))
-    spans = daily_sales(sales).withColumn("next_sale", F.lead("ds").over(by_day())).withColumn("until", until)
-    days = spans.select("sku", "y", F.posexplode(F.sequence("ds", "until")).alias("days_after", "ds"))
-    sale_day = F.col("days_after") == 0
-    calendar = days.select("sku", "ds", F.when(sale_day, F.col("y")).otherwise(0.0).alias("y"), sale_day.alias("sale_day"))
+def units_between(first: int, last: int) -> Column:
+    """The product's units from `first` to `last` calendar days after the row's `day_no`."""
+    return or_zero(F.sum("y").over(Window.partitionBy("sku").orderBy("day_no").rangeBetween(first, last)))
+
 
-    def trailing_units(days: int) -> Column:
-        return F.sum("y").over(by_day().rowsBetween(1 - days, 0))
+def calendar_daily_sales(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every date from a product's first sale to the shop's last, with trailing week and velocity.
 
-    return calendar.withColumns(
-        {"units_7d": trailing_units(7), "units_per_day": trailing_units(policy.velocity_days) / policy.velocity_days}
+    The trailing sums change only when a sale enters or leaves them. They are computed on those
+    turning points alone, and each is then stretched to the eve of the next.
+    """
+    day_no, last_day_no = F.col("day_no"), F.col("last_day_no")
+    turning_points = (
+        daily.repartition("sku")
+        .withColumn("age", F.explode(F.lit([0, 7, policy.velocity_days])))
+        .groupBy("sku", (F.unix_date("ds") + F.col("age")).alias("day_no"))
+        .agg(F.sum(F.when(F.col("age") == 0, F.col("y"))).alias("y"))
+    )
+    spans = turning_points.withColumns(
+        {
+            "units_7d": units_between(-6, 0),
+            "units_per_day": units_between(1 - policy.velocity_days, 0) / policy.velocity_days,
+            "eve_of_next": F.lead(day_no).over(Window.partitionBy("sku").orderBy(day_no)) - 1,
+        }
+    ).withColumn("last_day_no", F.unix_date(latest_sale_date(daily)))
+    covered = F.when(day_no <= last_day_no, F.sequence(day_no, F.least("eve_of_next", last_day_no)))
+    sale_day = (F.col("covered") == day_no) & F.col("y").isNotNull()
+    return spans.withColumn("covered", F.explode(covered)).select(
+        "sku",
+        F.date_from_unix_date("covered").alias("ds"),
+        F.when(sale_day, F.col("y")).otherwise(0.0).alias("y"),
+        sale_day.alias("sale_day"),
+        "units_7d",
+        "units_per_day",
     )

@@ -15,6 +15,7 @@ from shelfcast.functions.formulas import holds
 from shelfcast.session import shuffle_partitions
 
 HOT_KEY_ROWS = 1_000
+MAX_SALTS = 4_096
 
 # A key outside the commonest 200 holds under 0.5% of the rows. It is joined without salt.
 MAX_HOT_KEYS = 200
@@ -27,11 +28,14 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot: Sequence | None = None) -> DataFrame:
-    """Join `rows` to a frame that has one row per key.
+    """An inner or left join of `rows` to a frame that has one row per key.
 
     Pass `hot` when the hot keys of `rows` are known already or cheaper to find in its source.
     """
-    return _salted_join(rows, per_key, key, how, hot_keys(rows, key) if hot is None else hot, ())
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(per_key, key, how)
+    return _salted(rows, key, split=hot).join(_salted(per_key, key, copied=hot), [key, "_salt"], how).drop("_salt")
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_hot: Sequence | None = None) -> DataFrame:
@@ -41,7 +45,16 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_hot: Seq
     right = right.withColumnsRenamed({name: f"{name}_y" for name in shared}).where(F.col(key).isNotNull())
     left_hot = hot_keys(left, key) if left_hot is None else left_hot
     right_hot = [value for value in hot_keys(right, key) if value not in left_hot]
-    return _salted_join(left, right, key, how, left_hot, right_hot)
+    if not left_hot and not right_hot:
+        return left.join(right, key, how)
+
+    # The partition count is explicit because small inputs can multiply into a large output.
+    layout = (shuffle_partitions(left.sparkSession), key, "_salt")
+    left = _salted(left, key, split=left_hot, copied=right_hot).repartition(*layout)
+    right = _salted(right, key, split=right_hot, copied=left_hot).repartition(*layout)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
+    # A copied left row has partners under some salt, so its copies that found none are not results.
+    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, right_hot)).drop("_salt", "_matched")
 
 
 def _is_among(key: str, values: Sequence) -> Column:
@@ -49,29 +62,14 @@ def _is_among(key: str, values: Sequence) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def _salted(df: DataFrame, key: str, split: Sequence, copied: Sequence) -> DataFrame:
+def _salted(df: DataFrame, key: str, split: Sequence = (), copied: Sequence = ()) -> DataFrame:
     """Deal the rows of `split` keys out over all salts, and give each salt a copy of `copied` keys."""
-    partitions = shuffle_partitions(df.sparkSession)
-    salts = min(4 * partitions, HOT_KEY_ROWS)
-    # Unlike a random salt this one is the same when a task is retried; the partition parts equal rows.
+    salts = min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
+    # Unlike a random salt, this one is the same when a task is retried. The partition id parts equal rows.
     own = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
     wanted = (
         F.when(_is_among(key, split), F.array(own))
         .when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )
-    salted = df.withColumn("_salt", wanted).withColumn("_salt", F.explode("_salt"))
-    return salted.repartition(partitions, key, "_salt")
-
-
-def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: Sequence, right_hot: Sequence
-) -> DataFrame:
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
-    if not left_hot and not right_hot:
-        return left.join(right, key, how)
-    right = _salted(right, key, right_hot, left_hot).withColumn("_matched", F.lit(True))
-    joined = _salted(left, key, left_hot, right_hot).join(right, [key, "_salt"], how)
-    # A copied left row has partners under some salt, so its copies that found none are not results.
-    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, right_hot)).drop("_salt", "_matched")
+    return df.withColumn("_salt", wanted).withColumn("_salt", F.explode("_salt"))

@@ -87,7 +87,7 @@ def order_series(df: DataFrame, key: str, time: str, value: str, before: int, af
     chunk = [key, "_month"]
     within = Window.partitionBy(*chunk).orderBy(time)
     steps = range(-before, after + 1)
-    local = df.withColumn("_month", month_start(F.col(time))).select(
+    local = df.withColumn("_month", month_start(F.col(time))).where(F.col("_month").isNotNull()).select(
         "*",
         F.row_number().over(within).alias("_place"),
         F.lead(value).over(within).isNull().alias("_is_last"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import days_coverage, non_negative, or_zero
 from shelfcast.operators.cleaning import number, to_quantity
+from shelfcast.operators.demand import daily_sales
 from shelfcast.operators.joins import hot_keys, lookup, pair_up
 from shelfcast.operators.offers import OFFER_FIELDS, cheapest_offer, deliverable_offers
 from shelfcast.policy import DEFAULT_POLICY, Policy
@@ -105,3 +106,32 @@ def stockout_dates(stock: DataFrame, velocity: DataFrame, today: Column, policy:
             (recent * (policy.horizon_days / policy.velocity_days) - left).alias("short_units"),
         )
     )
+
+
+def sell_out_times(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The first order time, `sold_out_at`, at which each product had no stock left.
+
+    `sales` are totals per product and time. `products` gives the stock `remaining` after all of them,
+    and the time `since` which to search. Daily totals narrow the search to the few days on which
+    stock can have run out. Only those are replayed in order, so no whole history is ever sorted.
+    """
+    sales = sales.withColumn("ds", F.col("created_at").cast("date"))
+    from_this_day_on = Window.partitionBy("sku").orderBy(F.desc("ds"))
+    morning, ds = F.col("morning_stock"), F.col("ds")
+    first_empty_evening = F.min(F.when(morning <= F.col("y"), ds)).over(Window.partitionBy("sku"))
+    suspect_days = (
+        daily_sales(sales, F.sum(non_negative("quantity")).alias("outflow"))
+        .join(products, "sku")
+        .where(ds >= F.col("since").cast("date"))
+        .withColumn("morning_stock", F.col("remaining") + F.sum("y").over(from_this_day_on))
+        .withColumn("last_suspect", F.coalesce(first_empty_evening, ds))
+        .where((morning <= F.col("outflow")) & (ds <= F.col("last_suspect")))
+        .select("sku", ds, morning)
+    )
+    return (
+        sales.join(suspect_days, ["sku", "ds"])
+        .withColumn("sold", F.sum("quantity").over(Window.partitionBy("sku", "ds").orderBy("created_at")))
+        .where(F.col("sold") >= morning)
+        .groupBy("sku")
+        .agg(F.min("created_at").alias("sold_out_at"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features, following_days
 from shelfcast.functions.formulas import market_price, or_zero
+from shelfcast.operators.cleaning import product_sales
 from shelfcast.operators.demand import latest_order_time, sales_by_timestamp
 from shelfcast.operators.joins import hot_keys, pair_up
 from shelfcast.operators.offers import cheapest_offer, typed_offers
@@ -60,7 +61,7 @@ def rolling_target(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
-def training_table(sales: DataFrame, offers: DataFrame, trends: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def training_table(lines: DataFrame, offers: DataFrame, trends: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each sale once per `product_info` row of its product, labelled by a window over those copies.
 
     The multiplied rows are never sorted or shuffled. With k copies of each sale, copy j of sale t is
@@ -69,7 +70,8 @@ def training_table(sales: DataFrame, offers: DataFrame, trends: DataFrame, polic
     """
     info = product_info(offers.where(F.col("sku").isNotNull()), trends, policy).select("sku", *PRODUCT_FEATURES)
     copies = ranked(info, ["sku"], PRODUCT_FEATURES)
-    rows = pair_up(_numbered_sales(sales, policy), copies, "sku", "left", left_hot=hot_keys(sales, "sku"))
+    best_sellers = hot_keys(lines.where(F.col("sku").isNotNull()), "sku")
+    rows = pair_up(_numbered_sales(product_sales(lines), policy), copies, "sku", "left", left_hot=best_sellers)
 
     copy, copy_count = F.coalesce("place", F.lit(1)), F.coalesce("places", F.lit(1))
     target = sum(

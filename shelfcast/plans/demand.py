@@ -15,7 +15,7 @@ def daily_sales(spark: SparkSession, data: Location) -> DataFrame:
 
 def sales_summary(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each product's average per sale day, and whether it has sold on enough days to be forecast."""
-    return Shop(spark, data).summary.drop("last_y").withColumn("enough_history", demand.enough_history(policy))
+    return Shop(spark, data).summary.withColumn("enough_history", demand.enough_history(policy))
 
 
 def sales_velocity(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -30,7 +30,7 @@ def velocity_cutoff(spark: SparkSession, data: Location, policy: Policy = DEFAUL
 
 def calendar_daily_sales(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily units with idle days filled in as 0, so that slow sellers are not overstated."""
-    return demand.calendar_daily_sales(Shop(spark, data).sales, policy)
+    return demand.calendar_daily_sales(Shop(spark, data).daily, policy)
 
 
 def forward_fill_prices(spark: SparkSession, data: Location) -> DataFrame:

@@ -39,7 +39,7 @@ def baseline_backtest(spark: SparkSession, data: Location, policy: Policy = DEFA
 
 def smoothed_demand(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A forecast by exponential smoothing over calendar days, as a light alternative to the trees."""
-    return smoothing.smoothed_demand(Shop(spark, data).sales, policy)
+    return smoothing.smoothed_demand(Shop(spark, data).daily, policy)
 
 
 def intermittent_demand(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:

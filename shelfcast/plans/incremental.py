@@ -12,7 +12,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stores import Folder, Location, open_folder
 from shelfcast.sources.warehouse import Warehouse
 
-DAY_KEYS = ["order_month", "sku", "ds"]
+DAY_KEYS = ["ds", "sku"]
 
 # A batch is numbered by the time of its last load, counted in these ticks since the year 1.
 TICK = dt.timedelta(microseconds=1)
@@ -20,8 +20,8 @@ TICK = dt.timedelta(microseconds=1)
 
 def loaded_daily_sales(warehouse: Warehouse) -> KeyedTable:
     """The table that `daily_sales_incremental` maintains."""
-    schema = "sku string, ds date, y double, lines bigint, last_loaded_at timestamp_ntz, order_month date"
-    return KeyedTable(warehouse, "loaded_daily_sales", schema, DAY_KEYS, partition_by=["order_month"])
+    schema = "sku string, ds date, y double, lines bigint, last_loaded_at timestamp_ntz"
+    return KeyedTable(warehouse, "loaded_daily_sales", schema, DAY_KEYS)
 
 
 def _day_totals(rows: DataFrame, *more_keys: str) -> DataFrame:
@@ -34,7 +34,6 @@ def _additions(lines: DataFrame) -> DataFrame:
     """What the lines add to each product and day, per `load_month`."""
     per_line = product_sales(lines).select(
         month_start(F.col("loaded_at")).alias("load_month"),
-        month_start(F.col("created_at")).alias("order_month"),
         "sku",
         F.col("created_at").cast("date").alias("ds"),
         F.col("quantity").alias("y"),
@@ -49,7 +48,7 @@ def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | N
 
     The table records the last load of every batch. A later run takes up exactly the loads after
     that, whether the job was stopped or the month has gone on. So loads must appear whole and in
-    order. A batch reads only the order months that it touches and writes only the changed days.
+    order. A batch reads the table back to its oldest line and writes only the days that change.
     """
     table = loaded_daily_sales(open_folder(spark, out))
     lines, applied = Shop(spark, data).lines, table.last_batch()
@@ -57,9 +56,10 @@ def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | N
         lines = lines.where(F.col("loaded_at") > time_literal(dt.datetime.min + applied * TICK))
 
     pending = open_folder(spark, None).replace("additions", _additions(lines), partition_by=["load_month"])
-    calendar = pending.groupBy("load_month").agg(F.max("last_loaded_at"), F.collect_set("order_month"))
-    for load_month, last_load, order_months in sorted(calendar.collect()):
+    calendar = pending.groupBy("load_month").agg(F.max("last_loaded_at"), F.min("ds"))
+    for load_month, last_load, oldest_day in sorted(calendar.collect()):
         added = pending.where(F.col("load_month") == load_month).drop("load_month")
-        stored = table.read().where(F.col("order_month").isin(order_months)).join(added, DAY_KEYS, "left_semi")
-        table.apply((last_load - dt.datetime.min) // TICK, _day_totals(added.unionByName(stored)))
-    return table.read().drop("order_month")
+        merged = _day_totals(added.unionByName(table.read().where(F.col("ds") >= oldest_day)))
+        changed = merged.where(F.col("last_loaded_at") >= time_literal(load_month))
+        table.apply((last_load - dt.datetime.min) // TICK, changed)
+    return table.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import orders, quality
+from shelfcast.plans.orders import FAILED_PAGES_TABLE
 from shelfcast.plans.shop import Shop
 from shelfcast.session import cached
 from shelfcast.sources import list_files, order_pages
@@ -14,8 +15,8 @@ def validate_order_pages(spark: SparkSession, data: Folder, out: Folder | None =
 
     Failed and corrupt pages replace `quarantined_pages`, with their state and body.
     """
-    with cached(order_pages.parse_pages(order_pages.landed_pages(open_folder(spark, data)))) as parsed:
-        open_folder(spark, out).replace("quarantined_pages", order_pages.failed_pages(parsed))
+    with cached(order_pages.landed_pages(open_folder(spark, data))) as parsed:
+        open_folder(spark, out).replace(FAILED_PAGES_TABLE, order_pages.failed_pages(parsed))
         return quality.page_checks(parsed)
 
 

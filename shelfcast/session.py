@@ -13,13 +13,21 @@ from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint of this session once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing is left to the cluster's own configuration and to `settings`."""
-    builder = SparkSession.builder.appName("shelfcast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("shelfcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ class Database:
     connections: int = 8
     batch_rows: int = 10_000
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+        try:
+            self._reader(dbtable=self._table(name)).load()
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return True
+
     def read(self, name: str) -> DataFrame:
         """The whole table. Column choices and filters on the result are sent to the database."""
         table = self._reader(dbtable=self._table(name)).load()

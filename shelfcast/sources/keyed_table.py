@@ -1,14 +1,14 @@
 """Upserts on plain Parquet that cost what the change costs and survive a stop at any point."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.joins import lookup
-from shelfcast.sources import files
-from shelfcast.sources.warehouse import Warehouse, parquet_writer
+from shelfcast.sources.files import Ledger
+from shelfcast.sources.warehouse import Warehouse
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
@@ -21,81 +21,68 @@ class KeyedTable:
     After `max_changes` batches a new snapshot is written, and older folders are no longer read.
     One job writes a table at a time.
 
-    Give `keys` as a list for a table with one row per key, or as a single name if a key may have
-    any number of rows. Columns in `partition_by` must be among the keys.
+    Give `keys` as a list for a table with one row per key; its files are then sorted by them, so
+    filters on the first skip data. Give a single name if a key may have any number of rows.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: str,
-        keys: str | Sequence[str],
-        partition_by: Sequence[str] = (),
-        max_changes: int = 16,
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: str | list[str], max_changes: int = 16) -> None:
         self.name = name
-        self._spark = warehouse.spark
-        self._folder = warehouse.path(name)
-        self._ledger = files.Ledger(self._spark, warehouse.path(name, "_applied"))
-        self._schema = schema
-        self._empty = self._spark.createDataFrame([], schema).limit(0)
+        self._warehouse = warehouse
+        self._ledger = Ledger(warehouse.spark, warehouse.path(name, "_applied"))
+        self._schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, _cleared boolean, _batch bigint"
         self._keys = keys
-        self._partition_by = partition_by
         self._max_changes = max_changes
 
     def last_batch(self) -> int | None:
         """The number of the latest applied batch; None for a new table."""
-        return max((batch for _, batch in self._parts()), default=None)
-
-    def has_applied(self, batch: int) -> bool:
-        """Whether the table has got as far as `batch`. Batches are applied in rising order."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
-    def apply(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Replace the keys of `rows` and delete the other keys in `cleared`, unless that was done."""
-        if self.has_applied(batch):
-            return
-        if self.last_batch() is None:
-            self._write(SNAPSHOT, batch, rows)
-            return
-        self._write(CHANGES, batch, rows, cleared)
-        if len(self._parts()) > self._max_changes:
-            self._write(SNAPSHOT, batch, self.read())
+        return max((batch for batch, _ in self._parts()), default=None)
+
+    def apply(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
+        """Replace the keys of `rows` and delete the other keys in `cleared`.
+
+        Batches come in rising order. One that the table has passed is skipped, which returns False.
+        """
+        parts = self._parts()
+        if not parts:
+            self._write(batch, SNAPSHOT, rows)
+        elif batch > parts[-1][0]:
+            self._write(batch, CHANGES, rows, cleared)
+            if len(parts) >= self._max_changes:
+                self._write(batch, SNAPSHOT, self.read())
+        else:
+            return False
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = [self._read_part(kind, batch) for kind, batch in self._parts()]
+        parts = self._parts()
         if not parts:
-            return self._empty
-        rows = reduce(DataFrame.unionByName, parts)
+            return self._warehouse.spark.createDataFrame([], self._schema).limit(0)
+        rows = self._read_parts(parts)
         if len(parts) > 1:
-            changes = reduce(DataFrame.unionByName, parts[1:])
-            latest = changes.groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
-            if isinstance(self._keys, str):
-                rows = lookup(rows, latest, self._keys)
-            else:
-                rows = rows.join(latest, list(self._keys), "left")
-            rows = rows.where(F.col("_batch") == F.coalesce("_latest", "_batch")).where(~F.col("_cleared"))
-        return rows.select(self._empty.columns)
-
-    def _parts(self) -> list[tuple[str, int]]:
-        """The latest snapshot and the changes after it."""
-        entries = [(kind, int(batch)) for kind, batch in (name.split("-", 1) for name in self._ledger.entries())]
-        if not entries:
-            return []
-        base = max(batch for kind, batch in entries if kind == SNAPSHOT)
-        return [(SNAPSHOT, base), *sorted(entry for entry in entries if entry[1] > base)]
-
-    def _read_part(self, kind: str, batch: int) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _cleared boolean")
-        return reader.parquet(files.join(self._folder, f"{kind}-{batch}")).withColumn("_batch", F.lit(batch))
-
-    def _write(self, kind: str, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        rows = rows.to(self._empty.schema).withColumn("_cleared", F.lit(False))
+            latest = self._read_parts(parts[1:]).groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
+            rows = lookup(rows, latest, self._keys) if isinstance(self._keys, str) else rows.join(latest, self._keys, "left")
+            rows = rows.where((F.col("_batch") == F.coalesce("_latest", "_batch")) & ~F.col("_cleared"))
+        return rows.select(self._schema.names)
+
+    def _parts(self) -> list[tuple[int, str]]:
+        """The number and kind of the latest snapshot and of the changes after it."""
+        entries = sorted((int(batch), kind) for kind, batch in (name.split("_") for name in self._ledger.entries()))
+        snapshots = [index for index, (_, kind) in enumerate(entries) if kind == SNAPSHOT]
+        return entries[snapshots[-1] :] if snapshots else []
+
+    def _read_parts(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
+        folders = [self._warehouse.path(self.name, f"{kind}_{batch}") for batch, kind in parts]
+        return self._warehouse.spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _write(self, batch: int, kind: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        rows = rows.to(self._schema).withColumn("_cleared", F.lit(False))
         if cleared is not None:
             tombstones = cleared.select(self._keys).withColumn("_cleared", F.lit(True))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        parquet_writer(rows, "overwrite", self._partition_by).save(files.join(self._folder, f"{kind}-{batch}"))
-        self._ledger.record(f"{kind}-{batch}")
+        if isinstance(self._keys, list):
+            rows = rows.sortWithinPartitions(self._keys)
+        part = f"{kind}_{batch}"
+        rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.parquet(self._warehouse.path(self.name, part), "overwrite")
+        self._ledger.record(part)

@@ -4,7 +4,6 @@ RAW_ORDER_LINES = (
     "order_id bigint, created_at string, customer_name string, product string, sku string, "
     "quantity string, price string, total string"
 )
-LOADED_ORDER_LINES = f"{RAW_ORDER_LINES}, loaded_at timestamp_ntz"
 TYPED_ORDER_LINES = (
     "order_id bigint, created_at timestamp_ntz, customer_name string, product string, sku string, "
     "quantity double, price decimal(18,2), total decimal(18,2)"

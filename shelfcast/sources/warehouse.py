@@ -1,5 +1,6 @@
 """A folder of Parquet tables."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
+LOAD_COLUMN = "load"
 
-def parquet_writer(df: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+
+def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer whose partition folders get evenly sized files, however unevenly the rows fall."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
@@ -49,14 +52,17 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
-        parquet_writer(df, "overwrite", partition_by).save(self.table_path(name))
+        _writer(df, "overwrite", partition_by).save(self.table_path(name))
         return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows, creating the table if it is absent, and return it as stored."""
-        parquet_writer(df, "append").save(self.table_path(name))
+        if self.has(name) and LOAD_COLUMN in self.read(name).columns:
+            self.append_once(name, df.drop(LOAD_COLUMN), uuid.uuid4().hex)
+        else:
+            _writer(df, "append").save(self.table_path(name))
         return self.read(name, df.schema)
 
     def append_once(self, name: str, df: DataFrame, load: int | str, partition_by: Sequence[str] = ()) -> None:
         """Add rows as the partition `load`. Repeating a load replaces its rows, so retries are safe."""
-        parquet_writer(df, "overwrite", partition_by).save(files.join(self.table_path(name), f"load={load}"))
+        _writer(df, "overwrite", partition_by).save(files.join(self.table_path(name), f"{LOAD_COLUMN}={load}"))

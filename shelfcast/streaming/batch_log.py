@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import LOAD_COLUMN, Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,13 +20,13 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         self.warehouse.append_once(self.name, rows.to(StructType.fromDDL(self.schema)), batch)
-        return self._read(F.col("load") == batch)
+        return self._read(F.col(LOAD_COLUMN) == batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those `before` a given one."""
-        return self._read(F.lit(True) if before is None else F.col("load") < before)
+        return self._read(F.lit(True) if before is None else F.col(LOAD_COLUMN) < before)
 
     def _read(self, wanted: Column) -> DataFrame:
         if not self.warehouse.has(self.name):
             return self.warehouse.spark.createDataFrame([], self.schema)
-        return self.warehouse.read(self.name, f"{self.schema}, load bigint").where(wanted).drop("load")
+        return self.warehouse.read(self.name, f"{self.schema}, {LOAD_COLUMN} bigint").where(wanted).drop(LOAD_COLUMN)

@@ -26,7 +26,7 @@ def stream_ingest_orders(spark: SparkSession, data: Folder, out: Folder | None =
             lines.append(batch, order_pages.flatten_line_items(order_pages.page_orders(parsed)))
             target.append_once("streamed_failed_pages", order_pages.failed_pages(parsed), batch)
 
-    run_stream(open_stream(spark, data, "order_pages", pace), lines.name, target, load, pace)
+    run_stream(open_stream(open_folder(spark, data), "order_pages", pace), lines.name, target, load, pace)
     return lines.read()
 
 
@@ -39,5 +39,5 @@ def current_orders(warehouse: Warehouse) -> KeyedTable:
 def stream_latest_orders(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Keep the newest version of every order in `current_orders` while pages land late, repeat and bring edits."""
     target = open_folder(spark, out)
-    landed = order_pages.page_orders(order_pages.parse_pages(open_stream(spark, data, "order_pages", pace)))
+    landed = order_pages.page_orders(order_pages.parse_pages(open_stream(open_folder(spark, data), "order_pages", pace)))
     return upsert_stream(latest_versions(landed, ["created_at", "total", "item_count"]), current_orders(target), target, pace)

@@ -3,18 +3,24 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from shelfcast.operators.cleaning import is_text
 from shelfcast.sources import schemas
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, where it can outgrow the heap, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 SOURCE_SCHEMAS = {
-    "order_lines": schemas.LOADED_ORDER_LINES,
+    "order_lines": schemas.RAW_ORDER_LINES,
     "order_pages": schemas.ORDER_PAGES,
     "list_files": schemas.LIST_FILES,
 }
@@ -31,26 +37,30 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
-def open_stream(spark: SparkSession, data: Folder, table: str, pace: Pace) -> DataFrame:
-    """One of the input tables as a stream with its declared schema."""
-    return open_folder(spark, data).read_stream(table, SOURCE_SCHEMAS[table], pace.max_files)
+def open_stream(source: Warehouse, table: str, pace: Pace) -> DataFrame:
+    """One of the input tables as a stream with its declared schema. Order lines may be raw or typed."""
+    schema = SOURCE_SCHEMAS[table]
+    if table == "order_lines" and not is_text(source.read(table), "created_at"):
+        schema = schemas.TYPED_ORDER_LINES
+    return source.read_stream(table, schema, pace.max_files)
 
 
 def run_stream(stream: DataFrame, name: str, target: Warehouse, sink: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Feed each batch and its number to `sink`, which sees a batch again after a stop and must allow for that.
 
-    State goes to RocksDB, where it can outgrow the heap, unless the session has chosen a store.
+    `STATE_SETTINGS` apply to this stream alone, and only where the session has no setting of its own.
     """
     conf = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", target.path("_checkpoints", name))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    chosen = conf.get(STATE_STORE_SETTING, None)
-    conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     try:
+        for key in unset:
+            conf.set(key, STATE_SETTINGS[key])
         query = writer.foreachBatch(sink).start()
     finally:
-        if chosen is None:
-            conf.unset(STATE_STORE_SETTING)
+        for key in unset:
+            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -61,11 +71,9 @@ def upsert_stream(updates: DataFrame, table: KeyedTable, target: Warehouse, pace
     """Keep `table` equal to the streaming aggregate `updates` by writing the rows that each batch changes."""
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        if table.has_applied(batch):
+        if not table.apply(batch, changed):
             # The rows are stored already, but Spark commits a batch's state only as they are read.
             changed.write.format("noop").mode("overwrite").save()
-        else:
-            table.apply(batch, changed)
 
     run_stream(updates, table.name, target, upsert, pace)
     return table.read()

@@ -24,7 +24,7 @@ def live_daily_sales(warehouse: Warehouse) -> KeyedTable:
 def stream_daily_sales(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Keep units per product and day current in `live_daily_sales`, however late a line arrives."""
     target = open_folder(spark, out)
-    daily = daily_sales(product_sales(open_stream(spark, data, "order_lines", pace)))
+    daily = daily_sales(product_sales(open_stream(open_folder(spark, data), "order_lines", pace)))
     return upsert_stream(daily, live_daily_sales(target), target, pace)
 
 
@@ -43,7 +43,7 @@ def stream_sales_velocity(
     first_monday = F.next_day(day, "Monday")
     mondays = F.array(*(F.date_add(first_monday, offset) for offset in range(0, policy.velocity_days, 7)))
     windows = (
-        product_sales(open_stream(spark, data, "order_lines", pace))
+        product_sales(open_stream(open_folder(spark, data), "order_lines", pace))
         .withColumn("window_end", F.explode(mondays))
         .where(F.datediff("window_end", day) <= policy.velocity_days)
         .groupBy("sku", "window_end")
@@ -85,5 +85,5 @@ def stream_hourly_dashboard(
         )
         dashboard.apply(batch, hours.join(arrived.select("hour_start").distinct(), "hour_start"))
 
-    run_stream(open_stream(spark, data, "order_lines", pace), dashboard.name, target, update, pace)
+    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), dashboard.name, target, update, pace)
     return dashboard.read()

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.formulas import or_zero
 from shelfcast.operators.cleaning import product_sales
 from shelfcast.operators.demand import daily_sales, sales_by_timestamp
-from shelfcast.operators.joins import hot_keys, lookup
-from shelfcast.operators.ordering import running_total
-from shelfcast.operators.stock import needs_restock, pooled_stock, stock_coverage
+from shelfcast.operators.joins import hot_keys
+from shelfcast.operators.stock import needs_restock, pooled_stock, sell_out_times, stock_coverage
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
 from shelfcast.session import cached
@@ -72,7 +71,7 @@ def stream_restock_alerts(
         alerts.apply(batch, judged, cleared=touched)
 
     alerts.apply(BEFORE_FIRST_BATCH, judge(totals.read()))
-    run_stream(open_stream(spark, data, "order_lines", pace), alerts.name, target, update, pace)
+    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), alerts.name, target, update, pace)
     return alerts.read()
 
 
@@ -100,23 +99,12 @@ def _counted_down(state: DataFrame, opening: DataFrame, arrived: DataFrame) -> D
 
 
 def _with_sell_outs(products: DataFrame, history: DataFrame) -> DataFrame:
-    """Find the open sell-out times by replaying each product's sales `since` its oldest new one."""
+    """Look for the sell-out of each product that has none standing, from its oldest new sale on."""
     undecided = products.where(F.col("sold_out_at").isNull()).select("sku", "remaining", "since")
-    recent = history.where(F.col("created_at") >= undecided.agg(F.min("since")).scalar())
-    replay = (
-        lookup(recent, undecided, "sku", "inner")
-        .where(F.col("created_at") >= F.col("since"))
-        .groupBy("sku", "remaining", "created_at")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    sold_later = F.col("overall") - F.col("preceding") - F.col("quantity")
-    found = (
-        running_total(replay, ["sku"], ["created_at"], F.col("quantity"))
-        .where(F.col("remaining") + sold_later <= 0)
-        .groupBy("sku")
-        .agg(F.min("created_at").alias("found_at"))
-    )
-    return products.join(found, "sku", "left").withColumn("sold_out_at", F.coalesce("sold_out_at", "found_at"))
+    first_midnight = undecided.agg(F.min("since").cast("date").cast("timestamp_ntz")).scalar()
+    found = sell_out_times(history.where(F.col("created_at") >= first_midnight), undecided)
+    with_found = products.join(found.withColumnRenamed("sold_out_at", "found_at"), "sku", "left")
+    return with_found.withColumn("sold_out_at", F.coalesce("sold_out_at", "found_at"))
 
 
 def stream_stock_depletion(
@@ -136,5 +124,5 @@ def stream_stock_depletion(
         with cached(_counted_down(state.read(), opening, arrived)) as products:
             state.apply(batch, _with_sell_outs(products, history.read()))
 
-    run_stream(open_stream(spark, data, "order_lines", pace), state.name, target, update, pace)
+    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), state.name, target, update, pace)
     return state.read()

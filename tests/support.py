@@ -2,13 +2,22 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast import Policy, definitions
+
+SQL = definitions.statements()
+
+# Small models, for tests that do not look at their accuracy.
+QUICK = Policy(global_trees=2, global_depth=2, sku_trees=5)
 
 TEXT, TIME = pa.string(), pa.timestamp("us")
 LOADED = dt.datetime(2024, 3, 1, 2)
@@ -129,3 +138,37 @@ def final_plan(result: DataFrame) -> str:
     execution = result._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, wanted: Callable[..., bool], after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to be stopped before, or `after`, a call of `method` whose arguments are `wanted`."""
+    original = getattr(owner, method)
+
+    def stopping(self, *args, **kwargs):
+        if not wanted(*args):
+            return original(self, *args, **kwargs)
+        if after:
+            original(self, *args, **kwargs)
+        raise Stop("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, stopping)
+        yield

@@ -64,5 +64,5 @@ def customer_name(customer: Column) -> Column:
 
 def fold_sku(sku: Column) -> Column:
     """A sku without the damage that spreadsheets do: padding, lost leading zeros and changed case."""
-    bare = F.ltrim(F.btrim(sku, F.lit(SKU_PADDING)), F.lit("0"))
+    bare = F.regexp_replace(F.btrim(sku, F.lit(SKU_PADDING)), "^0+", "")
     return F.translate(bare, string.ascii_lowercase, string.ascii_uppercase)

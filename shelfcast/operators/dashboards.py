@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label, month_start
 from shelfcast.functions.formulas import or_zero
+from shelfcast.functions.parsing import MONEY
 from shelfcast.operators.cleaning import money
+from shelfcast.operators.ordering import running_total
 
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
@@ -76,6 +78,25 @@ def top_sellers_by_month(sales: DataFrame, places: int = 20) -> DataFrame:
     )
 
 
+def revenue_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Products that earned anything, ranked by revenue and classed A, B or C.
+
+    A product is in class A if those above it earn under `a_pct` percent of all revenue, and
+    likewise for B. Revenue is summed in decimals, so that ties and class limits are exact.
+    """
+    revenue, before = F.col("revenue"), F.col("preceding") * 100
+    line_revenue = F.col("quantity").try_cast("decimal(18,6)") * money(sales, "price")
+    products = sales.groupBy("sku").agg(F.sum(line_revenue).try_cast(MONEY).alias("revenue")).where(revenue > 0)
+    overall = F.col("overall")
+    return running_total(products, [], [revenue.desc(), "sku"], revenue).select(
+        "sku",
+        "place",
+        revenue,
+        ((F.col("preceding") + revenue).cast("double") / overall).alias("cumulative_share"),
+        F.when(before < overall * a_pct, "A").when(before < overall * b_pct, "B").otherwise("C").alias("revenue_class"),
+    )
+
+
 def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
     """Per key and `quantile_pct`, the exact `count` of values and an estimated `quantile` of them."""
     estimates = F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)

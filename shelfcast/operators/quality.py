@@ -34,25 +34,20 @@ def page_checks(parsed: DataFrame) -> DataFrame:
 
 def list_checks(dropped: DataFrame) -> DataFrame:
     """Each dropped file's state and its counts of rows, ragged rows, missing skus and bad numbers."""
-
-    def is_bad_number(kind: list_files.ListKind, header: str) -> Column:
-        text = list_files.cell(header)
-        return (F.col("folder") == kind.folder) & text.isNotNull() & to_number(text).isNull()
-
     state = (
         F.when(F.col("header").isNull(), "empty")
         .when(list_files.has_required_headers(), "ok")
         .otherwise("missing_columns")
     )
-    bad_numbers = sum(is_bad_number(kind, header).cast("int") for kind in list_files.KINDS for header in kind.numbers)
+    is_bad = [F.col(name).isNotNull() & to_number(F.col(name)).isNull() for name in list_files.NUMBER_COLUMNS]
     lists = (
-        list_files.list_records(dropped)
+        list_files.with_required_cells(list_files.list_records(dropped))
         .groupBy("file_path", state.alias("state"))
         .agg(
             F.count("cells").alias("data_rows"),
             F.count_if(F.array_size("cells") != F.array_size("header")).alias("ragged_rows"),
-            F.count_if(list_files.is_data_row() & list_files.cell("sku").isNull()).alias("null_skus"),
-            F.sum(bad_numbers).alias("bad_numbers"),
+            F.count_if(list_files.is_data_row() & F.col("sku").isNull()).alias("null_skus"),
+            F.sum(sum(bad.cast("int") for bad in is_bad)).alias("bad_numbers"),
         )
     )
     strays = dropped.where(~list_files.is_list(F.col("file_path"))).select("file_path", F.lit("ignored").alias("state"))

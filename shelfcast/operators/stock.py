@@ -108,6 +108,26 @@ def stockout_dates(stock: DataFrame, velocity: DataFrame, today: Column, policy:
     )
 
 
+def reorder_points(stock: DataFrame, recent: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The stock level at which each selling product must be ordered to arrive in time.
+
+    That is the expected demand during the shortest `lead_days` of a supplier who has the product,
+    plus a buffer for its day-to-day variation. Both come from the `recent` sales, idle days included.
+    """
+    lead_days, rate = F.col("lead_days"), F.sum("y") / policy.velocity_days
+    variance = non_negative(F.sum(F.col("y") ** 2) / policy.velocity_days - rate**2)
+    selling = daily_sales(recent).groupBy("sku").agg(rate.alias("units_per_day"), F.sqrt(variance).alias("daily_spread"))
+    deliveries = offers.where((F.col("availablequantity") > 0) & (lead_days >= 0))
+    fastest = deliveries.groupBy("sku").agg(F.min(F.struct(lead_days, "supplier_name")).alias("fastest"))
+    level = F.col("units_per_day") * lead_days + policy.service_factor * F.col("daily_spread") * F.sqrt(lead_days)
+    return (
+        selling.where(F.col("units_per_day") > 0)
+        .join(fastest.select("sku", "fastest.*"), "sku")
+        .join(pooled_stock(stock), "sku", "left")
+        .withColumns({"on_hand": or_zero("on_hand"), "reorder_point": level, "order_now": or_zero("on_hand") <= level})
+    )
+
+
 def sell_out_times(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The first order time, `sold_out_at`, at which each product had no stock left.
 

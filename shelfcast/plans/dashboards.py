@@ -22,6 +22,11 @@ def top_sellers_by_month(spark: SparkSession, data: Location, places: int = 20)
     return dashboards.top_sellers_by_month(Shop(spark, data).sales, places)
 
 
+def revenue_classes(spark: SparkSession, data: Location) -> DataFrame:
+    """An ABC analysis: the products that earn the first 80% of revenue, the next 15% and the rest."""
+    return dashboards.revenue_classes(Shop(spark, data).sales)
+
+
 def approx_monthly_reach(spark: SparkSession, data: Location) -> DataFrame:
     """Estimated numbers of distinct orders, customers and products per month and overall."""
     return dashboards.approx_monthly_reach(dated_lines(Shop(spark, data).lines))

@@ -37,6 +37,12 @@ def baseline_backtest(spark: SparkSession, data: Location, policy: Policy = DEFA
     return series.baseline_backtest(Shop(spark, data).daily, policy)
 
 
+def best_forecast_method(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Whether each product's own model or a naive forecast did best on its held-out days."""
+    daily = Shop(spark, data).daily
+    return per_sku.against_baselines(per_sku.holdout_scores(daily, policy), series.baseline_backtest(daily, policy))
+
+
 def smoothed_demand(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A forecast by exponential smoothing over calendar days, as a light alternative to the trees."""
     return smoothing.smoothed_demand(Shop(spark, data).daily, policy)

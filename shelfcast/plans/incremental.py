@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, time_literal
+from shelfcast.functions.formulas import or_zero
 from shelfcast.operators.cleaning import product_sales
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.keyed_table import KeyedTable
@@ -24,23 +25,21 @@ def loaded_daily_sales(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "loaded_daily_sales", schema, DAY_KEYS)
 
 
-def _day_totals(rows: DataFrame, *more_keys: str) -> DataFrame:
-    return rows.groupBy(*more_keys, *DAY_KEYS).agg(
-        F.sum("y").alias("y"), F.sum("lines").alias("lines"), F.max("last_loaded_at").alias("last_loaded_at")
-    )
-
-
 def _additions(lines: DataFrame) -> DataFrame:
     """What the lines add to each product and day, per `load_month`."""
-    per_line = product_sales(lines).select(
-        month_start(F.col("loaded_at")).alias("load_month"),
-        "sku",
-        F.col("created_at").cast("date").alias("ds"),
-        F.col("quantity").alias("y"),
-        F.lit(1).alias("lines"),
-        F.col("loaded_at").alias("last_loaded_at"),
+    load_month, ds = month_start(F.col("loaded_at")), F.col("created_at").cast("date")
+    return (
+        product_sales(lines)
+        .groupBy(load_month.alias("load_month"), ds.alias("ds"), "sku")
+        .agg(F.sum("quantity").alias("y"), F.count("*").alias("lines"), F.max("loaded_at").alias("last_loaded_at"))
     )
-    return _day_totals(per_line, "load_month")
+
+
+def _added_to(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The days of `added`, on top of what is `stored` for them."""
+    before = stored.select(*DAY_KEYS, F.col("y").alias("y_before"), F.col("lines").alias("lines_before"))
+    sums = {name: F.col(name) + or_zero(f"{name}_before") for name in ("y", "lines")}
+    return added.join(before, DAY_KEYS, "left").withColumns(sums)
 
 
 def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | None = None) -> DataFrame:
@@ -58,8 +57,7 @@ def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | N
     pending = open_folder(spark, None).replace("additions", _additions(lines), partition_by=["load_month"])
     calendar = pending.groupBy("load_month").agg(F.max("last_loaded_at"), F.min("ds"))
     for load_month, last_load, oldest_day in sorted(calendar.collect()):
-        added = pending.where(F.col("load_month") == load_month).drop("load_month")
-        merged = _day_totals(added.unionByName(table.read().where(F.col("ds") >= oldest_day)))
-        changed = merged.where(F.col("last_loaded_at") >= time_literal(load_month))
-        table.apply((last_load - dt.datetime.min) // TICK, changed)
+        added = pending.where(F.col("load_month") == load_month)
+        stored = table.read().where(F.col("ds") >= oldest_day)
+        table.apply((last_load - dt.datetime.min) // TICK, _added_to(stored, added))
     return table.read()

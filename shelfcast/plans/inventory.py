@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import actions, demand, sourcing, stock
-from shelfcast.operators.cleaning import optional
+from shelfcast.operators.cleaning import number, optional
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
 from shelfcast.session import checkpoint, concurrently
@@ -15,6 +15,7 @@ RESTOCK_TABLE = "restock_recommendations"
 SOURCING_TABLE = "sourcing_recommendations"
 ACTIONS_TABLE = "final_inventory_actions"
 
+LEAD_TIME_HEADER = "lead time (days)"
 COVERAGE_COLUMNS = ("my_stock_qty", "avg_daily_sales", "days_sold", "days_coverage", "restock_needed")
 
 
@@ -139,6 +140,18 @@ def stockout_dates(spark: SparkSession, data: Location, policy: Policy = DEFAULT
     return stock.stockout_dates(shop.stock, demand.sales_velocity(shop.lines, policy), today, policy)
 
 
+def reorder_points(spark: SparkSession, data: Folder, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """When to order each selling product, going by its suppliers' lead times instead of a flat 15 days.
+
+    Lead times come from the dropped supplier lists. Products for which none gives one are left out.
+    """
+    shop = Shop(spark, data)
+    records = list_files.list_records(list_files.dropped_files(open_folder(spark, data)), [list_files.OFFERS])
+    listed = list_files.list_rows(records, list_files.OFFERS, [LEAD_TIME_HEADER])
+    offers = listed.withColumn("lead_days", number(listed, LEAD_TIME_HEADER))
+    return stock.reorder_points(shop.stock, demand.recent_sales(shop.lines, policy), offers, policy)
+
+
 def action_changes(spark: SparkSession, data: Folder, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Which recommendations would appear or disappear if the newly dropped lists were loaded."""
     shop = Shop(spark, data)

@@ -12,6 +12,9 @@ class Policy:
     coverage_days: float = 15.0
     idle_sales_rate: float = 0.01
 
+    # Reorder points hold this many standard deviations of demand in reserve; 1.65 covers 95% of deliveries.
+    service_factor: float = 1.65
+
     # Sourcing: the margin per unit that an offer must exceed and the trend score it must reach.
     sourcing_margin: float = 10.0
     sourcing_trend: float = 0.75

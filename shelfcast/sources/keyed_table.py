@@ -61,11 +61,19 @@ class KeyedTable:
             return self._warehouse.spark.createDataFrame([], self._schema).limit(0)
         rows = self._read_parts(parts)
         if len(parts) > 1:
-            latest = self._read_parts(parts[1:]).groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
-            rows = lookup(rows, latest, self._keys) if isinstance(self._keys, str) else rows.join(latest, self._keys, "left")
-            rows = rows.where((F.col("_batch") == F.coalesce("_latest", "_batch")) & ~F.col("_cleared"))
+            rows = self._newest(rows, changes=self._read_parts(parts[1:])).where(~F.col("_cleared"))
         return rows.select(self._schema.names)
 
+    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows that come from the last batch to mention their key."""
+        if isinstance(self._keys, str):
+            latest = changes.groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
+            return lookup(rows, latest, self._keys).where(F.col("_batch") == F.coalesce("_latest", "_batch"))
+        # Within a batch, a row outranks the clearing of its key.
+        rank = 2 * F.col("_batch") - F.col("_cleared").cast("int")
+        values = [name for name in rows.columns if name not in self._keys]
+        return rows.groupBy(self._keys).agg(*(F.max_by(name, rank).alias(name) for name in values))
+
     def _parts(self) -> list[tuple[int, str]]:
         """The number and kind of the latest snapshot and of the changes after it."""
         entries = sorted((int(batch), kind) for kind, batch in (name.split("_") for name in self._ledger.entries()))

@@ -15,7 +15,7 @@ LIST_FILES = "file_path string, modified_at timestamp_ntz, body string"
 
 # One order in a page's JSON body. Loosely typed fields are read as text and parsed afterwards.
 ORDER_DOCUMENT = """struct<
-    id: bigint,
+    id: string,
     created_at: string,
     total_price: string,
     customer: struct<first_name: string, last_name: string>,

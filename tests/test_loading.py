@@ -70,9 +70,10 @@ def test_orders_can_be_appended_to_a_raw_history(spark, tmp_path):
 
 
 def test_a_field_of_the_wrong_type_does_not_cost_the_page(spark, tmp_path):
-    body = '{"orders":[{"id":"abc","customer":"guest","total_price":3},{"id":2,"line_items":[{}]}]}'
+    body = '{"orders":[{"id":"abc","customer":"guest","total_price":3},{"id":"2","line_items":[{},null]},7,null]}'
     landed = orders.read_order_pages(spark, write_shop(tmp_path, order_pages=[{"body": body}]))
-    assert rows_of(landed.select("order_pos", "order_id", "total", "item_count")) == [(1, None, 3, 0), (2, 2, None, 1)]
+    expected = [(1, None, 3, 0), (2, 2, None, 2), (3, None, None, 0), (4, None, None, 0)]
+    assert rows_of(landed.select("order_pos", "order_id", "total", "item_count")) == expected
 
 
 def test_unknown_columns_reach_the_tables(spark, tmp_path, monkeypatch):

@@ -32,9 +32,13 @@ def test_top_sellers_are_cut_down_before_the_shuffle_by_month(spark, small_shop)
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(spark, "top_sellers_by_month", small_shop))
 
 
-@pytest.mark.parametrize(("name", "parser"), [("read_order_pages", "from_json"), ("daily_sales", "timestamp_ntz")])
-def test_text_is_parsed_once(spark, small_shop, name, parser):
-    assert plan_of(spark, name, small_shop).count(parser) == 1
+def test_order_times_are_parsed_once(spark, small_shop):
+    assert plan_of(spark, "daily_sales", small_shop).count("timestamp_ntz") == 1
+
+
+def test_sound_pages_are_parsed_once(spark, small_shop):
+    parsers = [step for step in plan_of(spark, "read_order_pages", small_shop).splitlines() if '"replies"' in step]
+    assert ["misfit) THEN" in step for step in parsers] == [True, False]
 
 
 def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):

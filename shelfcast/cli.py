@@ -43,7 +43,7 @@ def _add_flags(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--out", required=True, help="folder or JDBC URL for the results")
     parser.add_argument("--database", type=Path, metavar="FILE", help="JSON file of settings for JDBC URLs")
     if "policy" in parameters:
-        parser.add_argument("--set", type=_policy_setting, action="append", metavar="NAME=VALUE", help="a policy setting")
+        parser.add_argument("--set", type=_policy_setting, action="append", metavar="NAME=VALUE", help="see Policy")
     if "pace" in parameters:
         parser.add_argument("--max-files", type=int, default=DEFAULT_PACE.max_files, help="input files per batch")
         parser.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")

@@ -18,6 +18,11 @@ ORDER_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 SKU_PADDING = " \u00a0"
 
 
+def quoted_column(name: str) -> Column:
+    """The column of exactly this name, which may come from a sender's header and hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly expression so that later filters read its result instead of repeating it."""
     return F.explode(F.array(value))

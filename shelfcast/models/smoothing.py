@@ -1,7 +1,8 @@
 """Light demand models that need no training library: smoothing, intermittent demand and day effects.
 
 A smoothed value is a weighted sum of its series, so it is an aggregate. Only the error of each
-step needs the series in order, and that is folded over a product's sale days.
+step needs the series in order, and that is folded over a product's sale days, of which there
+are no more than the calendar has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,17 @@ def smoothed_demand(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         return state(day["ds"], weight * day["y"] + decay * level, error + F.abs(day["y"] - level))
 
     days, first = F.col("sale_days"), F.col("sale_days")[0]
-    after_last_sale = F.aggregate(F.slice(days, 2, F.array_size(days)), state(first["ds"], first["y"], F.lit(0.0)), observe)
+    opening = state(first["ds"], first["y"], F.lit(0.0))
     folded = (
         daily.groupBy("sku")
         .agg(F.sort_array(F.collect_list(F.struct("ds", non_negative("y").alias("y")))).alias("sale_days"))
         .where(F.array_size(days) >= policy.min_sale_days)
-        .select("sku", first["ds"].alias("since"), after_last_sale.alias("known"), latest_sale_date(daily).alias("until"))
+        .select(
+            "sku",
+            first["ds"].alias("since"),
+            F.aggregate(F.slice(days, 2, F.array_size(days)), opening, observe).alias("known"),
+            latest_sale_date(daily).alias("until"),
+        )
     )
     level, error = idle_through(F.col("known"), F.col("until"))
     later_days = F.datediff("until", "since").cast("bigint")
@@ -63,7 +69,11 @@ def intermittent_demand(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         with_min_history(daily.where(F.col("y") > 0), policy)
         .withColumn("gap", F.datediff("ds", F.lag("ds").over(by_day())))
         .groupBy("sku")
-        .agg(F.count("*").alias("demand_days"), smoothed("y", 1).alias("demand_size"), smoothed("gap", 2).alias("demand_gap"))
+        .agg(
+            F.count("*").alias("demand_days"),
+            smoothed("y", first_row=1).alias("demand_size"),
+            smoothed("gap", first_row=2).alias("demand_gap"),
+        )
         .withColumn("forecast_30d", policy.horizon_days * F.col("demand_size") / F.col("demand_gap"))
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label, month_start
@@ -32,18 +32,16 @@ def _distinct_counts(days: DataFrame, key: str, name: str, sums: Sequence[str] =
         "month": ~month_start(previous).eqNullSafe(month_start(day)),
         "all": previous.isNull(),
     }
-    per_day = (
-        days.withColumns({f"new_{grain}": first & F.col(key).isNotNull() for grain, first in is_first.items()})
-        .groupBy(day)
-        .agg(*(F.count_if(f"new_{grain}").alias(f"new_{grain}") for grain in is_first), *(F.sum(s).alias(s) for s in sums))
-    )
+    flags = {f"new_{grain}": first & F.col(key).isNotNull() for grain, first in is_first.items()}
+    totals = [F.sum(column).alias(column) for column in sums]
+    per_day = days.withColumns(flags).groupBy(day).agg(*(F.count_if(flag).alias(flag) for flag in flags), *totals)
     labels = {"day": day.cast("string"), "month": month_label(day), "all": F.lit("all")}
     periods = [
         F.struct(F.lit(grain).alias("grain"), label.alias("period"), F.col(f"new_{grain}").alias(name))
         for grain, label in labels.items()
     ]
     spread = per_day.select(F.inline(F.array(*periods)), *sums)
-    return spread.groupBy("grain", "period").agg(*(F.sum(column).alias(column) for column in (name, *sums)))
+    return spread.groupBy("grain", "period").agg(F.sum(name).alias(name), *totals)
 
 
 def sales_dashboard(dated: DataFrame) -> DataFrame:
@@ -102,7 +100,8 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, percents:
     estimates = F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     sketched = df.groupBy(*keys).agg(F.count(column).alias("count"), estimates.alias("estimates"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return sketched.select(*keys, "count", F.explode(by_percent).alias("quantile_pct", "quantile"))
+    rows = sketched.select("*", F.explode(by_percent).alias("quantile_pct", "quantile"))
+    return rows.select(*keys, "quantile_pct", "count", "quantile")
 
 
 def approx_monthly_reach(dated: DataFrame) -> DataFrame:
@@ -118,11 +117,9 @@ def approx_monthly_reach(dated: DataFrame) -> DataFrame:
         for name, value in counted.items()
     ]
     months = dated.groupBy(month_start(F.col("created_at")).alias("month")).agg(F.count("*").alias("lines"), *sketches)
-    return (
-        months.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
-        .groupBy("period")
-        .agg(F.sum("lines").alias("lines"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
-    )
+    periods = months.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return periods.groupBy("period").agg(F.sum("lines").alias("lines"), *estimates)
 
 
 def approx_top_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

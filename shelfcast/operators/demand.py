@@ -89,7 +89,9 @@ def demand_profile(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     planning can consult it as often as it likes.
     """
     latest = F.max("created_at").alias("created_at")
-    summary = checkpoint(sales_summary(daily_sales(dated_lines(lines), latest), latest, F.max_by("y", "ds").alias("last_y")))
+    # Lines without a product are carried this far because they may hold the latest order time.
+    daily = daily_sales(dated_lines(lines), latest)
+    summary = checkpoint(sales_summary(daily, latest, F.max_by("y", "ds").alias("last_y")))
     velocity = sales_velocity(lines, policy, clock=summary)
     return checkpoint(summary.dropna(subset="sku").drop("created_at").join(velocity, "sku", "left"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import holds
+from shelfcast.functions.parsing import quoted_column
 from shelfcast.session import shuffle_partitions
 
 HOT_KEY_ROWS = 1_000
@@ -62,13 +63,21 @@ def _is_among(key: str, values: Sequence) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Scatters rows like a random number, but gives the same one when a lost task is run again.
+
+    The partition id parts equal rows. Doubles are coarsened, as a recomputed sum may differ in its last bits.
+    """
+    plain = [(quoted_column(name), kind) for name, kind in df.dtypes if "<" not in kind]
+    values = [column.cast("float") if kind == "double" else column for column, kind in plain]
+    return F.hash(F.spark_partition_id(), *values)
+
+
 def _salted(df: DataFrame, key: str, split: Sequence = (), copied: Sequence = ()) -> DataFrame:
     """Deal the rows of `split` keys out over all salts, and give each salt a copy of `copied` keys."""
     salts = min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
-    # Unlike a random salt, this one is the same when a task is retried. The partition id parts equal rows.
-    own = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
     wanted = (
-        F.when(_is_among(key, split), F.array(own))
+        F.when(_is_among(key, split), F.array(F.pmod(_row_hash(df), F.lit(salts))))
         .when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )

@@ -48,7 +48,9 @@ def needs_restock(coverage: DataFrame) -> DataFrame:
     return coverage.where("restock_needed")
 
 
-def restock_report(stock: DataFrame, summary: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def restock_report(
+    stock: DataFrame, summary: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each stock row that needs restocking with every offer for it, keeping the columns of both."""
     hot = hot_keys(stock, "sku")
     if "available_stock" in stock.columns:
@@ -68,7 +70,9 @@ def restock_best_offer(
     return lines.select("sku", "on_hand", "avg_daily_sales", "days_coverage", *OFFER_FIELDS)
 
 
-def overstock_report(stock: DataFrame, velocity: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def overstock_report(
+    stock: DataFrame, velocity: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Products with more stock than horizon and safety days need, and the excess at the lowest cost."""
     recent = non_negative("recent_units")
     excess = F.col("on_hand") - recent * (policy.horizon_days + policy.safety_days) / policy.velocity_days
@@ -108,15 +112,17 @@ def stockout_dates(stock: DataFrame, velocity: DataFrame, today: Column, policy:
     )
 
 
-def reorder_points(stock: DataFrame, recent: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def reorder_points(
+    stock: DataFrame, recent: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The stock level at which each selling product must be ordered to arrive in time.
 
     That is the expected demand during the shortest `lead_days` of a supplier who has the product,
     plus a buffer for its day-to-day variation. Both come from the `recent` sales, idle days included.
     """
     lead_days, rate = F.col("lead_days"), F.sum("y") / policy.velocity_days
-    variance = non_negative(F.sum(F.col("y") ** 2) / policy.velocity_days - rate**2)
-    selling = daily_sales(recent).groupBy("sku").agg(rate.alias("units_per_day"), F.sqrt(variance).alias("daily_spread"))
+    spread = F.sqrt(non_negative(F.sum(F.col("y") ** 2) / policy.velocity_days - rate**2))
+    selling = daily_sales(recent).groupBy("sku").agg(rate.alias("units_per_day"), spread.alias("daily_spread"))
     deliveries = offers.where((F.col("availablequantity") > 0) & (lead_days >= 0))
     fastest = deliveries.groupBy("sku").agg(F.min(F.struct(lead_days, "supplier_name")).alias("fastest"))
     level = F.col("units_per_day") * lead_days + policy.service_factor * F.col("daily_spread") * F.sqrt(lead_days)

@@ -61,7 +61,9 @@ def rolling_target(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
-def training_table(lines: DataFrame, offers: DataFrame, trends: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def training_table(
+    lines: DataFrame, offers: DataFrame, trends: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each sale once per `product_info` row of its product, labelled by a window over those copies.
 
     The multiplied rows are never sorted or shuffled. With k copies of each sale, copy j of sale t is

@@ -41,11 +41,11 @@ def approx_velocity_cutoff(spark: SparkSession, data: Location, policy: Policy =
     """Estimates of the fast-seller cutoff and other velocity quantiles, without sorting the catalogue."""
     velocity = demand.sales_velocity(Shop(spark, data).lines, policy)
     estimates = dashboards.approx_quantiles(velocity, [], "units_per_day", (50, 60, 75, 90, 99))
-    return estimates.select("quantile_pct", F.col("count").alias("skus"), F.col("quantile").alias("cutoff"))
+    return estimates.withColumnsRenamed({"count": "skus", "quantile": "cutoff"})
 
 
 def approx_daily_demand_quantiles(spark: SparkSession, data: Location) -> DataFrame:
     """Estimated typical and peak daily demand of a product in each month, as a check on safety stock."""
     daily = Shop(spark, data).daily.withColumn("order_month", month_start(F.col("ds")))
     estimates = dashboards.approx_quantiles(daily, ["order_month"], "y", (50, 90, 99))
-    return estimates.select("order_month", "quantile_pct", F.col("count").alias("sku_days"), F.col("quantile").alias("units"))
+    return estimates.withColumnsRenamed({"count": "sku_days", "quantile": "units"})

@@ -110,8 +110,7 @@ def export_restock_csv(
         "unitcost",
         optional(report, "notes", "string"),
     )
-    folder = open_folder(spark, out).path(f"{RESTOCK_TABLE}_csv")
-    csv_files.export_csv(sheet, folder, single_file)
+    folder = csv_files.export_csv(sheet, open_folder(spark, out), RESTOCK_TABLE, single_file)
     return csv_files.read_csv(spark, folder, sheet.schema)
 
 

@@ -1,6 +1,7 @@
 -- The 30 days after each series, with its last lags.
 WITH series AS (
-    SELECT sku, max(ds) AS last_day, list(y ORDER BY ds DESC) AS newest FROM daily_sales GROUP BY sku HAVING count(*) >= 3
+    SELECT sku, max(ds) AS last_day, list(y ORDER BY ds DESC) AS newest
+    FROM daily_sales GROUP BY sku HAVING count(*) >= 3
 ), upcoming AS (
     SELECT *, last_day + CAST(unnest(generate_series(1, 30)) AS INTEGER) AS forecast_date FROM series
 )

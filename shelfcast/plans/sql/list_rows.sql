@@ -1,6 +1,7 @@
 -- Every data row of every list.
 SELECT file_path, record_no, source, origin, count(*) AS cells,
-       count(*) FILTER (list_contains(required[2:], column_name) AND cell IS NOT NULL AND number IS NULL) AS bad_numbers,
+       count(*) FILTER (list_contains(required[2:], column_name)
+                        AND cell IS NOT NULL AND number IS NULL) AS bad_numbers,
        max(cell) FILTER (column_name = 'sku') AS sku,
        max(cell) FILTER (source = 'supplier' AND column_name = 'product_name') AS product_name,
        max(number) FILTER (source = 'supplier' AND column_name = 'availablequantity') AS availablequantity,

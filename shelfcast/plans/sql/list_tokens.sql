@@ -7,9 +7,9 @@ WITH split AS (
 ), listed AS (
     SELECT file_path, generate_subscripts(tokens, 1) AS token_no, unnest(tokens) AS token FROM split
 ), lined AS (
-    SELECT *, count(*) FILTER (right(token, 1) <> ',')
-                  OVER (PARTITION BY file_path ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line_no
+    SELECT *, count(*) FILTER (right(token, 1) <> ',') OVER earlier AS line_no
     FROM listed
+    WINDOW earlier AS (PARTITION BY file_path ORDER BY token_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), filled AS (
     SELECT *, left(token, -1) AS raw FROM lined
     QUALIFY sum(length(token)) OVER (PARTITION BY file_path, line_no) > 1

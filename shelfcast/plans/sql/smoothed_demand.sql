@@ -2,7 +2,8 @@
 WITH series AS (
     SELECT sku, count(*) AS days,
            list_reduce(list([greatest(y, 0), 0] ORDER BY ds),
-                       lambda known, today: [0.1 * today[1] + 0.9 * known[1], known[2] + abs(today[1] - known[1])]) AS state
+                       lambda known, today: [0.1 * today[1] + 0.9 * known[1],
+                                             known[2] + abs(today[1] - known[1])]) AS state
     FROM calendar_daily_sales
     GROUP BY sku
     HAVING count(*) FILTER (sale_day) >= 3

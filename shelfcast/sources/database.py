@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import quoted_column
+
 # Tables written from here carry this column, so that reading them can be split over connections.
 SLICE_COLUMN = "read_slice"
 SLICES = 1024
@@ -63,8 +65,7 @@ class Database:
 
     def read_columns(self, name: str, aliases: Mapping[str, str]) -> DataFrame:
         """Only the columns that `aliases` lists by their stored names, under their new names."""
-        table = self.read(name)
-        return table.select(*(table[f"`{stored}`"].alias(alias) for stored, alias in aliases.items()))
+        return self.read(name).select(*(quoted_column(stored).alias(alias) for stored, alias in aliases.items()))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
@@ -85,4 +86,5 @@ class Database:
 
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
         writer = df.repartition(self.connections).write.format("jdbc").mode(mode)
-        writer.options(url=self.url, dbtable=self._table(name), batchsize=self.batch_rows).options(**self.options).save()
+        writer = writer.options(url=self.url, dbtable=self._table(name), batchsize=self.batch_rows)
+        writer.options(**self.options).save()

@@ -25,7 +25,9 @@ class KeyedTable:
     filters on the first skip data. Give a single name if a key may have any number of rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: str | list[str], max_changes: int = 16) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, keys: str | list[str], max_changes: int = 16
+    ) -> None:
         self.name = name
         self._warehouse = warehouse
         self._ledger = Ledger(warehouse.spark, warehouse.path(name, "_applied"))
@@ -92,5 +94,6 @@ class KeyedTable:
         if isinstance(self._keys, list):
             rows = rows.sortWithinPartitions(self._keys)
         part = f"{kind}_{batch}"
-        rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.parquet(self._warehouse.path(self.name, part), "overwrite")
+        numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+        numbered.write.parquet(self._warehouse.path(self.name, part), mode="overwrite")
         self._ledger.record(part)

@@ -16,7 +16,9 @@ def cheapest_offers(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "cheapest_offers", schema, ["sku"])
 
 
-def stream_cheapest_offer(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
+def stream_cheapest_offer(
+    spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE
+) -> DataFrame:
     """Keep each product's cheapest offer current in `cheapest_offers` as supplier lists land."""
     target = open_folder(spark, out)
     offers = list_rows(list_records(open_stream(open_folder(spark, data), "list_files", pace), [OFFERS]), OFFERS)

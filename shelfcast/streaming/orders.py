@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.orders import latest_versions
 from shelfcast.session import cached
-from shelfcast.sources import order_pages
+from shelfcast.sources import files, order_pages
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import TYPED_ORDER_LINES
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batch_log import BatchLog
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, open_stream, run_stream, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, checkpoint_folder, open_stream, run_stream, upsert_stream
 
 
-def stream_ingest_orders(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
-    """Append the line items of every landing page to `streamed_order_lines`, each page exactly once.
+def stream_ingest_orders(
+    spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE
+) -> DataFrame:
+    """Append the line items of every landing page to `order_lines`, each page exactly once.
 
-    Failed and corrupt pages go to `streamed_failed_pages`.
+    The stream must have that table to itself. Failed and corrupt pages go to `streamed_failed_pages`.
     """
     target = open_folder(spark, out)
-    lines = BatchLog(target, "streamed_order_lines", f"page_id bigint, order_pos int, item_pos int, {TYPED_ORDER_LINES}")
+    lines = BatchLog(target, "order_lines", f"page_id bigint, order_pos int, item_pos int, {TYPED_ORDER_LINES}")
+    if target.has(lines.name) and not files.exists(spark, checkpoint_folder(target, lines.name)):
+        raise FileExistsError(f"{target.table_path(lines.name)} was not written by this stream")
 
     def load(pages: DataFrame, batch: int) -> None:
         with cached(order_pages.parse_pages(pages)) as parsed:
@@ -32,12 +36,18 @@ def stream_ingest_orders(spark: SparkSession, data: Folder, out: Folder | None =
 
 def current_orders(warehouse: Warehouse) -> KeyedTable:
     """The table that `stream_latest_orders` keeps."""
-    schema = "order_id bigint, page_id bigint, created_at timestamp_ntz, total decimal(18,2), item_count int, versions bigint"
+    schema = (
+        "order_id bigint, page_id bigint, created_at timestamp_ntz, total decimal(18,2), "
+        "item_count int, versions bigint"
+    )
     return KeyedTable(warehouse, "current_orders", schema, ["order_id"])
 
 
-def stream_latest_orders(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
+def stream_latest_orders(
+    spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE
+) -> DataFrame:
     """Keep the newest version of every order in `current_orders` while pages land late, repeat and bring edits."""
     target = open_folder(spark, out)
-    landed = order_pages.page_orders(order_pages.parse_pages(open_stream(open_folder(spark, data), "order_pages", pace)))
-    return upsert_stream(latest_versions(landed, ["created_at", "total", "item_count"]), current_orders(target), target, pace)
+    pages = order_pages.parse_pages(open_stream(open_folder(spark, data), "order_pages", pace))
+    newest = latest_versions(order_pages.page_orders(pages), ["created_at", "total", "item_count"])
+    return upsert_stream(newest, current_orders(target), target, pace)

@@ -45,13 +45,20 @@ def open_stream(source: Warehouse, table: str, pace: Pace) -> DataFrame:
     return source.read_stream(table, schema, pace.max_files)
 
 
-def run_stream(stream: DataFrame, name: str, target: Warehouse, sink: Callable[[DataFrame, int], None], pace: Pace) -> None:
+def checkpoint_folder(target: Warehouse, name: str) -> str:
+    """Where a stream keeps its progress and state. It lies beside the tables because it is only valid with them."""
+    return target.path("_checkpoints", name)
+
+
+def run_stream(
+    stream: DataFrame, name: str, target: Warehouse, sink: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
     """Feed each batch and its number to `sink`, which sees a batch again after a stop and must allow for that.
 
     `STATE_SETTINGS` apply to this stream alone, and only where the session has no setting of its own.
     """
     conf = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", target.path("_checkpoints", name))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_folder(target, name))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     try:

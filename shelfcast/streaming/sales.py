@@ -21,7 +21,9 @@ def live_daily_sales(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "live_daily_sales", "sku string, ds date, y double", ["sku", "ds"])
 
 
-def stream_daily_sales(spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE
+) -> DataFrame:
     """Keep units per product and day current in `live_daily_sales`, however late a line arrives."""
     target = open_folder(spark, out)
     daily = daily_sales(product_sales(open_stream(open_folder(spark, data), "order_lines", pace)))
@@ -35,7 +37,11 @@ def weekly_velocity(warehouse: Warehouse) -> KeyedTable:
 
 
 def stream_sales_velocity(
-    spark: SparkSession, data: Folder, out: Folder | None = None, policy: Policy = DEFAULT_POLICY, pace: Pace = DEFAULT_PACE
+    spark: SparkSession,
+    data: Folder,
+    out: Folder | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep each product's velocity over the 30 days before every Monday current in `weekly_velocity`."""
     target = open_folder(spark, out)

@@ -5,4 +5,6 @@ WITH valued AS (
     WHERE order_id IS NOT NULL AND created_at IS NOT NULL
     GROUP BY ALL
 )
-SELECT hour_start, count(*) AS order_count, CAST(sum(total) AS DECIMAL(18, 2)) AS takings FROM valued GROUP BY hour_start
+SELECT hour_start, count(*) AS order_count, CAST(sum(total) AS DECIMAL(18, 2)) AS takings
+FROM valued
+GROUP BY hour_start

@@ -1,7 +1,6 @@
 """Streams that watch a fixed stock list as sales come in.
 
-Both keep a running row per product and look back only as far as a batch's oldest line, so the
-cost of a batch does not grow with the history.
+Both keep a running row per product, and read earlier sales only as far back as a batch's oldest line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +45,11 @@ def _updated_totals(totals: DataFrame, arrived: DataFrame, earlier: DataFrame) -
 
 
 def stream_restock_alerts(
-    spark: SparkSession, data: Folder, out: Folder | None = None, policy: Policy = DEFAULT_POLICY, pace: Pace = DEFAULT_PACE
+    spark: SparkSession,
+    data: Folder,
+    out: Folder | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep the stock rows that cover under 15 days in `restock_alerts`, withdrawing alerts that resolve.
 

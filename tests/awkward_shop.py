@@ -12,25 +12,32 @@ import random
 NAN = float("nan")
 START = dt.datetime(2023, 10, 20)
 
-SKUS = [None, "", " ", "007", "7", "0", "a-1", "A-1", " A-1", "A-1\u00a0", "é", "É", "\uff5e", "\U0001f9f4", "x,y", "#1"]
-SKUS += [f"P{number}" for number in range(25)]
+SKUS = [None, "", " ", "007", "7", "0", "a-1", "A-1", " A-1", "A-1\u00a0", "é", "É", "\uff5e", "\U0001f9f4"]
+SKUS += ["x,y", "#1", *(f"P{number}" for number in range(25))]
 QUANTITIES = [*"1112223345", "12", "40", "0", "-1", "-3", "2.5", ".5", "1e1", " 3 ", "+2", "4.", "0.125"]
 NON_NUMBERS = [None, "", " ", "NaN", "Infinity", "1e999", "5d", "1,200", "two", "-", ".", "0x10", "\t3", "3\n", "٣"]
 PRICES = ["9.99", "20", "0", "1.005", "-1.005", " 15.00", "1e2", "0.01", "1e16", "$9.99", None]
-BAD_TIMES = [None, "", "pending", "2023-02-30T10:15:00Z", "2024-01-01", "2024-01-01 10:00:00", "2024-1-1T1:1:1.0000",
-             "0000-00-00T00:00:00Z", "2025-01-01T25:00:00Z", "2025-13-01T00:00:00"]
+BAD_TIMES = [
+    *(None, "", "pending", "2023-02-30T10:15:00Z", "2024-01-01", "2024-01-01 10:00:00", "2024-1-1T1:1:1.0000"),
+    *("0000-00-00T00:00:00Z", "2025-01-01T25:00:00Z", "2025-13-01T00:00:00"),
+]
 COSTS = [None, NAN, 0.0, 0.1, 5.0, 10.0, 10.0, 10.1, 10.100000000000001, 12.2, 20.0, 45.5]
 MARKET_PRICES = [None, NAN, 0.0, 10.1, 11.0, 15.0, 20.0, 20.1, 22.2, 55.5, 100.0]
 SCORES = [None, NAN, 0.0, 0.3, 0.6, 0.75, 0.75, 0.9, 82.0]
 TEXTS = [None, "", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "dos\r\nline", "back\\slash\\", "Ünï 香", "NULL"]
 SUPPLIERS = ["north", "North", "south & co", "b+c 100%", "east.v2 (new)", "west [x]", "Émile"]
 HEADERS = {
-    "supplier_lists": (["sku", "AvailableQuantity", "UnitCost"], ["product_name", "notes", "Lead Time (days)", "source"]),
+    "supplier_lists": (
+        ["sku", "AvailableQuantity", "UnitCost"],
+        ["product_name", "notes", "Lead Time (days)", "source"],
+    ),
     "my_stock": (["sku", "Quantity On Hand"], ["available_stock", "Bin No.", "UnitCost"]),
     "trend_data": (["sku", "TrendScore", "avg_market_price"], ["Market Area", "Bin No."]),
 }
-BAD_BODIES = [None, "", "<html>Back soon</html>", "{}", '{"orders":null}', '{"orders":[]}', '{"orders":7}', "[]", "null",
-              '{"orders":{"id":1}}', '{"orders":[{"id":1}]} x', '{"orders":[{"id":1}]}{"orders":[]}', "{'orders':[]}"]
+BAD_BODIES = [
+    *(None, "", "<html>Back soon</html>", "{}", '{"orders":null}', '{"orders":[]}', '{"orders":7}', "[]", "null"),
+    *('{"orders":{"id":1}}', '{"orders":[{"id":1}]} x', '{"orders":[{"id":1}]}{"orders":[]}', "{'orders':[]}"),
+]
 
 
 def _sku(rng: random.Random, hot: str) -> str | None:
@@ -75,7 +82,8 @@ def _some(rng: random.Random, fields: dict) -> dict:
 def _order_pages(rng: random.Random) -> list[dict]:
     def item() -> dict:
         quantity = rng.choice([2, 1.5, _units(rng)])
-        return _some(rng, {"name": rng.choice(TEXTS), "sku": _sku(rng, "P1"), "quantity": quantity, "price": rng.choice(PRICES)})
+        fields = {"name": rng.choice(TEXTS), "sku": _sku(rng, "P1"), "quantity": quantity, "price": rng.choice(PRICES)}
+        return _some(rng, fields)
 
     def order() -> dict:
         fields = {

@@ -111,7 +111,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, result), key=order)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Both have the same rows the same number of times, with doubles equal up to rounding."""
 
     def same(got: object, wanted: object) -> bool:

@@ -2,8 +2,6 @@
 
 import uuid
 
-import pytest
-
 from shelfcast import Database, Warehouse
 from shelfcast.plans import database, inventory, orders
 from tests.support import SQL, assert_matches_sql, final_plan, rows_of
@@ -16,7 +14,8 @@ def embedded(spark, **settings):
 def test_the_sourcing_report_survives_the_database(spark, awkward_shop):
     target = embedded(spark)
     database.sourcing_via_database(spark, awkward_shop, target)
-    assert_matches_sql(database.sourcing_via_database(spark, awkward_shop, target), awkward_shop, SQL["sourcing_report"])
+    rerun = database.sourcing_via_database(spark, awkward_shop, target)
+    assert_matches_sql(rerun, awkward_shop, SQL["sourcing_report"])
 
     scores = target.read_columns("trend_data", {"TrendScore": "score"}).where("score > 0.5")
     assert scores.columns == ["score"]
@@ -28,7 +27,8 @@ def test_jobs_run_on_an_existing_database_with_its_own_names(spark, small_shop):
     source = Warehouse(spark, small_shop)
     existing = embedded(spark, table_names={"order_lines": "orders"}, split_columns={"order_lines": "order_id"})
     existing.append("order_lines", source.read("order_lines").drop("loaded_at"))
-    database.publish_table(existing, "my_stock", source.read("my_stock").withColumnRenamed("on_hand", "Quantity On Hand"))
+    stock = source.read("my_stock").withColumnRenamed("on_hand", "Quantity On Hand")
+    database.publish_table(existing, "my_stock", stock)
     for name in ("supplier_master", "trend_data"):
         database.publish_table(existing, name, source.read(name))
 

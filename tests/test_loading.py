@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,8 @@ def write_files(root, bodies):
 
 
 def random_text(rng):
-    return "".join(rng.choices(["a", "Z", "0", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\t", "#", "é", "香"], k=rng.randint(1, 8)))
+    pieces = ["a", "Z", "0", " ", ",", '"', "\\", "\n", "\r\n", "\r", "\t", "#", "é", "香", "\ufeff", "\0"]
+    return "".join(rng.choices(pieces, k=rng.randint(1, 8)))
 
 
 def test_folders_load_like_the_tables(spark, awkward_shop, tmp_path):
@@ -79,12 +81,13 @@ def test_a_field_of_the_wrong_type_does_not_cost_the_page(spark, tmp_path):
 def test_unknown_columns_reach_the_tables(spark, tmp_path, monkeypatch):
     drop, out = write_files(tmp_path / "in", LISTS), Warehouse(spark, tmp_path / "out")
     catalogs.ingest_catalogs(spark, drop, out)
-    assert rows_of(out.read("supplier_master").select("sku", "supplier_name", "colour", "lead time (days)", "other_cells")) == [
+    offers, stock = out.read("supplier_master"), out.read("my_stock")
+    assert rows_of(offers.select("sku", "supplier_name", "colour", "lead time (days)", "other_cells")) == [
         ("007", "acme co.v2", None, "4", '{"source":"mail"}'),
         ("A", "b+c", "red", None, None),
         ("B", "b+c", None, None, None),
     ]
-    assert rows_of(out.read("my_stock").select("`bin no.`", "stock_source", "source")) == [("05.1", "depot", "my_stock")]
+    assert rows_of(stock.select("`bin no.`", "stock_source", "source")) == [("05.1", "depot", "my_stock")]
     assert out.read("trend_data").count() == 1
 
     monkeypatch.setattr(catalogs, "MAX_EXTRA_COLUMNS", 1)
@@ -107,7 +110,8 @@ def test_lists_are_split_as_the_standard_library_splits_them(spark):
         quoted = '"' + random_text(rng).replace('"', '""') + '"'
         return rng.choice(["", "plain", ' 5" nail ', '""', '"closed"tail', quoted, quoted])
 
-    records = [",".join(cell() for _ in range(rng.randint(2, 5))) for _ in range(2_500)] + ['"' + 'long ""' * 15_000 + '"']
+    records = [",".join(cell() for _ in range(rng.randint(2, 5))) for _ in range(2_500)]
+    records.append('"' + 'long ""' * 15_000 + '"')
     dropped = spark.createDataFrame([("my_stock/x.csv", "\r\n".join(["sku", *records]))], ["file_path", "body"])
     expected = [(next(csv.reader([record])),) for record in records]
     assert_same_rows(list_files.list_records(dropped).select("cells"), expected)
@@ -118,9 +122,9 @@ def test_csv_keeps_every_character(spark, tmp_path, single_file):
     rng = random.Random(5)
     rows = [(random_text(rng), rng.random() * 10 ** rng.randint(-9, 20), random_text(rng)) for _ in range(2_000)]
     rows += [(None, None, None), ("007", 0.0, "x," * 50_000)]
-    frame, folder = spark.createDataFrame(rows, "code string, amount double, notes string"), str(tmp_path / "export")
-    csv_files.export_csv(frame.limit(3), folder)
-    csv_files.export_csv(frame, folder, single_file)
+    frame, out = spark.createDataFrame(rows, "code string, amount double, notes string"), Warehouse(spark, tmp_path)
+    csv_files.export_csv(frame.limit(3), out, "sheet")
+    folder = csv_files.export_csv(frame, out, "sheet", single_file)
 
     assert rows_of(csv_files.read_csv(spark, folder, frame.schema)) == rows_of(rows)
     parts, notes = list(Path(folder).glob("*.csv")), []
@@ -134,8 +138,8 @@ def test_csv_keeps_every_character(spark, tmp_path, single_file):
 def test_order_exports_from_a_spreadsheet(spark, tmp_path):
     header = ",".join(ORDER_LINE_COLUMNS)
     exports = write_files(tmp_path / "in", {"a.csv": f'\ufeff{header}\r\n7,soon,,"two\nlines", 007,two,1.005,9\r\n'})
-    ((order_id, created_at, _, product, sku, quantity, price, total),) = orders.ingest_order_csv(spark, exports).collect()
-    assert (order_id, created_at, product, sku, quantity, str(price), total) == (7, None, "two\nlines", " 007", None, "1.01", 9)
+    expected = (7, None, None, "two\nlines", " 007", None, Decimal("1.01"), 9)
+    assert rows_of(orders.ingest_order_csv(spark, exports)) == [expected]
 
     swapped = write_files(tmp_path / "bad", {"a.csv": header.replace("price,total", "total,price") + "\n7,,,,,,1,2\n"})
     with pytest.raises(Py4JJavaError, match="header"):

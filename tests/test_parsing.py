@@ -18,8 +18,8 @@ def parsed(spark, function, texts):
 
 def test_numbers(spark):
     numbers = {" 3 ": 3, "7": 7, "+2": 2, ".9": 0.9, "4.": 4, "1e1": 10, "-2.5E-1": -0.25}
-    others = dict.fromkeys([None, "", " ", "-", ".", "d", "1,200", "5d", "5f", "$9.99", "NaN", "inf", "1e999", "0x1p3", "3\n"])
-    assert parsed(spark, parsing.to_number, numbers | others) == numbers | others
+    others = [None, "", " ", "-", ".", "d", "1,200", "5d", "5f", "$9.99", "NaN", "inf", "1e999", "0x1p3", "3\n"]
+    assert parsed(spark, parsing.to_number, [*numbers, *others]) == numbers | dict.fromkeys(others)
 
 
 def test_money_rounds_half_up_and_must_fit(spark):
@@ -35,7 +35,8 @@ def test_order_times_keep_the_wall_clock(spark):
         "2023-03-12T02:30:00Z": dt.datetime(2023, 3, 12, 2, 30),
         "2024-02-29T00:00:59.9": dt.datetime(2024, 2, 29, 0, 0, 59),
     }
-    expected |= dict.fromkeys(["2023-02-29T10:00:00", "2024-01-01 10:00:00", "2024-01-01", "2024-01-01T24:00:00", "", None])
+    unreadable = ["2023-02-29T10:00:00", "2024-01-01 10:00:00", "2024-01-01", "2024-01-01T24:00:00", "", None]
+    expected |= dict.fromkeys(unreadable)
     assert parsed(spark, parsing.parse_order_time, expected) == expected
 
 

@@ -20,12 +20,14 @@ def plan_of(spark, name, shop):
 )
 def test_order_lines_are_scanned_once_in_the_jvm(spark, small_shop, name):
     plan = plan_of(spark, name, small_shop)
-    assert len(re.findall(r"FileScan parquet \[created_at#\d+,sku#\d+,quantity#\d+\]", plan)) == plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 1
+    assert re.search(r"FileScan parquet \[created_at#\d+,sku#\d+,quantity#\d+\]", plan)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
 def test_the_velocity_window_reaches_the_scan(spark, small_shop):
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_at", plan_of(spark, "sales_velocity", small_shop))
+    plan = plan_of(spark, "sales_velocity", small_shop)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_at", plan)
 
 
 def test_top_sellers_are_cut_down_before_the_shuffle_by_month(spark, small_shop):

@@ -61,7 +61,8 @@ def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     shop = write_shop(tmp_path / "in", my_stock=[{"on_hand": "100"}, {"sku": "unsold"}])
     for lines, flagged in [([], ["unsold"]), ([sale(2, 10)], ["A", "unsold"]), ([sale(1, 2)], ["unsold"])]:
         land(shop, "order_lines", lines)
-        assert sorted(row["sku"] for row in stock.stream_restock_alerts(spark, shop, tmp_path / "out").collect()) == flagged
+        alerts = stock.stream_restock_alerts(spark, shop, tmp_path / "out")
+        assert sorted(row["sku"] for row in alerts.collect()) == flagged
 
 
 def test_late_lines_move_and_cancel_a_sell_out(spark, tmp_path):
@@ -73,9 +74,16 @@ def test_late_lines_move_and_cancel_a_sell_out(spark, tmp_path):
     ]
     for lines, remaining, sold_out_at in arrivals:
         land(shop, "order_lines", lines)
-        assert rows_of(stock.stream_stock_depletion(spark, shop, tmp_path / "out")) == [("A", 10, remaining, sold_out_at)]
+        state = stock.stream_stock_depletion(spark, shop, tmp_path / "out")
+        assert rows_of(state) == [("A", 10, remaining, sold_out_at)]
 
 
 def test_streams_follow_the_typed_table_that_ingest_writes(spark, small_shop, tmp_path):
     orders.ingest_orders(spark, small_shop, tmp_path)
     assert_same_rows(sales.stream_daily_sales(spark, tmp_path), demand.daily_sales(spark, tmp_path))
+
+
+def test_streamed_orders_do_not_mix_into_another_table(spark, tmp_path):
+    shop = write_shop(tmp_path, order_lines=[{}])
+    with pytest.raises(FileExistsError):
+        JOBS["stream_ingest_orders"](spark, shop, shop)

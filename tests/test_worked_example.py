@@ -111,11 +111,13 @@ def test_thresholds_and_the_cheaper_switch_come_from_the_policy(spark, tmp_path)
         return rows_of(purchasing.purchase_plan_baseline(spark, shop, policy=policy).select("sku", "margin_pct"))
 
     assert planned(Policy()) == [("slow", 0.25)]
-    assert planned(Policy(require_cheaper=False, min_margin_ratio=0.3)) == [("dear", -0.5), ("free", None), ("unpriced", None)]
+    at_any_cost = Policy(require_cheaper=False, min_margin_ratio=0.3)
+    assert planned(at_any_cost) == [("dear", -0.5), ("free", None), ("unpriced", None)]
 
 
 def test_labels_lags_and_holdout_count_rows(spark, tmp_path):
-    shop = write_shop(tmp_path, order_lines=one_sale_a_day(X=range(1, 11), Y=range(101, 109), Z=range(1, 7), W=[1] * 15))
+    lines = one_sale_a_day(X=range(1, 11), Y=range(101, 109), Z=range(1, 7), W=[1] * 15)
+    shop = write_shop(tmp_path, order_lines=lines)
 
     def labels(policy):
         return features.rolling_target(spark, shop, policy).select("sku", "row_no", "target_sales").dropna()

@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -72,6 +73,8 @@ def _location(spark: SparkSession, text: str, settings: Path | None) -> Location
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. If it stores no tables of its own, its result is stored under its name."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     job, spark = JOBS[args.job], build_session()
     parameters = inspect.signature(job).parameters
     data, out = (_location(spark, text, args.database) for text in (args.data, args.out))

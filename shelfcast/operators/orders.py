@@ -64,13 +64,12 @@ def reconcile_totals(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("quantity").isNull() | price.isNull()).alias("unpriced_lines"),
-            F.try_sum(or_zero(whole * price)).try_cast("decimal(38,20)").alias("whole_amount"),
-            F.try_sum(or_zero(fraction * price)).alias("fraction_amount"),
+            F.try_sum(or_zero(whole * price)).try_cast("decimal(37,20)").alias("whole_amount"),
+            F.try_sum(or_zero(fraction * price)).try_cast("decimal(37,20)").alias("fraction_amount"),
             F.max("total").alias("total"),
         )
     )
-    parts = [F.col(name).try_cast("decimal(37,20)") for name in ("whole_amount", "fraction_amount")]
-    amount = (parts[0] + parts[1]).try_cast(MONEY)
+    amount = (F.col("whole_amount") + F.col("fraction_amount")).try_cast(MONEY)
     return orders.select(
         "order_id",
         "loaded_at",

@@ -8,7 +8,7 @@ from shelfcast.operators import offers
 from shelfcast.operators.cleaning import number, optional
 from shelfcast.operators.joins import lookup
 from shelfcast.plans.shop import Shop
-from shelfcast.session import cached, concurrently
+from shelfcast.session import checkpoint
 from shelfcast.sources import list_files
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.list_files import OFFERS
@@ -64,13 +64,9 @@ def merge_supplier_lists(spark: SparkSession, data: Folder, out: Folder | None =
         texts = [optional(stored, name, "string") for name in (*OFFERS.optional_texts, "other_cells")]
         table.apply(0, stored.select("supplier_name", "sku", *numbers, *texts, F.lit(False).alias("refreshed")))
 
-    with cached(_supplier_records(spark, data)) as records:
-        is_usable = holds(list_files.has_required_headers())
-        usable, rejected = records.where(is_usable), records.where(~is_usable).select("file_path", "header").distinct()
-        fresh = list_files.list_rows(usable, OFFERS).withColumn("refreshed", F.lit(True))
-        concurrently(
-            spark,
-            lambda: target.replace("rejected_supplier_lists", rejected),
-            lambda: table.apply(table.last_batch() + 1, fresh, cleared=_senders(usable)),
-        )
+    records, is_usable = checkpoint(_supplier_records(spark, data)), holds(list_files.has_required_headers())
+    target.replace("rejected_supplier_lists", records.where(~is_usable).select("file_path", "header").distinct())
+    usable = records.where(is_usable)
+    fresh = list_files.list_rows(usable, OFFERS).withColumn("refreshed", F.lit(True))
+    table.apply(table.last_batch() + 1, fresh, cleared=_senders(usable))
     return table.read().drop("notes", "other_cells")

@@ -1,7 +1,7 @@
 """A folder of Parquet tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -19,11 +19,15 @@ def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 class Warehouse:
-    """Tables stored as `<root>/<name>.parquet`, each one file or a folder of files."""
+    """Tables stored as `<root>/<name>.parquet`, each one file or a folder of files.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    `views` are frames to read in place of the tables of their names, such as cleaned order lines.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, views: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.root = str(root)
+        self._views = dict(views or {})
 
     def path(self, *parts: str) -> str:
         """A location below the root, for things other than tables."""
@@ -35,12 +39,11 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return files.exists(self.spark, self.table_path(name))
+        return name in self._views or files.exists(self.spark, self.table_path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The whole table. Column choices and filters on the result reach the scan."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.table_path(name))
+        return self._views[name] if name in self._views else self._stored(name, schema)
 
     def read_stream(self, name: str, schema: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
@@ -53,7 +56,7 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
         _writer(df, "overwrite", partition_by).save(self.table_path(name))
-        return self.read(name, df.schema)
+        return self._stored(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows, creating the table if it is absent, and return it as stored."""
@@ -61,8 +64,12 @@ class Warehouse:
             self.append_once(name, df.drop(LOAD_COLUMN), uuid.uuid4().hex)
         else:
             _writer(df, "append").save(self.table_path(name))
-        return self.read(name, df.schema)
+        return self._stored(name, df.schema)
 
     def append_once(self, name: str, df: DataFrame, load: int | str, partition_by: Sequence[str] = ()) -> None:
         """Add rows as the partition `load`. Repeating a load replaces its rows, so retries are safe."""
         _writer(df, "overwrite", partition_by).save(files.join(self.table_path(name), f"{LOAD_COLUMN}={load}"))
+
+    def _stored(self, name: str, schema: StructType | str | None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.table_path(name))

@@ -121,7 +121,9 @@ def _list_body(rng: random.Random, folder: str) -> str:
     def cell(name: str) -> object:
         if name == "sku":
             return _sku(rng, "P2")
-        return _units(rng) if "Quantity" in name or name == "available_stock" else rng.choice(pools.get(name, TEXTS))
+        if name in ("AvailableQuantity", "Quantity On Hand", "available_stock", "Lead Time (days)"):
+            return _units(rng)
+        return rng.choice(pools.get(name, TEXTS))
 
     text, line_end = io.StringIO(), rng.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -157,6 +159,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"sku": _sku(rng, rng.choice(["P4", "P5"])), "on_hand": _units(rng), "available_stock": rng.choice(COSTS)}
         for _ in range(80)
     ]
+    stock = [row for row in stock if row["sku"] not in SKUS[-12:]]
     trends = [
         {
             "sku": _sku(rng, rng.choice(["P4", "P6"])),
@@ -165,6 +168,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for _ in range(90)
     ]
+    for sku in SKUS[-6:]:
+        offers += [{**offer, "sku": sku} for offer in rng.sample(offers, 6)]
+        trends += [{**trend, "sku": sku} for trend in rng.sample(trends, 6)]
     return {
         "order_lines": _order_lines(rng),
         "order_pages": _order_pages(rng),

@@ -1,6 +1,7 @@
 """Loading pages, lists and CSV from tables and folders. All orders and damaged files here are made up."""
 
 import csv
+import datetime as dt
 import json
 import random
 from decimal import Decimal
@@ -172,3 +173,18 @@ def test_a_bare_header_withdraws_offers_but_a_broken_list_does_not(spark, tmp_pa
     merged = suppliers.merge_supplier_lists(spark, shop, tmp_path / "out")
     assert rows_of(merged.select("supplier_name", "sku")) == [("blank", "A"), ("broken", "A")]
     assert Warehouse(spark, tmp_path / "out").read("rejected_supplier_lists").count() == 2
+
+
+def test_reports_can_read_the_cleaned_history(spark, tmp_path):
+    shop = write_shop(tmp_path, order_lines=[{"quantity": "5", "loaded_at": dt.datetime(2024, 1, 2)}, {}, {}])
+    cleaned = Warehouse(spark, shop, views={"order_lines": orders.dedupe_order_lines(spark, shop)})
+    assert [row["y"] for row in demand.daily_sales(spark, cleaned).collect()] == [2]
+    assert orders.dedupe_order_lines(spark, cleaned).count() == 2
+
+
+def test_line_amounts_are_summed_exactly_before_they_are_rounded(spark, tmp_path):
+    lines = [(1, "0.4999999999", "0.01"), (2, "0.25", "0.01"), (2, "0.25", "0.01"), (3, "-0.5", "0.01")]
+    lines += [(4, "123456789012.5", "9999.99")]
+    shop = write_shop(tmp_path, order_lines=[dict(zip(("order_id", "quantity", "price"), line)) for line in lines])
+    amounts = quality.reconcile_order_totals(spark, shop).select("order_id", "line_amount")
+    assert [str(amount) for _, amount in rows_of(amounts)] == ["0.00", "0.01", "-0.01", "1234566655557109.88"]

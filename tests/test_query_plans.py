@@ -1,6 +1,7 @@
 """Properties of the physical plans that small inputs would not reveal through their results."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -48,3 +49,11 @@ def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
     assert folder == spark.conf.get(session.CHECKPOINT_SETTING, folder)
     assert folder in session.scratch_folder(spark) and folder in spark.sparkContext.getCheckpointDir()
     assert "ReliableCheckpointRDD" in session.checkpoint(spark.range(3)).rdd.toDebugString().decode()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(cluster)

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from shelfcast.jobs import JOBS
-from tests.support import QUICK, SQL, assert_matches_sql
+from tests.support import QUICK, SQL, assert_matches_sql, run_sql
 
 DEFINED = sorted(JOBS.keys() & SQL.keys())
 NEED_LISTS = ("ingest_catalogs", "full_refresh")
@@ -25,6 +25,7 @@ def test_on_the_sample_shop(spark, small_shop, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_and_hot_keys(spark, awkward_shop, name):
+    assert run_sql(awkward_shop, SQL[name]).num_rows > 0
     check(spark, name, awkward_shop)
 
 

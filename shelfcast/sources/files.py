@@ -1,6 +1,9 @@
 """Paths and marker files on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
 
 
 def join(root: str, *parts: str) -> str:
@@ -25,6 +28,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def whole_files(reader: Reader, folder: str, pattern: str = "*") -> DataFrame:
+    """The `path`, `landed_at` time and `body` of each matching file below `folder`, as a batch or a stream."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    found = reader.load(folder, "binaryFile", schema, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return found.selectExpr("path", "CAST(modificationTime AS timestamp_ntz) AS landed_at", "string(content) AS body")
+
+
 class Ledger:
     """The names of finished steps, kept as empty files so that a restarted job can skip them."""
 

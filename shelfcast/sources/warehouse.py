@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
@@ -45,13 +46,10 @@ class Warehouse:
         """The whole table. Column choices and filters on the result reach the scan."""
         return self._views[name] if name in self._views else self._stored(name, schema)
 
-    def read_stream(self, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, reader: DataStreamReader, name: str, schema: str) -> DataFrame:
         """The table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
         # A file stream accepts a single file only when it is named by a pattern.
-        return reader.parquet(self.path(f"{name}.{{parquet}}"))
+        return reader.schema(schema).parquet(self.path(f"{name}.{{parquet}}"))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.offers import cheapest_offer
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.list_files import OFFERS, list_records, list_rows
+from shelfcast.sources.list_files import OFFERS, dropped_files, list_records, list_rows
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, open_stream, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, paced_reader, upsert_stream
 
 
 def cheapest_offers(warehouse: Warehouse) -> KeyedTable:
@@ -21,5 +21,6 @@ def stream_cheapest_offer(
 ) -> DataFrame:
     """Keep each product's cheapest offer current in `cheapest_offers` as supplier lists land."""
     target = open_folder(spark, out)
-    offers = list_rows(list_records(open_stream(open_folder(spark, data), "list_files", pace), [OFFERS]), OFFERS)
+    landing = dropped_files(open_folder(spark, data), paced_reader(spark, pace))
+    offers = list_rows(list_records(landing, [OFFERS]), OFFERS)
     return upsert_stream(cheapest_offer(offers), cheapest_offers(target), target, pace)

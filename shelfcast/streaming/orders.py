@@ -10,7 +10,7 @@ from shelfcast.sources.schemas import TYPED_ORDER_LINES
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batch_log import BatchLog
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, checkpoint_folder, open_stream, run_stream, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, checkpoint_folder, paced_reader, run_stream, upsert_stream
 
 
 def stream_ingest_orders(
@@ -26,11 +26,12 @@ def stream_ingest_orders(
         raise FileExistsError(f"{target.table_path(lines.name)} was not written by this stream")
 
     def load(pages: DataFrame, batch: int) -> None:
-        with cached(order_pages.parse_pages(pages)) as parsed:
+        with cached(pages) as parsed:
             lines.append(batch, order_pages.flatten_line_items(order_pages.page_orders(parsed)))
             target.append_once("streamed_failed_pages", order_pages.failed_pages(parsed), batch)
 
-    run_stream(open_stream(open_folder(spark, data), "order_pages", pace), lines.name, target, load, pace)
+    landing = order_pages.landed_pages(open_folder(spark, data), paced_reader(spark, pace))
+    run_stream(landing, lines.name, target, load, pace)
     return lines.read()
 
 
@@ -48,6 +49,6 @@ def stream_latest_orders(
 ) -> DataFrame:
     """Keep the newest version of every order in `current_orders` while pages land late, repeat and bring edits."""
     target = open_folder(spark, out)
-    pages = order_pages.parse_pages(open_stream(open_folder(spark, data), "order_pages", pace))
+    pages = order_pages.landed_pages(open_folder(spark, data), paced_reader(spark, pace))
     newest = latest_versions(order_pages.page_orders(pages), ["created_at", "total", "item_count"])
     return upsert_stream(newest, current_orders(target), target, pace)

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.operators.cleaning import is_text
 from shelfcast.sources import schemas
@@ -19,12 +20,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-SOURCE_SCHEMAS = {
-    "order_lines": schemas.RAW_ORDER_LINES,
-    "order_pages": schemas.ORDER_PAGES,
-    "list_files": schemas.LIST_FILES,
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,12 +32,16 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
-def open_stream(source: Warehouse, table: str, pace: Pace) -> DataFrame:
-    """One of the input tables as a stream with its declared schema. Order lines may be raw or typed."""
-    schema = SOURCE_SCHEMAS[table]
-    if table == "order_lines" and not is_text(source.read(table), "created_at"):
-        schema = schemas.TYPED_ORDER_LINES
-    return source.read_stream(table, schema, pace.max_files)
+def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of landing files that takes them at `pace`, however old their modification times are."""
+    return spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
+
+
+def arriving_lines(source: Warehouse, pace: Pace) -> DataFrame:
+    """The order lines as a stream with a declared schema, raw or typed as the table is."""
+    is_raw = is_text(source.read("order_lines"), "created_at")
+    schema = schemas.RAW_ORDER_LINES if is_raw else schemas.TYPED_ORDER_LINES
+    return source.read_stream(paced_reader(source.spark, pace), "order_lines", schema)
 
 
 def checkpoint_folder(target: Warehouse, name: str) -> str:

@@ -13,7 +13,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batch_log import BatchLog
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, open_stream, run_stream, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arriving_lines, run_stream, upsert_stream
 
 
 def live_daily_sales(warehouse: Warehouse) -> KeyedTable:
@@ -26,7 +26,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep units per product and day current in `live_daily_sales`, however late a line arrives."""
     target = open_folder(spark, out)
-    daily = daily_sales(product_sales(open_stream(open_folder(spark, data), "order_lines", pace)))
+    daily = daily_sales(product_sales(arriving_lines(open_folder(spark, data), pace)))
     return upsert_stream(daily, live_daily_sales(target), target, pace)
 
 
@@ -49,7 +49,7 @@ def stream_sales_velocity(
     first_monday = F.next_day(day, "Monday")
     mondays = F.array(*(F.date_add(first_monday, offset) for offset in range(0, policy.velocity_days, 7)))
     windows = (
-        product_sales(open_stream(open_folder(spark, data), "order_lines", pace))
+        product_sales(arriving_lines(open_folder(spark, data), pace))
         .withColumn("window_end", F.explode(mondays))
         .where(F.datediff("window_end", day) <= policy.velocity_days)
         .groupBy("sku", "window_end")
@@ -91,5 +91,5 @@ def stream_hourly_dashboard(
         )
         dashboard.apply(batch, hours.join(arrived.select("hour_start").distinct(), "hour_start"))
 
-    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), dashboard.name, target, update, pace)
+    run_stream(arriving_lines(open_folder(spark, data), pace), dashboard.name, target, update, pace)
     return dashboard.read()

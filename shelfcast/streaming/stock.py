@@ -18,7 +18,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batch_log import BatchLog
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, open_stream, run_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arriving_lines, run_stream
 
 BEFORE_FIRST_BATCH = -1
 
@@ -74,7 +74,7 @@ def stream_restock_alerts(
         alerts.apply(batch, judged, cleared=touched)
 
     alerts.apply(BEFORE_FIRST_BATCH, judge(totals.read()))
-    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), alerts.name, target, update, pace)
+    run_stream(arriving_lines(open_folder(spark, data), pace), alerts.name, target, update, pace)
     return alerts.read()
 
 
@@ -127,5 +127,5 @@ def stream_stock_depletion(
         with cached(_counted_down(state.read(), opening, arrived)) as products:
             state.apply(batch, _with_sell_outs(products, history.read()))
 
-    run_stream(open_stream(open_folder(spark, data), "order_lines", pace), state.name, target, update, pace)
+    run_stream(arriving_lines(open_folder(spark, data), pace), state.name, target, update, pace)
     return state.read()

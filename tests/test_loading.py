@@ -9,13 +9,16 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from shelfcast import Warehouse
 from shelfcast.plans import catalogs, demand, orders, quality, suppliers
 from shelfcast.sources import csv_files, list_files
 from shelfcast.sources.schemas import ORDER_LINE_COLUMNS
+from shelfcast.streaming.offers import stream_cheapest_offer
+from shelfcast.streaming.orders import stream_ingest_orders
 from tests.awkward_shop import awkward_tables
-from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_shop
+from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, settings, write_shop
 
 LISTS = {
     "supplier_lists/acme co.v2.csv": "UnitCost,sku,AvailableQuantity,Lead Time (days),source\n2.5,007,9,4,mail\n",
@@ -42,6 +45,15 @@ def random_text(rng):
     return "".join(rng.choices(pieces, k=rng.randint(1, 8)))
 
 
+@pytest.fixture(params=["short", "long"])
+def file_length(request, spark, monkeypatch):
+    """Read CSV files whole, or as if they were long: in splits so small that they cut through quoted cells."""
+    if request.param == "long":
+        monkeypatch.setattr(csv_files, "LONG_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield
+
+
 def test_folders_load_like_the_tables(spark, awkward_shop, tmp_path):
     tables = awkward_tables(seed=7)
     replies = [row for row in tables["order_pages"] if row["status_code"] == 200 and row["body"]]
@@ -50,6 +62,9 @@ def test_folders_load_like_the_tables(spark, awkward_shop, tmp_path):
     write_files(root, {row["file_path"]: row.get("body", "") for row in tables["list_files"]})
     assert_matches_sql(orders.ingest_orders(spark, root), awkward_shop, SQL["ingest_orders"])
     assert_matches_sql(catalogs.ingest_catalogs(spark, root), awkward_shop, SQL["ingest_catalogs"])
+    assert_matches_sql(stream_cheapest_offer(spark, root), awkward_shop, SQL["stream_cheapest_offer"])
+    all_lines = run_sql(awkward_shop, SQL["stream_ingest_orders"]).drop(["page_id"])
+    assert_same_rows(stream_ingest_orders(spark, root).drop("page_id"), all_lines)
 
 
 def test_orders_are_appended_within_both_bounds(spark, tmp_path):
@@ -118,6 +133,7 @@ def test_lists_are_split_as_the_standard_library_splits_them(spark):
     assert_same_rows(list_files.list_records(dropped).select("cells"), expected)
 
 
+@pytest.mark.usefixtures("file_length", "as_if_large")
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_keeps_every_character(spark, tmp_path, single_file):
     rng = random.Random(5)
@@ -136,6 +152,7 @@ def test_csv_keeps_every_character(spark, tmp_path, single_file):
     assert (len(parts) == 1) == single_file
 
 
+@pytest.mark.usefixtures("file_length")
 def test_order_exports_from_a_spreadsheet(spark, tmp_path):
     header = ",".join(ORDER_LINE_COLUMNS)
     exports = write_files(tmp_path / "in", {"a.csv": f'\ufeff{header}\r\n7,soon,,"two\nlines", 007,two,1.005,9\r\n'})
@@ -143,7 +160,7 @@ def test_order_exports_from_a_spreadsheet(spark, tmp_path):
     assert rows_of(orders.ingest_order_csv(spark, exports)) == [expected]
 
     swapped = write_files(tmp_path / "bad", {"a.csv": header.replace("price,total", "total,price") + "\n7,,,,,,1,2\n"})
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
         orders.ingest_order_csv(spark, swapped)
 
 

@@ -1,7 +1,10 @@
 """Streams end with the batch result, however their input is cut, ordered or interrupted."""
 
 import datetime as dt
+import os
 import random
+import time
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +60,15 @@ def test_batches_and_restarts_do_not_show(spark, tmp_path, name):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_file_that_lands_with_an_old_date_still_counts(spark, tmp_path):
+    shop = write_shop(tmp_path / "in", order_lines=[sale(1, 2)])
+    sales.stream_daily_sales(spark, shop, tmp_path / "out")
+    land(shop, "order_lines", [sale(1, 3)])
+    last_year = time.time() - 365 * 86_400
+    os.utime(Path(shop, "order_lines.parquet", "part-1.parquet"), (last_year, last_year))
+    assert rows_of(sales.stream_daily_sales(spark, shop, tmp_path / "out")) == [("A", dt.date(2024, 1, 1), 5)]
+
+
 def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     shop = write_shop(tmp_path / "in", my_stock=[{"on_hand": "100"}, {"sku": "unsold"}])
     for lines, flagged in [([], ["unsold"]), ([sale(2, 10)], ["A", "unsold"]), ([sale(1, 2)], ["unsold"])]:

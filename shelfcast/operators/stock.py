@@ -36,7 +36,7 @@ def stock_coverage(
 ) -> DataFrame:
     """Every stock row with its product's sales rate, the days it lasts and whether that is too few.
 
-    Rows of one product are judged one by one. `hot` takes the stock's hot skus if they are known.
+    Rows of one product are not pooled. `hot` takes the stock's hot skus if they are known.
     """
     counted = stock.withColumn("my_stock_qty", to_quantity(stock, "on_hand"))
     with_sales = lookup(counted, summary.select("sku", "avg_daily_sales", "days_sold"), "sku", hot=hot)

@@ -1,7 +1,7 @@
 -- Every cell of every list by record and column. The header is record 0.
 WITH split AS (
     SELECT file_path,
-           regexp_extract_all(regexp_replace(body, '^\x{FEFF}', '') || chr(10),
+           regexp_extract_all(regexp_replace(body, '^[\r\n]*\x{FEFF}', '') || chr(10),
                               '(?:"(?:[^"]|"")*")?[^,\r\n]*[,\r\n]') AS tokens
     FROM list_paths
 ), listed AS (

@@ -1,7 +1,7 @@
 -- Every page with its state and, if that is 'ok', its list of orders.
 WITH documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM order_pages
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN status_code <> 200 THEN 'http_error'
                 WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'corrupt'
@@ -12,4 +12,4 @@ WITH documents AS (
 )
 SELECT page_id, fetch_id, fetched_at, state,
        CASE WHEN state = 'ok' THEN json_extract(document, '$.orders[*]') END AS documents
-FROM judged
+FROM classified

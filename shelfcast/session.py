@@ -17,7 +17,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint of this session once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

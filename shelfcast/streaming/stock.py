@@ -53,7 +53,7 @@ def stream_restock_alerts(
 ) -> DataFrame:
     """Keep the stock rows that cover under 15 days in `restock_alerts`, withdrawing alerts that resolve.
 
-    The list starts from the stock alone. Each batch judges the products that it sold again.
+    The list starts from the stock alone. Each batch reassesses the products that it sold.
     """
     target = open_folder(spark, out)
     alerts = restock_alerts(target)
@@ -62,7 +62,7 @@ def stream_restock_alerts(
     stock = Shop(spark, data).stock.select("sku", "stock_source", "on_hand")
     hot = hot_keys(stock, "sku")
 
-    def judge(sold: DataFrame) -> DataFrame:
+    def low_stock(sold: DataFrame) -> DataFrame:
         summary = sold.withColumn("avg_daily_sales", F.col("units") / F.col("days_sold"))
         return needs_restock(stock_coverage(stock, summary, policy, hot))
 
@@ -70,10 +70,10 @@ def stream_restock_alerts(
         arrived = days.append(batch, daily_sales(product_sales(lines)))
         totals.apply(batch, _updated_totals(totals.read(), arrived, days.read(before=batch)))
         touched = arrived.select("sku").distinct()
-        judged = judge(totals.read().join(touched, "sku")).where(F.col("days_sold").isNotNull())
-        alerts.apply(batch, judged, cleared=touched)
+        flagged = low_stock(totals.read().join(touched, "sku")).where(F.col("days_sold").isNotNull())
+        alerts.apply(batch, flagged, cleared=touched)
 
-    alerts.apply(BEFORE_FIRST_BATCH, judge(totals.read()))
+    alerts.apply(BEFORE_FIRST_BATCH, low_stock(totals.read()))
     run_stream(arriving_lines(open_folder(spark, data), pace), alerts.name, target, update, pace)
     return alerts.read()
 

@@ -127,7 +127,7 @@ def _list_body(rng: random.Random, folder: str) -> str:
 
     text, line_end = io.StringIO(), rng.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    text.write(rng.choice(["", "", "\ufeff", line_end, "\ufeff" + line_end]))
+    text.write(rng.choice(["", line_end + "\ufeff", "\ufeff", line_end, "\ufeff" + line_end]))
     writer.writerow(map(rng.choice([str, str.upper, str.lower]), header))
     for _ in range(rng.choice([0, 3, 6, 10, 16])):
         writer.writerow([*map(cell, header), "surplus"][: len(header) + rng.choice([0, 0, 0, 0, 1, -1, -len(header)])])

@@ -48,17 +48,22 @@ def needs_restock(coverage: DataFrame) -> DataFrame:
     return coverage.where("restock_needed")
 
 
+def attach_offers(flagged: DataFrame, offers: DataFrame, hot: Sequence | None = None) -> DataFrame:
+    """Each flagged row with every offer for its product, or once alone. The columns of both are kept."""
+    typed = offers.withColumns(
+        {"unitcost": number(offers, "unitcost"), "supplier_stock_qty": to_quantity(offers, "availablequantity")}
+    )
+    return pair_up(flagged, typed, "sku", "left", left_hot=hot)
+
+
 def restock_report(
     stock: DataFrame, summary: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Each stock row that needs restocking with every offer for it, keeping the columns of both."""
+    """Each stock row that needs restocking, with its offers whatever their availability."""
     hot = hot_keys(stock, "sku")
     if "available_stock" in stock.columns:
         stock = stock.withColumn("available_stock", number(stock, "available_stock"))
-    offers = offers.withColumns(
-        {"unitcost": number(offers, "unitcost"), "supplier_stock_qty": to_quantity(offers, "availablequantity")}
-    )
-    return pair_up(needs_restock(stock_coverage(stock, summary, policy, hot)), offers, "sku", "left", left_hot=hot)
+    return attach_offers(needs_restock(stock_coverage(stock, summary, policy, hot)), offers, hot)
 
 
 def restock_best_offer(

@@ -6,7 +6,7 @@ that multiply rows fall outside that, so these functions count the keys first an
 Where no key is hot they are plain joins, and Spark always chooses the join strategy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,16 @@ MAX_SALTS = 4_096
 # A key outside the commonest 200 holds under 0.5% of the rows. It is joined without salt.
 MAX_HOT_KEYS = 200
 
+HotKeys = Mapping[Hashable, int]
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The commonest values of `key`, null included, that have enough rows to be worth splitting."""
+
+def hot_keys(df: DataFrame, key: str) -> HotKeys:
+    """The row counts of the commonest values of `key`, null included, that are worth splitting."""
     counts = df.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot: Sequence | None = None) -> DataFrame:
+def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """An inner or left join of `rows` to a frame that has one row per key.
 
     Pass `hot` when the hot keys of `rows` are known already or cheaper to find in its source.
@@ -36,49 +38,65 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(per_key, key, how)
-    return _salted(rows, key, split=hot).join(_salted(per_key, key, copied=hot), [key, "_salt"], how).drop("_salt")
+    # Equal rows of one input partition share a salt. They are no more than a task has held before.
+    split = _salted(rows, key, F.hash(F.spark_partition_id(), _fingerprint(rows)), split=hot)
+    return split.join(_salted(per_key, key, F.lit(0), copied=hot), [key, "_salt"], how).drop("_salt")
+
 
+def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys | None = None) -> DataFrame:
+    """An inner or left join in which both sides may repeat a key. Shared names end in `_x` and `_y`.
 
-def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_hot: Sequence | None = None) -> DataFrame:
-    """An inner or left join in which both sides may repeat a key. Shared names end in `_x` and `_y`."""
+    A hot key is split on the side that has more of it. `left_hot` may give upper bounds for the
+    left side, from its source; they are replaced by a count wherever that choice hangs on them.
+    """
     shared = (set(left.columns) & set(right.columns)) - {key}
     left = left.withColumnsRenamed({name: f"{name}_x" for name in shared})
     right = right.withColumnsRenamed({name: f"{name}_y" for name in shared}).where(F.col(key).isNotNull())
-    left_hot = hot_keys(left, key) if left_hot is None else left_hot
-    right_hot = [value for value in hot_keys(right, key) if value not in left_hot]
+    right_hot = hot_keys(right, key)
+    if left_hot is None or left_hot.keys() & right_hot.keys():
+        left_hot = hot_keys(left, key)
     if not left_hot and not right_hot:
         return left.join(right, key, how)
 
-    # The partition count is explicit because small inputs can multiply into a large output.
-    layout = (shuffle_partitions(left.sparkSession), key, "_salt")
-    left = _salted(left, key, split=left_hot, copied=right_hot).repartition(*layout)
-    right = _salted(right, key, split=right_hot, copied=left_hot).repartition(*layout)
+    split_right = [value for value, rows in right_hot.items() if rows > left_hot.get(value, 0)]
+    split_left = [value for value in left_hot if value not in split_right]
+    left = _dealt_out(left, key, split_left, copied=split_right)
+    right = _dealt_out(right, key, split_right, copied=split_left)
     joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
     # A copied left row has partners under some salt, so its copies that found none are not results.
-    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, right_hot)).drop("_salt", "_matched")
+    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, split_right)).drop("_salt", "_matched")
 
 
-def _is_among(key: str, values: Sequence) -> Column:
+def _is_among(key: str, values: Collection) -> Column:
     listed = holds(F.col(key).isin([value for value in values if value is not None]))
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def _row_hash(df: DataFrame) -> Column:
+def _fingerprint(df: DataFrame) -> Column:
     """Scatters rows like a random number, but gives the same one when a lost task is run again.
 
-    The partition id parts equal rows. Doubles are coarsened, as a recomputed sum may differ in its last bits.
+    Doubles are coarsened and nested columns left out, as a recomputed sum may differ in its last bits.
     """
     plain = [(quoted_column(name), kind) for name, kind in df.dtypes if "<" not in kind]
-    values = [column.cast("float") if kind == "double" else column for column, kind in plain]
-    return F.hash(F.spark_partition_id(), *values)
+    return F.xxhash64(*(column.cast("float") if kind == "double" else column for column, kind in plain))
 
 
-def _salted(df: DataFrame, key: str, split: Sequence = (), copied: Sequence = ()) -> DataFrame:
-    """Deal the rows of `split` keys out over all salts, and give each salt a copy of `copied` keys."""
+def _salted(df: DataFrame, key: str, lot: Column, split: Collection = (), copied: Collection = ()) -> DataFrame:
+    """Give each row of the `split` keys the salt of its `lot`, and each salt a copy of the `copied` keys."""
     salts = min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
     wanted = (
-        F.when(_is_among(key, split), F.array(F.pmod(_row_hash(df), F.lit(salts))))
+        F.when(_is_among(key, split), F.array(F.pmod(lot, F.lit(salts))))
         .when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )
     return df.withColumn("_salt", wanted).withColumn("_salt", F.explode("_salt"))
+
+
+def _dealt_out(df: DataFrame, key: str, split: Collection, copied: Collection) -> DataFrame:
+    """One side of a multiplying join over all tasks, however small it is and even if its rows are all equal.
+
+    Rows are salted by position. Sorting them first makes the positions the same on a retry.
+    """
+    ordered = df.sortWithinPartitions(_fingerprint(df)) if split else df
+    salted = _salted(ordered, key, F.hash(F.monotonically_increasing_id()), split, copied)
+    return salted.repartition(shuffle_partitions(df.sparkSession), key, "_salt")

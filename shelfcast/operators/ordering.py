@@ -53,8 +53,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `place` within its key, from 1 without gaps, and the key's number of `places`."""
-    return running_total(df, keys, order, F.lit(1)).withColumnRenamed("overall", "places").drop("preceding")
+    """Add each row's `place` within its key, from 1 without gaps."""
+    return running_total(df, keys, order, F.lit(1)).drop("preceding", "overall")
 
 
 def exact_quantiles(df: DataFrame, column: str, fractions: Sequence[float]) -> DataFrame:

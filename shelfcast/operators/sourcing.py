@@ -55,8 +55,9 @@ def sourcing_report(trends: DataFrame, offers: DataFrame, policy: Policy = DEFAU
 
 
 def rank_sourcing(report: DataFrame) -> DataFrame:
-    """Best first: by margin, then by trend score."""
-    return report.orderBy(F.desc("potential_margin"), F.desc("trendscore"), "sku", "supplier_name")
+    """Best first: by margin, then by trend score. The partition id lets several tasks sort a mass of equal rows."""
+    tie_breaks = ("sku", "supplier_name", F.spark_partition_id())
+    return report.orderBy(F.desc("potential_margin"), F.desc("trendscore"), *tie_breaks)
 
 
 def best_margins(trends: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

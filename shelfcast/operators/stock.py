@@ -1,14 +1,12 @@
 """How long the shop's own stock lasts: what runs out, when, and what lies idle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import days_coverage, non_negative, or_zero
 from shelfcast.operators.cleaning import number, to_quantity
 from shelfcast.operators.demand import daily_sales
-from shelfcast.operators.joins import hot_keys, lookup, pair_up
+from shelfcast.operators.joins import HotKeys, hot_keys, lookup, pair_up
 from shelfcast.operators.offers import OFFER_FIELDS, cheapest_offer, deliverable_offers
 from shelfcast.policy import DEFAULT_POLICY, Policy
 
@@ -32,7 +30,7 @@ def _with_coverage(df: DataFrame, units: str, policy: Policy) -> DataFrame:
 
 
 def stock_coverage(
-    stock: DataFrame, summary: DataFrame, policy: Policy = DEFAULT_POLICY, hot: Sequence | None = None
+    stock: DataFrame, summary: DataFrame, policy: Policy = DEFAULT_POLICY, hot: HotKeys | None = None
 ) -> DataFrame:
     """Every stock row with its product's sales rate, the days it lasts and whether that is too few.
 
@@ -48,7 +46,7 @@ def needs_restock(coverage: DataFrame) -> DataFrame:
     return coverage.where("restock_needed")
 
 
-def attach_offers(flagged: DataFrame, offers: DataFrame, hot: Sequence | None = None) -> DataFrame:
+def attach_offers(flagged: DataFrame, offers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each flagged row with every offer for its product, or once alone. The columns of both are kept."""
     typed = offers.withColumns(
         {"unitcost": number(offers, "unitcost"), "supplier_stock_qty": to_quantity(offers, "availablequantity")}

@@ -11,7 +11,7 @@ from shelfcast.operators.cleaning import product_sales
 from shelfcast.operators.demand import latest_order_time, sales_by_timestamp
 from shelfcast.operators.joins import hot_keys, pair_up
 from shelfcast.operators.offers import cheapest_offer, typed_offers
-from shelfcast.operators.ordering import order_series, ranked
+from shelfcast.operators.ordering import order_series, running_total
 from shelfcast.operators.sourcing import typed_trends
 from shelfcast.policy import DEFAULT_POLICY, Policy
 
@@ -19,6 +19,8 @@ PRODUCT_FEATURES = ("availablequantity", "trendscore", "avg_market_price")
 DATE_FEATURES = ("day_of_week", "day_of_month")
 GLOBAL_FEATURES = (*PRODUCT_FEATURES, *DATE_FEATURES)
 
+COPIES_PER_RUN = 32
+
 
 def fill_market_gaps(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Take an unknown trend score as 0 and an unknown market price as the marked-up cost."""
@@ -61,6 +63,18 @@ def rolling_target(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
+def _numbered_copies(info: DataFrame) -> DataFrame:
+    """Number each product's `copy_count` attribute rows in order. Equal ones share a row, in short runs of `copies`."""
+    alike = info.groupBy("sku", *PRODUCT_FEATURES).count()
+    start, last = F.col("run_start"), F.col("preceding") + F.col("count")
+    return (
+        running_total(alike, ["sku"], PRODUCT_FEATURES, F.col("count"))
+        .withColumn("run_start", F.explode(F.sequence(F.col("preceding") + 1, last, F.lit(COPIES_PER_RUN))))
+        .withColumn("copies", F.sequence(start, F.least(start + COPIES_PER_RUN - 1, last)))
+        .select("sku", *PRODUCT_FEATURES, start, "copies", F.col("overall").alias("copy_count"))
+    )
+
+
 def training_table(
     lines: DataFrame, offers: DataFrame, trends: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -70,12 +84,13 @@ def training_table(
     row (t - 1) * k + j, and the row d places on belongs to sale t + floor((j - 1 + d) / k). So sales
     and copies are numbered separately, and the label is read from the sale's neighbours.
     """
-    info = product_info(offers.where(F.col("sku").isNotNull()), trends, policy).select("sku", *PRODUCT_FEATURES)
-    copies = ranked(info, ["sku"], PRODUCT_FEATURES)
-    best_sellers = hot_keys(lines.where(F.col("sku").isNotNull()), "sku")
-    rows = pair_up(_numbered_sales(product_sales(lines), policy), copies, "sku", "left", left_hot=best_sellers)
+    named = F.col("sku").isNotNull()
+    sales = _numbered_sales(product_sales(lines), policy)
+    copies = _numbered_copies(product_info(offers.where(named), trends, policy))
+    runs = pair_up(sales, copies, "sku", "left", left_hot=hot_keys(lines.where(named), "sku"))
+    rows = runs.withColumn("copy", F.explode_outer("copies"))
 
-    copy, copy_count = F.coalesce("place", F.lit(1)), F.coalesce("places", F.lit(1))
+    copy, copy_count = F.coalesce("copy", F.lit(1)), F.coalesce("copy_count", F.lit(1))
     target = sum(
         _quantity_at(F.floor((copy - 1 + step) / copy_count).cast("int"), policy) for step in _label_steps(policy)
     )

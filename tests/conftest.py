@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators import joins
+from shelfcast.operators import joins, training
 from shelfcast.session import build_session
 from shelfcast.sources import list_files
 from tests.awkward_shop import awkward_tables
@@ -55,6 +55,7 @@ def empty_shop(tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths of large ones: shuffled joins, salted keys and many chunks."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 12)
+    monkeypatch.setattr(training, "COPIES_PER_RUN", 2)
     monkeypatch.setattr(list_files, "RECORDS_PER_BLOCK", 3)
     unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, unmerged):

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,12 +25,12 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Sizing is left to the cluster's own configuration and to `settings`."""
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Sizing is left to the cluster's own configuration and to `overrides`."""
     builder = SparkSession.builder.appName("shelfcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,6 +62,37 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function that computes a frame into a Parquet table in the shared folder and reads it back.
+
+    The tables outlive the loss of any executor, so the shuffle files behind each are released as soon
+    as it is written. They are removed on leaving the block: checkpoint what must last longer.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def keep(df: DataFrame) -> DataFrame:
+            path = files.join(folder, uuid.uuid4().hex)
+            with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+                df.write.parquet(path, compression="zstd")
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield keep
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` while several writes read it. Lost blocks are recomputed from its lineage."""

@@ -1,5 +1,9 @@
 """Paths and marker files on whichever file system Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,6 +32,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name inside `parent`, and remove that folder afterwards."""
+    folder = join(parent, f"shelfcast-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def whole_files(reader: Reader, folder: str, pattern: str = "*") -> DataFrame:
     """The `path`, `landed_at` time and `body` of each matching file below `folder`, as a batch or a stream."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators import joins, training
-from shelfcast.session import build_session
+from shelfcast.session import build_session, settings
 from shelfcast.sources import list_files
 from tests.awkward_shop import awkward_tables
-from tests.support import settings, write_shop
+from tests.support import write_shop
 
 
 @pytest.fixture(scope="session")

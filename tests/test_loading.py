@@ -13,12 +13,13 @@ from pyspark.errors import PySparkException
 
 from shelfcast import Warehouse
 from shelfcast.plans import catalogs, demand, orders, quality, suppliers
+from shelfcast.session import settings
 from shelfcast.sources import csv_files, list_files
 from shelfcast.sources.schemas import ORDER_LINE_COLUMNS
 from shelfcast.streaming.offers import stream_cheapest_offer
 from shelfcast.streaming.orders import stream_ingest_orders
 from tests.awkward_shop import awkward_tables
-from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, settings, write_shop
+from tests.support import SQL, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_shop
 
 LISTS = {
     "supplier_lists/acme co.v2.csv": "UnitCost,sku,AvailableQuantity,Lead Time (days),source\n2.5,007,9,4,mail\n",

@@ -2,12 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-
-Reader = DataFrameReader | DataStreamReader
+from pyspark.sql import SparkSession
 
 
 def join(root: str, *parts: str) -> str:
@@ -32,6 +29,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in `folder`; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder at `path` unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name inside `parent`, and remove that folder afterwards."""
@@ -44,15 +53,20 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def whole_files(reader: Reader, folder: str, pattern: str = "*") -> DataFrame:
-    """The `path`, `landed_at` time and `body` of each matching file below `folder`, as a batch or a stream."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    found = reader.load(folder, "binaryFile", schema, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.selectExpr("path", "CAST(modificationTime AS timestamp_ntz) AS landed_at", "string(content) AS body")
+def walk(spark: SparkSession, folders: str) -> Iterator[tuple[list[str], object]]:
+    """The Hadoop status of each file below the folders that a pattern names, after the names that lead to it."""
+    system, pattern = _locate(spark, folders)
+    pending = [([], status) for status in system.globStatus(pattern) or []]
+    while pending:
+        names, status = pending.pop()
+        if status.isDirectory():
+            pending += [([*names, child.getPath().getName()], child) for child in system.listStatus(status.getPath())]
+        else:
+            yield names, status
 
 
 class Ledger:
-    """The names of finished steps, kept as empty files so that a restarted job can skip them."""
+    """The names of finished steps, kept as small files so that a restarted job can skip them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -60,12 +74,18 @@ class Ledger:
 
     def entries(self) -> set[str]:
         """Every name recorded so far."""
-        system, location = _locate(self._spark, self._folder)
-        if not system.exists(location):
-            return set()
-        return {status.getPath().getName() for status in system.listStatus(location)}
+        return {name for name in names_in(self._spark, self._folder) if not name.startswith(".")}
 
-    def record(self, name: str) -> None:
+    def record(self, name: str, note: str = "") -> None:
         """Note that the step `name` is complete. Call it only after the step's last write."""
+        system, draft = _locate(self._spark, join(self._folder, f".{name}"))
+        with closing(system.create(draft, True)) as stream:
+            stream.write(note.encode())
+        if not system.rename(draft, _locate(self._spark, join(self._folder, name))[1]):
+            raise OSError(f"Could not record {name} in {self._folder}")
+
+    def note(self, name: str) -> str:
+        """The note that was recorded with `name`."""
         system, location = _locate(self._spark, join(self._folder, name))
-        system.create(location, True).close()
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()

@@ -7,7 +7,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.list_files import OFFERS, dropped_files, list_records, list_rows
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, paced_reader, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arrivals_of, upsert_stream
 
 
 def cheapest_offers(warehouse: Warehouse) -> KeyedTable:
@@ -21,6 +21,7 @@ def stream_cheapest_offer(
 ) -> DataFrame:
     """Keep each product's cheapest offer current in `cheapest_offers` as supplier lists land."""
     target = open_folder(spark, out)
-    landing = dropped_files(open_folder(spark, data), paced_reader(spark, pace))
-    offers = list_rows(list_records(landing, [OFFERS]), OFFERS)
-    return upsert_stream(cheapest_offer(offers), cheapest_offers(target), target, pace)
+    table = cheapest_offers(target)
+    arrivals = arrivals_of(target, table.name, pace)
+    offers = list_rows(list_records(dropped_files(open_folder(spark, data), arrivals), [OFFERS]), OFFERS)
+    return upsert_stream(cheapest_offer(offers), table, target, pace, arrivals)

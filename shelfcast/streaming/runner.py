@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
 from shelfcast.operators.cleaning import is_text
-from shelfcast.sources import schemas
+from shelfcast.sources import files, schemas
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.landing import Arrivals, paced_reader
 from shelfcast.sources.warehouse import Warehouse
 
 # State lives in RocksDB, where it can outgrow the heap, and a batch uploads only what it changed.
@@ -20,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How often a running stream looks for landed files that Spark passes over.
+REFRESH_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,16 +35,16 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
-def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    """A reader of landing files that takes them at `pace`, however old their modification times are."""
-    return spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
+def arrivals_of(target: Warehouse, name: str, pace: Pace) -> Arrivals:
+    """The input side of the stream `name`."""
+    return Arrivals(target.spark, files.join(checkpoint_folder(target, name), "extra_files"), pace.max_files)
 
 
 def arriving_lines(source: Warehouse, pace: Pace) -> DataFrame:
     """The order lines as a stream with a declared schema, raw or typed as the table is."""
     is_raw = is_text(source.read("order_lines"), "created_at")
     schema = schemas.RAW_ORDER_LINES if is_raw else schemas.TYPED_ORDER_LINES
-    return source.read_stream(paced_reader(source.spark, pace), "order_lines", schema)
+    return source.read_stream(paced_reader(source.spark, pace.max_files), "order_lines", schema)
 
 
 def checkpoint_folder(target: Warehouse, name: str) -> str:
@@ -50,7 +53,12 @@ def checkpoint_folder(target: Warehouse, name: str) -> str:
 
 
 def run_stream(
-    stream: DataFrame, name: str, target: Warehouse, sink: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    name: str,
+    target: Warehouse,
+    sink: Callable[[DataFrame, int], None],
+    pace: Pace,
+    arrivals: Arrivals | None = None,
 ) -> None:
     """Feed each batch and its number to `sink`, which sees a batch again after a stop and must allow for that.
 
@@ -68,12 +76,16 @@ def run_stream(
         for key in unset:
             conf.unset(key)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(REFRESH_SECONDS):
+            if arrivals is not None:
+                arrivals.refresh()
     finally:
         query.stop()
 
 
-def upsert_stream(updates: DataFrame, table: KeyedTable, target: Warehouse, pace: Pace) -> DataFrame:
+def upsert_stream(
+    updates: DataFrame, table: KeyedTable, target: Warehouse, pace: Pace, arrivals: Arrivals | None = None
+) -> DataFrame:
     """Keep `table` equal to the streaming aggregate `updates` by writing the rows that each batch changes."""
 
     def upsert(changed: DataFrame, batch: int) -> None:
@@ -81,5 +93,5 @@ def upsert_stream(updates: DataFrame, table: KeyedTable, target: Warehouse, pace
             # The rows are stored already, but Spark commits a batch's state only as they are read.
             changed.write.format("noop").mode("overwrite").save()
 
-    run_stream(updates, table.name, target, upsert, pace)
+    run_stream(updates, table.name, target, upsert, pace, arrivals)
     return table.read()

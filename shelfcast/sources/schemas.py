@@ -8,16 +8,14 @@ TYPED_ORDER_LINES = (
     "order_id bigint, created_at timestamp_ntz, customer_name string, product string, sku string, "
     "quantity double, price decimal(18,2), total decimal(18,2)"
 )
+STORED_ORDER_LINES = f"page_id bigint, order_pos int, item_pos int, {TYPED_ORDER_LINES}, loaded_at timestamp_ntz"
 ORDER_LINE_COLUMNS = ("order_id", "created_at", "customer_name", "product", "sku", "quantity", "price", "total")
 
 ORDER_PAGES = "page_id bigint, fetch_id bigint, page_no int, fetched_at timestamp_ntz, status_code int, body string"
 LIST_FILES = "file_path string, modified_at timestamp_ntz, body string"
 
 # One order in a page's JSON body. Loosely typed fields are read as text and parsed afterwards.
-ORDER_DOCUMENT = """struct<
-    id: string,
-    created_at: string,
-    total_price: string,
-    customer: struct<first_name: string, last_name: string>,
-    line_items: array<struct<name: string, sku: string, quantity: string, price: string>>
->"""
+CUSTOMER = "struct<first_name: string, last_name: string>"
+ORDER_HEAD = f"id: string, created_at: string, total_price: string, customer: {CUSTOMER}"
+LINE_ITEM = "struct<name: string, sku: string, quantity: string, price: string>"
+ORDER_DOCUMENT = f"struct<{ORDER_HEAD}, line_items: array<{LINE_ITEM}>>"

@@ -46,13 +46,11 @@ def random_text(rng):
     return "".join(rng.choices(pieces, k=rng.randint(1, 8)))
 
 
-@pytest.fixture(params=["short", "long"])
-def file_length(request, spark, monkeypatch):
-    """Read CSV files whole, or as if they were long: in splits so small that they cut through quoted cells."""
-    if request.param == "long":
-        monkeypatch.setattr(csv_files, "LONG_FILE_BYTES", 0)
+@pytest.fixture(params=[False, True])
+def split_files(request, spark):
+    """Read CSV files whole, or in splits so small that they cut through quoted cells."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        yield
+        yield request.param
 
 
 def test_folders_load_like_the_tables(spark, awkward_shop, tmp_path):
@@ -95,7 +93,7 @@ def test_a_field_of_the_wrong_type_does_not_cost_the_page(spark, tmp_path):
     assert rows_of(landed.select("order_pos", "order_id", "total", "item_count")) == expected
 
 
-def test_unknown_columns_reach_the_tables(spark, tmp_path, monkeypatch):
+def test_unknown_columns_reach_the_tables(spark, tmp_path):
     drop, out = write_files(tmp_path / "in", LISTS), Warehouse(spark, tmp_path / "out")
     catalogs.ingest_catalogs(spark, drop, out)
     offers, stock = out.read("supplier_master"), out.read("my_stock")
@@ -107,10 +105,49 @@ def test_unknown_columns_reach_the_tables(spark, tmp_path, monkeypatch):
     assert rows_of(stock.select("`bin no.`", "stock_source", "source")) == [("05.1", "depot", "my_stock")]
     assert out.read("trend_data").count() == 1
 
-    monkeypatch.setattr(catalogs, "MAX_EXTRA_COLUMNS", 1)
+    wide = [f"extra {number}" for number in range(250)]
+    write_files(drop, {"supplier_lists/wide.csv": ",".join(["sku", *wide]) + ("\nW" + ",x" * 250) * 5})
     catalogs.ingest_catalogs(spark, drop, out)
-    assert "bin no." not in out.read("my_stock").columns
-    assert out.read("my_stock").first()["other_cells"] == '{"bin no.":"05.1"}'
+    assert set(wide) <= set(out.read("supplier_master").columns)
+    assert out.read("my_stock").first()["bin no."] == "05.1"
+
+
+def test_hidden_and_empty_lists_load_from_folders_as_from_the_table(spark, tmp_path):
+    offer = "sku,AvailableQuantity,UnitCost\n{},1,2\n".format
+    odd = {"_acme 100%.csv": offer("U"), ".b#?.csv": offer("D"), "empty.csv": "", "_old/x.csv": offer("X")}
+    lists = LISTS | {f"supplier_lists/{name}": body for name, body in odd.items()}
+    folders = write_files(tmp_path / "folders", lists)
+    table = write_shop(tmp_path / "table", list_files=[{"file_path": name, "body": lists[name]} for name in lists])
+    for job in (catalogs.ingest_catalogs, quality.validate_list_files):
+        assert_same_rows(job(spark, folders), job(spark, table))
+
+    assert_same_rows(stream_cheapest_offer(spark, folders, tmp_path / "out"), stream_cheapest_offer(spark, table))
+    write_files(folders, {"supplier_lists/_late.csv": offer("U")})
+    assert stream_cheapest_offer(spark, folders, tmp_path / "out").where("sku = 'U'").first()["offers"] == 2
+
+
+def test_hidden_pages_are_read_and_an_empty_one_fails_its_fetch(spark, tmp_path):
+    pages = {"1/a.json": page("2024-01-02T00:00:00Z"), "1/b.json": "", "_2/.c.json": page("2024-01-03T00:00:00Z")}
+    root = write_files(tmp_path, {f"order_pages/{name}": body for name, body in pages.items()})
+    checks = quality.validate_order_pages(spark, root).select("state", "fetch_failed")
+    assert rows_of(checks) == [("corrupt", True), ("ok", False), ("ok", True)]
+    assert orders.ingest_orders(spark, root).count() == 2
+
+
+def test_good_items_survive_a_malformed_sibling(spark, tmp_path):
+    order = {"id": 1, "created_at": "2024-01-02T00:00:00Z", "line_items": [{"sku": "X"}, 5, {"sku": "Y"}]}
+    shop = write_shop(tmp_path, order_lines=[{}], order_pages=[{"body": json.dumps({"orders": [order]})}])
+    assert orders.read_order_pages(spark, shop).first()["item_count"] == 3
+    for job in (orders.ingest_orders, orders.upsert_orders):
+        assert rows_of(job(spark, shop).select("order_id", "sku")) == [(1, "X"), (1, "Y"), (1, None)]
+
+
+def test_a_body_cannot_break_out_of_its_envelope(spark, tmp_path):
+    sound = '{"orders":[{"id":1}]}'
+    tails = ['],"x":[1', '],"replies":[{},{}', ',{"mark":""}]}', "]}", ",{}", " 1"]
+    pages = [{"page_id": number, "body": sound + tail} for number, tail in enumerate(tails)]
+    checks = quality.validate_order_pages(spark, write_shop(tmp_path, order_pages=pages))
+    assert rows_of(checks.select("state")) == [("corrupt",)] * len(tails)
 
 
 def test_a_folder_without_lists_stops_the_load(spark, tmp_path):
@@ -134,9 +171,9 @@ def test_lists_are_split_as_the_standard_library_splits_them(spark):
     assert_same_rows(list_files.list_records(dropped).select("cells"), expected)
 
 
-@pytest.mark.usefixtures("file_length", "as_if_large")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("single_file", [False, True])
-def test_csv_keeps_every_character(spark, tmp_path, single_file):
+def test_csv_keeps_every_character(spark, tmp_path, single_file, split_files):
     rng = random.Random(5)
     rows = [(random_text(rng), rng.random() * 10 ** rng.randint(-9, 20), random_text(rng)) for _ in range(2_000)]
     rows += [(None, None, None), ("007", 0.0, "x," * 50_000)]
@@ -144,7 +181,7 @@ def test_csv_keeps_every_character(spark, tmp_path, single_file):
     csv_files.export_csv(frame.limit(3), out, "sheet")
     folder = csv_files.export_csv(frame, out, "sheet", single_file)
 
-    assert rows_of(csv_files.read_csv(spark, folder, frame.schema)) == rows_of(rows)
+    assert rows_of(csv_files.read_csv(spark, folder, frame.schema, split_files)) == rows_of(rows)
     parts, notes = list(Path(folder).glob("*.csv")), []
     for part in parts:
         with part.open(newline="", encoding="utf-8") as text:
@@ -153,16 +190,22 @@ def test_csv_keeps_every_character(spark, tmp_path, single_file):
     assert (len(parts) == 1) == single_file
 
 
-@pytest.mark.usefixtures("file_length")
-def test_order_exports_from_a_spreadsheet(spark, tmp_path):
+def test_order_exports_from_a_spreadsheet(spark, tmp_path, split_files):
     header = ",".join(ORDER_LINE_COLUMNS)
     exports = write_files(tmp_path / "in", {"a.csv": f'\ufeff{header}\r\n7,soon,,"two\nlines", 007,two,1.005,9\r\n'})
     expected = (7, None, None, "two\nlines", " 007", None, Decimal("1.01"), 9)
-    assert rows_of(orders.ingest_order_csv(spark, exports)) == [expected]
+    assert rows_of(orders.ingest_order_csv(spark, exports, split_files=split_files)) == [expected]
 
     swapped = write_files(tmp_path / "bad", {"a.csv": header.replace("price,total", "total,price") + "\n7,,,,,,1,2\n"})
     with pytest.raises((Py4JJavaError, PySparkException), match="header"):
-        orders.ingest_order_csv(spark, swapped)
+        orders.ingest_order_csv(spark, swapped, split_files=split_files)
+
+
+def test_a_quote_inside_an_unquoted_cell_is_text(spark, tmp_path):
+    rows = "".join(f'{number},,,5" nail,,,,\n' for number in range(500))
+    exports = write_files(tmp_path, {"a.csv": ",".join(ORDER_LINE_COLUMNS) + "\n" + rows})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows_of(orders.ingest_order_csv(spark, exports).select("product")) == [('5" nail',)] * 500
 
 
 def test_history_and_quarantine_account_for_every_line(spark, awkward_shop, tmp_path):

@@ -10,6 +10,7 @@ from shelfcast.functions.formulas import or_zero
 from shelfcast.functions.parsing import MONEY
 from shelfcast.operators.cleaning import money
 from shelfcast.operators.ordering import running_total
+from shelfcast.operators.sketches import frequent_values
 
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 10_000
@@ -17,9 +18,6 @@ QUANTILE_ACCURACY = 10_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# Frequent-item sketches are merged in this many groups first, so no task receives them all.
-SKETCH_GROUPS = 64
-
 
 def _distinct_counts(days: DataFrame, key: str, name: str, sums: Sequence[str] = ()) -> DataFrame:
     """Per day, month and overall, the number of distinct `key` values in a frame of one row per key and day.
@@ -124,17 +122,5 @@ def approx_monthly_reach(dated: DataFrame) -> DataFrame:
 
 def approx_top_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """Every product on at least `share` of the lines, with a count that is off by under `error` of them."""
-    # A frequent-items sketch with m counters miscounts by at most 3.5 / m of the rows.
-    tracked, reported = round(10 / error), round(1 / (share - error)) + 1
-    partial = (
-        lines.where(F.col("sku").isNotNull())
-        .groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
-        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(sku, {tracked})").alias("sketch"))
-    )
-    # Without a grouping key, an empty partition would yield an empty sketch, which Spark cannot merge.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("lines").alias("all_lines"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
-    )
-    frequent = merged.select(F.inline("top").alias("sku", "line_count"), "all_lines")
-    return frequent.where(F.col("line_count") >= F.col("all_lines") * (share - error / 2))
+    frequent = frequent_values(lines.where(F.col("sku").isNotNull()), F.col("sku"), share, error)
+    return frequent.toDF("sku", "line_count", "all_lines")

@@ -1,75 +1,120 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when some keys hold a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both inputs come straight from a shuffle,
 only on the preserved side of an outer join, and only by input size. Joins to aggregates and joins
-that multiply rows fall outside that, so these functions count the keys first and salt the hot ones.
-Where no key is hot they are plain joins, and Spark always chooses the join strategy.
+that multiply rows fall outside that, so these functions salt the hot keys themselves.
+
+A key is hot if it yields more than one portion of a join's rows, a portion being a part of one task's
+fair share, and it gets about a salt per portion. So every key that matters is split, and there cannot be
+more of them than portions. Where no key is hot the joins are plain, and Spark always chooses the strategy.
 """
 
-from collections.abc import Collection, Hashable, Mapping
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import holds
 from shelfcast.functions.parsing import quoted_column
-from shelfcast.session import shuffle_partitions
-
-HOT_KEY_ROWS = 1_000
-MAX_SALTS = 4_096
-
-# A key outside the commonest 200 holds under 0.5% of the rows. It is joined without salt.
-MAX_HOT_KEYS = 200
+from shelfcast.operators.sketches import frequent_values
+from shelfcast.session import checkpoint, shuffle_partitions
 
-HotKeys = Mapping[Hashable, int]
+PORTIONS_PER_TASK = 4
+# A task is through so many rows sooner than they could be split.
+MIN_PORTION_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
 
+# The number of salts for each hot key, by the key's hash.
+Salts = Mapping[int, int]
 
-def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """The row counts of the commonest values of `key`, null included, that are worth splitting."""
-    counts = df.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
-    return dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
+def hot_keys(df: DataFrame, key: str) -> Salts:
+    """The salts for the values of `key`, null included, that fill more than a portion. They come from a sketch."""
+    portions = _portions(df)
+    frequent = frequent_values(df, F.xxhash64(key), 1 / portions, 0.5 / portions).collect()
+    return _splits({value: count / max(total / portions, MIN_PORTION_ROWS) for value, count, total in frequent})
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
-    """An inner or left join of `rows` to a frame that has one row per key.
 
-    Pass `hot` when the hot keys of `rows` are known already or cheaper to find in its source.
-    """
-    hot = hot_keys(rows, key) if hot is None else hot
+def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """An inner or left join of `rows` to a frame that has one row per key."""
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.join(per_key, key, how)
     # Equal rows of one input partition share a salt. They are no more than a task has held before.
-    split = _salted(rows, key, F.hash(F.spark_partition_id(), _fingerprint(rows)), split=hot)
-    return split.join(_salted(per_key, key, F.lit(0), copied=hot), [key, "_salt"], how).drop("_salt")
+    split = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), _fingerprint(rows)), _salts_of(key, hot)))
+    return split.join(per_key.withColumn("_salt", _each_salt(key, hot)), [key, "_salt"], how).drop("_salt")
 
 
-def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys | None = None) -> DataFrame:
+def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_keys: DataFrame | None = None) -> DataFrame:
     """An inner or left join in which both sides may repeat a key. Shared names end in `_x` and `_y`.
 
-    A hot key is split on the side that has more of it. `left_hot` may give upper bounds for the
-    left side, from its source; they are replaced by a count wherever that choice hangs on them.
+    The pairs of a hot key are cut into a grid of tiles. `left_keys` is counted in place of `left`: it is a
+    cheaper frame that has each repeated key at least as often, and may be empty if no key repeats.
     """
     shared = (set(left.columns) & set(right.columns)) - {key}
     left = left.withColumnsRenamed({name: f"{name}_x" for name in shared})
     right = right.withColumnsRenamed({name: f"{name}_y" for name in shared}).where(F.col(key).isNotNull())
-    right_hot = hot_keys(right, key)
-    if left_hot is None or left_hot.keys() & right_hot.keys():
-        left_hot = hot_keys(left, key)
-    if not left_hot and not right_hot:
+    grid = _tile_grid(left if left_keys is None else left_keys, right, key)
+    if grid is None:
         return left.join(right, key, how)
 
-    split_right = [value for value, rows in right_hot.items() if rows > left_hot.get(value, 0)]
-    split_left = [value for value in left_hot if value not in split_right]
-    left = _dealt_out(left, key, split_left, copied=split_right)
-    right = _dealt_out(right, key, split_right, copied=split_left)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], how)
-    # A copied left row has partners under some salt, so its copies that found none are not results.
-    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, split_right)).drop("_salt", "_matched")
+    tile = [key, *grid]
+    left, right = (_dealt_out(side, key, own, grid) for side, own in zip((left, right), grid))
+    joined = left.join(right.withColumn("_matched", F.lit(True)), tile, how)
+    # A copied left row has partners in some tile, so its copies that found none are not results.
+    is_result = F.col("_matched").isNotNull() | (_salts_of(key, grid["_right_salt"]) == 1)
+    return joined.where(is_result).drop(*grid, "_matched")
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows of `keys`, ready to filter a large table by a semi-join or an anti-join.
+
+    They are broadcast if they are measured to be small. Otherwise adaptive execution can split the join.
+    """
+    distinct = checkpoint(keys.distinct())
+    size = distinct.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + 32)).first()[0] or 0
+    return F.broadcast(distinct) if size <= MAX_BROADCAST_BYTES else distinct
+
+
+def _portions(df: DataFrame) -> int:
+    return PORTIONS_PER_TASK * shuffle_partitions(df.sparkSession)
 
 
-def _is_among(key: str, values: Collection) -> Column:
-    listed = holds(F.col(key).isin([value for value in values if value is not None]))
-    return listed | F.col(key).isNull() if None in values else listed
+def _splits(parts: Mapping[int, float]) -> Salts:
+    """Round up to powers of two, which keeps the expression for a key's salts short."""
+    return {value: 1 << math.ceil(math.log2(count)) for value, count in parts.items() if count > 1}
+
+
+def _tile_grid(left: DataFrame, right: DataFrame, key: str) -> dict[str, Salts] | None:
+    """The salts of both sides; None if the join is too small or too even to need spreading."""
+    sides = left.select(F.xxhash64(key), F.lit(True)).union(right.select(F.xxhash64(key), F.lit(False)))
+    counts = (F.greatest(F.count_if(F.col("is_left") == side), F.lit(1)).cast("double") for side in (True, False))
+    sizes = sides.toDF("value", "is_left").groupBy("value").agg(*counts).toDF("value", "lefts", "rights")
+    sizes = checkpoint(sizes.withColumn("pairs", F.col("lefts") * F.col("rights")))
+    inputs, total, largest = sizes.selectExpr("sum(lefts + rights)", "sum(pairs)", "max(pairs)").fillna(0).first()
+    portion = max(total / _portions(left), MIN_PORTION_ROWS)
+    # Adaptive execution sizes tasks by their input, which misleads it where many keys multiply their rows.
+    if largest <= portion and total <= max(PORTIONS_PER_TASK * inputs, portion):
+        return None
+
+    left_parts, right_parts = {}, {}
+    for value, lefts, rights, pairs in sizes.where(F.col("pairs") > portion).collect():
+        tiles = pairs / portion
+        left_parts[value] = min(max(math.sqrt(tiles * lefts / rights), 1), tiles)
+        right_parts[value] = tiles / left_parts[value]
+    return {"_left_salt": _splits(left_parts), "_right_salt": _splits(right_parts)}
+
+
+def _salts_of(key: str, salts: Salts) -> Column:
+    count = F.lit(1)
+    for wanted in set(salts.values()):
+        values = [value for value, number in salts.items() if number == wanted]
+        count = F.when(F.xxhash64(key).isin(values), wanted).otherwise(count)
+    return count
+
+
+def _each_salt(key: str, salts: Salts) -> Column:
+    return F.explode(F.sequence(F.lit(0), _salts_of(key, salts) - 1))
 
 
 def _fingerprint(df: DataFrame) -> Column:
@@ -81,22 +126,13 @@ def _fingerprint(df: DataFrame) -> Column:
     return F.xxhash64(*(column.cast("float") if kind == "double" else column for column, kind in plain))
 
 
-def _salted(df: DataFrame, key: str, lot: Column, split: Collection = (), copied: Collection = ()) -> DataFrame:
-    """Give each row of the `split` keys the salt of its `lot`, and each salt a copy of the `copied` keys."""
-    salts = min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
-    wanted = (
-        F.when(_is_among(key, split), F.array(F.pmod(lot, F.lit(salts))))
-        .when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return df.withColumn("_salt", wanted).withColumn("_salt", F.explode("_salt"))
-
-
-def _dealt_out(df: DataFrame, key: str, split: Collection, copied: Collection) -> DataFrame:
-    """One side of a multiplying join over all tasks, however small it is and even if its rows are all equal.
+def _dealt_out(df: DataFrame, key: str, own: str, grid: Mapping[str, Salts]) -> DataFrame:
+    """One side of a multiplying join over all tasks: with one salt of its `own`, and every salt of the other side.
 
-    Rows are salted by position. Sorting them first makes the positions the same on a retry.
+    Rows are salted by position, since they may all be equal. Sorting makes the positions the same on a retry.
     """
-    ordered = df.sortWithinPartitions(_fingerprint(df)) if split else df
-    salted = _salted(ordered, key, F.hash(F.monotonically_increasing_id()), split, copied)
-    return salted.repartition(shuffle_partitions(df.sparkSession), key, "_salt")
+    (other,) = grid.keys() - {own}
+    ordered = df.sortWithinPartitions(_fingerprint(df)) if grid[own] else df
+    split = ordered.withColumn(own, F.pmod(F.hash(F.monotonically_increasing_id()), _salts_of(key, grid[own])))
+    copied = split.withColumn(other, _each_salt(key, grid[other]))
+    return copied.repartition(shuffle_partitions(df.sparkSession), key, *grid)

@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import or_zero
+from shelfcast.functions.formulas import holds, or_zero
 from shelfcast.functions.parsing import MONEY, to_decimal
 from shelfcast.operators.cleaning import typed_lines
-from shelfcast.operators.joins import lookup
+from shelfcast.session import checkpoint
 
 
 def with_load_history(lines: DataFrame) -> DataFrame:
     """Give each line the `first_load`, `last_load` and number of `loads` of its order.
 
-    Only orders that were loaded again are looked up, which keeps that side of the join small.
+    Only orders that were loaded again are looked up, which keeps that side of the join small. It is
+    checkpointed, so that adaptive execution can split a huge order without the lines being counted first.
     """
     reloaded = (
         lines.select("order_id", "loaded_at")
@@ -24,7 +25,7 @@ def with_load_history(lines: DataFrame) -> DataFrame:
         .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"), F.count("*").alias("loads"))
         .where(F.col("loads") > 1)
     )
-    return lookup(lines, reloaded, "order_id").withColumns(
+    return lines.join(checkpoint(reloaded), "order_id", "left").withColumns(
         {
             "first_load": F.coalesce("first_load", "loaded_at"),
             "last_load": F.coalesce("last_load", "loaded_at"),
@@ -52,7 +53,7 @@ def latest_versions(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def reconcile_totals(lines: DataFrame) -> DataFrame:
-    """Per order and load, the value of its lines against the total that the shop stated."""
+    """Per order and load, the value of its lines against the stated total. A value too large to hold is null."""
     typed = typed_lines(lines.withColumn("units", to_decimal(F.col("quantity").cast("string"), "decimal(36,18)")))
     # Spark would round one product this wide. Those of the whole and the fractional part are exact.
     whole = F.floor("units")
@@ -66,10 +67,11 @@ def reconcile_totals(lines: DataFrame) -> DataFrame:
             F.count_if(F.col("quantity").isNull() | price.isNull()).alias("unpriced_lines"),
             F.try_sum(or_zero(whole * price)).try_cast("decimal(37,20)").alias("whole_amount"),
             F.try_sum(or_zero(fraction * price)).try_cast("decimal(37,20)").alias("fraction_amount"),
+            F.bool_or(F.col("quantity").isNotNull() & whole.isNull() & holds(price != 0)).alias("overflows"),
             F.max("total").alias("total"),
         )
     )
-    amount = (F.col("whole_amount") + F.col("fraction_amount")).try_cast(MONEY)
+    amount = F.when(~F.col("overflows"), F.col("whole_amount") + F.col("fraction_amount")).try_cast(MONEY)
     return orders.select(
         "order_id",
         "loaded_at",

@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_features, following_days
 from shelfcast.functions.formulas import market_price, or_zero
 from shelfcast.operators.cleaning import product_sales
 from shelfcast.operators.demand import latest_order_time, sales_by_timestamp
-from shelfcast.operators.joins import hot_keys, pair_up
+from shelfcast.operators.joins import pair_up
 from shelfcast.operators.offers import cheapest_offer, typed_offers
 from shelfcast.operators.ordering import order_series, running_total
 from shelfcast.operators.sourcing import typed_trends
@@ -87,7 +87,7 @@ def training_table(
     named = F.col("sku").isNotNull()
     sales = _numbered_sales(product_sales(lines), policy)
     copies = _numbered_copies(product_info(offers.where(named), trends, policy))
-    runs = pair_up(sales, copies, "sku", "left", left_hot=hot_keys(lines.where(named), "sku"))
+    runs = pair_up(sales, copies, "sku", "left", left_keys=lines.where(named))
     rows = runs.withColumn("copy", F.explode_outer("copies"))
 
     copy, copy_count = F.coalesce("copy", F.lit(1)), F.coalesce("copy_count", F.lit(1))

@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +60,8 @@ def empty_shop(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths of large ones: shuffled joins, salted keys and many chunks."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 12)
+    monkeypatch.setattr(joins, "MIN_PORTION_ROWS", 12)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(training, "COPIES_PER_RUN", 2)
     monkeypatch.setattr(list_files, "RECORDS_PER_BLOCK", 3)
     unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

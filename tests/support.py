@@ -1,7 +1,9 @@
 """Helpers to build input tables and to compare results."""
 
 import datetime as dt
+import itertools
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import Policy, definitions
 
@@ -142,6 +144,24 @@ def final_plan(result: DataFrame) -> str:
     return execution.executedPlan().toString()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that all enclosed jobs `read` from files and checkpoints, and those that they `shuffled`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_stages()), -1)
+    yield work
+    for stage in itertools.takewhile(lambda stage: stage.stageId() > last_before, newest_stages()):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import without_nan
 
+EXACT_UNITS = "decimal(38,12)"
+
 
 def or_zero(value: Column | str) -> Column:
     """`value`, or 0 where it is missing."""
@@ -21,6 +23,11 @@ def non_negative(units: Column | str) -> Column:
     return F.greatest(units, F.lit(0.0))
 
 
+def exact_units(units: Column | str) -> Column:
+    """`units` to twelve decimals and within 1e15 of zero, so that their sums are exact in any order."""
+    return F.least(F.greatest(units, F.lit(-1e15)), F.lit(1e15)).cast(EXACT_UNITS)
+
+
 def days_coverage(stock: Column, daily_rate: Column, idle_rate: float) -> Column:
     """How many days the stock lasts, with `idle_rate` standing in for a rate of exactly 0."""
     return stock / F.when(daily_rate == 0, idle_rate).otherwise(daily_rate)

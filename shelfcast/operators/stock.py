@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.formulas import days_coverage, non_negative, or_zero
 from shelfcast.operators.cleaning import number, to_quantity
 from shelfcast.operators.demand import daily_sales
-from shelfcast.operators.joins import HotKeys, hot_keys, lookup, pair_up
+from shelfcast.operators.joins import lookup, pair_up
 from shelfcast.operators.offers import OFFER_FIELDS, cheapest_offer, deliverable_offers
 from shelfcast.policy import DEFAULT_POLICY, Policy
 
@@ -29,15 +29,13 @@ def _with_coverage(df: DataFrame, units: str, policy: Policy) -> DataFrame:
     )
 
 
-def stock_coverage(
-    stock: DataFrame, summary: DataFrame, policy: Policy = DEFAULT_POLICY, hot: HotKeys | None = None
-) -> DataFrame:
+def stock_coverage(stock: DataFrame, summary: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every stock row with its product's sales rate, the days it lasts and whether that is too few.
 
-    Rows of one product are not pooled. `hot` takes the stock's hot skus if they are known.
+    Rows of one product are not pooled.
     """
     counted = stock.withColumn("my_stock_qty", to_quantity(stock, "on_hand"))
-    with_sales = lookup(counted, summary.select("sku", "avg_daily_sales", "days_sold"), "sku", hot=hot)
+    with_sales = lookup(counted, summary.select("sku", "avg_daily_sales", "days_sold"), "sku")
     return _with_coverage(with_sales, "my_stock_qty", policy)
 
 
@@ -46,22 +44,24 @@ def needs_restock(coverage: DataFrame) -> DataFrame:
     return coverage.where("restock_needed")
 
 
-def attach_offers(flagged: DataFrame, offers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each flagged row with every offer for its product, or once alone. The columns of both are kept."""
+def attach_offers(flagged: DataFrame, offers: DataFrame, stock: DataFrame | None = None) -> DataFrame:
+    """Each flagged row with every offer for its product, or once alone. The columns of both are kept.
+
+    `stock` may be the table that the rows were flagged in, which is cheaper to count.
+    """
     typed = offers.withColumns(
         {"unitcost": number(offers, "unitcost"), "supplier_stock_qty": to_quantity(offers, "availablequantity")}
     )
-    return pair_up(flagged, typed, "sku", "left", left_hot=hot)
+    return pair_up(flagged, typed, "sku", "left", left_keys=stock)
 
 
 def restock_report(
     stock: DataFrame, summary: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each stock row that needs restocking, with its offers whatever their availability."""
-    hot = hot_keys(stock, "sku")
     if "available_stock" in stock.columns:
         stock = stock.withColumn("available_stock", number(stock, "available_stock"))
-    return attach_offers(needs_restock(stock_coverage(stock, summary, policy, hot)), offers, hot)
+    return attach_offers(needs_restock(stock_coverage(stock, summary, policy)), offers, stock)
 
 
 def restock_best_offer(
@@ -115,6 +115,13 @@ def stockout_dates(stock: DataFrame, velocity: DataFrame, today: Column, policy:
     )
 
 
+def shortest_lead_times(offers: DataFrame) -> DataFrame:
+    """Per product, the fewest `lead_days` of a supplier who has it, and that supplier."""
+    deliveries = offers.where((F.col("availablequantity") > 0) & (F.col("lead_days") >= 0))
+    fastest = deliveries.groupBy("sku").agg(F.min(F.struct("lead_days", "supplier_name")).alias("fastest"))
+    return fastest.select("sku", "fastest.*")
+
+
 def reorder_points(
     stock: DataFrame, recent: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -126,41 +133,45 @@ def reorder_points(
     lead_days, rate = F.col("lead_days"), F.sum("y") / policy.velocity_days
     spread = F.sqrt(non_negative(F.sum(F.col("y") ** 2) / policy.velocity_days - rate**2))
     selling = daily_sales(recent).groupBy("sku").agg(rate.alias("units_per_day"), spread.alias("daily_spread"))
-    deliveries = offers.where((F.col("availablequantity") > 0) & (lead_days >= 0))
-    fastest = deliveries.groupBy("sku").agg(F.min(F.struct(lead_days, "supplier_name")).alias("fastest"))
     level = F.col("units_per_day") * lead_days + policy.service_factor * F.col("daily_spread") * F.sqrt(lead_days)
     return (
         selling.where(F.col("units_per_day") > 0)
-        .join(fastest.select("sku", "fastest.*"), "sku")
+        .join(shortest_lead_times(offers), "sku")
         .join(pooled_stock(stock), "sku", "left")
         .withColumns({"on_hand": or_zero("on_hand"), "reorder_point": level, "order_now": or_zero("on_hand") <= level})
     )
 
 
-def sell_out_times(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The first order time, `sold_out_at`, at which each product had no stock left.
+def sell_out_days(days: DataFrame, products: DataFrame) -> DataFrame:
+    """The days on which a product can first have run out, with the units that were `left` in the morning.
 
-    `sales` are totals per product and time. `products` gives the stock `remaining` after all of them,
-    and the time `since` which to search. Daily totals narrow the search to the few days on which
-    stock can have run out. Only those are replayed in order, so no whole history is ever sorted.
+    `days` has each product's net `units` per day and its `outflow` before returns, and `products` the
+    units `stocked` at the start. All are decimals.
     """
-    sales = sales.withColumn("ds", F.col("created_at").cast("date"))
-    from_this_day_on = Window.partitionBy("sku").orderBy(F.desc("ds"))
-    morning, ds = F.col("morning_stock"), F.col("ds")
-    first_empty_evening = F.min(F.when(morning <= F.col("y"), ds)).over(Window.partitionBy("sku"))
-    suspect_days = (
-        daily_sales(sales, F.sum(non_negative("quantity")).alias("outflow"))
-        .join(products, "sku")
-        .where(ds >= F.col("since").cast("date"))
-        .withColumn("morning_stock", F.col("remaining") + F.sum("y").over(from_this_day_on))
+    series = Window.partitionBy("sku")
+    earlier = series.orderBy("ds").rowsBetween(Window.unboundedPreceding, -1)
+    left, ds = F.col("left"), F.col("ds")
+    first_empty_evening = F.min(F.when(left <= F.col("units"), ds)).over(series)
+    # One digit is given up so that the difference keeps all its decimals.
+    stocked, sold = (units.cast("decimal(37,12)") for units in (F.col("stocked"), F.sum("units").over(earlier)))
+    return (
+        days.join(products.select("sku", "stocked"), "sku")
+        .withColumn("left", stocked - or_zero(sold))
         .withColumn("last_suspect", F.coalesce(first_empty_evening, ds))
-        .where((morning <= F.col("outflow")) & (ds <= F.col("last_suspect")))
-        .select("sku", ds, morning)
+        .where((left <= F.col("outflow")) & (ds <= F.col("last_suspect")))
+        .select("sku", ds, left)
     )
+
+
+def sell_out_times(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """The first order time, `sold_out_at`, at which each product had no stock left.
+
+    `sales` are the `units` per product and time. Only those of the `sell_out_days` are replayed in order.
+    """
     return (
-        sales.join(suspect_days, ["sku", "ds"])
-        .withColumn("sold", F.sum("quantity").over(Window.partitionBy("sku", "ds").orderBy("created_at")))
-        .where(F.col("sold") >= morning)
+        sales.join(days, ["sku", "ds"])
+        .withColumn("sold", F.sum("units").over(Window.partitionBy("sku", "ds").orderBy("created_at")))
+        .where(F.col("sold") >= F.col("left"))
         .groupBy("sku")
         .agg(F.min("created_at").alias("sold_out_at"))
     )

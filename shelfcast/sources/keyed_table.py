@@ -1,99 +1,149 @@
-"""Upserts on plain Parquet that cost what the change costs and survive a stop at any point."""
+"""Tables on plain Parquet whose updates and lookups cost what they touch, and that survive a stop at any point."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import key_set, lookup
+from shelfcast.session import shuffle_partitions
+from shelfcast.sources import files
 from shelfcast.sources.files import Ledger
 from shelfcast.sources.warehouse import Warehouse
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
+# For each bucket, the folders that hold its rows.
+Layout = list[list[str]]
 
-class KeyedTable:
-    """A table in which each numbered batch replaces all rows of the keys that it mentions.
 
-    A batch is written to a folder of its own and counts once the ledger names it, so a stopped
-    write is invisible and is simply done again. Reading lays the changes over the latest snapshot.
-    After `max_changes` batches a new snapshot is written, and older folders are no longer read.
-    One job writes a table at a time.
+class BatchTable:
+    """A table to which numbered batches add rows, and whose content is `fold` of all of them, such as their sums.
 
-    Give `keys` as a list for a table with one row per key; its files are then sorted by them, so
-    filters on the first skip data. Give a single name if a key may have any number of rows.
+    A batch is written to a folder of its own and counts once the ledger names it, so a stopped write is
+    invisible and is simply done again. Rows are partitioned into buckets by a hash of the first of `keys`,
+    and sorted by all. A bucket that `max_changes` batches have added to is folded into one folder, and
+    its older ones are no longer read. There are as many buckets as the session that starts the table has
+    shuffle partitions. One job writes a table at a time.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, keys: str | list[str], max_changes: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_changes: int = 16,
     ) -> None:
         self.name = name
-        self._warehouse = warehouse
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self._ledger = Ledger(warehouse.spark, warehouse.path(name, "_applied"))
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, _cleared boolean, _batch bigint"
-        self._keys = keys
-        self._max_changes = max_changes
+        self._keys, self._fold, self._max_changes = list(keys), fold, max_changes
 
     def last_batch(self) -> int | None:
         """The number of the latest applied batch; None for a new table."""
-        return max((batch for batch, _ in self._parts()), default=None)
-
-    def apply(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
-        """Replace the keys of `rows` and delete the other keys in `cleared`.
+        return self._latest()[0]
 
-        Batches come in rising order. One that the table has passed is skipped, which returns False.
-        """
-        parts = self._parts()
-        if not parts:
-            self._write(batch, SNAPSHOT, rows)
-        elif batch > parts[-1][0]:
-            self._write(batch, CHANGES, rows, cleared)
-            if len(parts) >= self._max_changes:
-                self._write(batch, SNAPSHOT, self.read())
-        else:
+    def add(self, batch: int, rows: DataFrame) -> bool:
+        """Add `rows`. Batches come in rising order; one that the table has passed is skipped, which returns False."""
+        last, layout = self._latest()
+        if last is not None and batch <= last:
             return False
+        part, snapshot = f"{SNAPSHOT if last is None else CHANGES}_{batch}", f"{SNAPSHOT}_{batch}"
+        for bucket in self._write(part, rows, layout):
+            layout[bucket].append(part)
+        if due := {bucket for bucket, parts in enumerate(layout) if len(parts) > self._max_changes}:
+            filled = self._write(snapshot, self._folded(layout, due), layout)
+            for bucket in due:
+                layout[bucket] = [snapshot] if bucket in filled else []
+        self._ledger.record(part, note=json.dumps(layout))
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = self._parts()
-        if not parts:
-            return self._warehouse.spark.createDataFrame([], self._schema).limit(0)
-        rows = self._read_parts(parts)
-        if len(parts) > 1:
-            rows = self._newest(rows, changes=self._read_parts(parts[1:])).where(~F.col("_cleared"))
-        return rows.select(self._schema.names)
-
-    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows that come from the last batch to mention their key."""
-        if isinstance(self._keys, str):
-            latest = changes.groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
-            return lookup(rows, latest, self._keys).where(F.col("_batch") == F.coalesce("_latest", "_batch"))
-        # Within a batch, a row outranks the clearing of its key.
-        rank = 2 * F.col("_batch") - F.col("_cleared").cast("int")
-        values = [name for name in rows.columns if name not in self._keys]
-        return rows.groupBy(self._keys).agg(*(F.max_by(name, rank).alias(name) for name in values))
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of `keys`, which needs the first key column.
 
-    def _parts(self) -> list[tuple[int, str]]:
-        """The number and kind of the latest snapshot and of the changes after it."""
-        entries = sorted((int(batch), kind) for kind, batch in (name.split("_") for name in self._ledger.entries()))
-        snapshots = [index for index, (_, kind) in enumerate(entries) if kind == SNAPSHOT]
-        return entries[snapshots[-1] :] if snapshots else []
+        Only the buckets of `keys` are opened, and only their own rows are shuffled.
+        """
+        _, layout = self._latest()
+        if keys is None or not any(layout):
+            return self._folded(layout, range(len(layout)))
+        keys = key_set(keys)
+        return self._folded(layout, [row[0] for row in keys.select(self._bucket(layout)).distinct().collect()], keys)
+
+    def _latest(self) -> tuple[int | None, Layout]:
+        entries = {int(name.partition("_")[2]): name for name in self._ledger.entries()}
+        if not entries:
+            return None, [[] for _ in range(shuffle_partitions(self._spark))]
+        return max(entries), json.loads(self._ledger.note(entries[max(entries)]))
+
+    def _bucket(self, layout: Layout) -> Column:
+        key = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(len(layout)))
+
+    def _folded(self, layout: Layout, buckets: Collection[int], keys: DataFrame | None = None) -> DataFrame:
+        return self._fold(self._stored(layout, buckets, keys))
+
+    def _stored(self, layout: Layout, buckets: Collection[int], keys: DataFrame | None) -> DataFrame:
+        folders = [self._warehouse.path(self.name, part, f"bucket={n}") for n in buckets for part in layout[n]]
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+    def _write(self, part: str, rows: DataFrame, layout: Layout) -> set[int]:
+        """Write a folder, and return the buckets that it has rows for."""
+        folder = self._warehouse.path(self.name, part)
+        dealt = rows.to(self._schema).withColumn("bucket", self._bucket(layout)).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self._keys).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy="bucket")
+        return {int(name.partition("=")[2]) for name in files.names_in(self._spark, folder) if "=" in name}
+
+
+class KeyedTable(BatchTable):
+    """A `BatchTable` in which each batch replaces all rows of the keys that it mentions.
+
+    Give `keys` as a list for a table with one row per key, and as one name if a key may have any number of rows.
+    """
 
-    def _read_parts(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
-        folders = [self._warehouse.path(self.name, f"{kind}_{batch}") for batch, kind in parts]
-        return self._warehouse.spark.read.schema(self._stored_schema).parquet(*folders)
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, keys: str | list[str], max_changes: int = 16
+    ) -> None:
+        self._is_unique = isinstance(keys, list)
+        versioned = f"{schema}, _cleared boolean, _batch bigint"
+        super().__init__(warehouse, name, versioned, keys if self._is_unique else [keys], max_changes=max_changes)
 
-    def _write(self, batch: int, kind: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        rows = rows.to(self._schema).withColumn("_cleared", F.lit(False))
+    def apply(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
+        """Replace the keys of `rows` and delete the other keys in `cleared`. Returns what `add` does."""
+        rows = rows.select(self._schema.names[:-2]).withColumn("_cleared", F.lit(False))
         if cleared is not None:
             tombstones = cleared.select(self._keys).withColumn("_cleared", F.lit(True))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        if isinstance(self._keys, list):
-            rows = rows.sortWithinPartitions(self._keys)
-        part = f"{kind}_{batch}"
-        numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        numbered.write.parquet(self._warehouse.path(self.name, part), mode="overwrite")
-        self._ledger.record(part)
+        return self.add(batch, rows.withColumn("_batch", F.lit(batch).cast("bigint")))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of `keys` as for any `BatchTable`."""
+        return super().read(keys).select(self._schema.names[:-2])
+
+    def _folded(self, layout: Layout, buckets: Collection[int], keys: DataFrame | None = None) -> DataFrame:
+        """A bucket's first folder holds most rows, so it is only filtered by the keys that changed since."""
+        rows = self._stored([parts[:1] for parts in layout], buckets, keys)
+        if any(layout[bucket][1:] for bucket in buckets):
+            changes = self._stored([parts[1:] for parts in layout], buckets, keys)
+            unchanged = rows.join(key_set(changes.select(self._keys)), self._keys, "left_anti")
+            is_repeated = any(layout[bucket][2:] for bucket in buckets)
+            rows = unchanged.unionByName(self._newest(changes) if is_repeated else changes)
+        return rows.where(~F.col("_cleared"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The rows that come from the last batch to mention their key."""
+        if not self._is_unique:
+            latest = changes.groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
+            return lookup(changes, latest, *self._keys).where("_batch = coalesce(_latest, _batch)").drop("_latest")
+        # Within a batch, a row outranks the clearing of its key.
+        rank = 2 * F.col("_batch") - F.col("_cleared").cast("int")
+        values = [name for name in changes.columns if name not in self._keys]
+        return changes.groupBy(self._keys).agg(*(F.max_by(name, rank).alias(name) for name in values))

@@ -9,10 +9,10 @@ from shelfcast.functions.parsing import MONEY
 from shelfcast.operators.cleaning import dated_lines, money, product_sales
 from shelfcast.operators.demand import daily_sales
 from shelfcast.policy import DEFAULT_POLICY, Policy
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.session import checkpoint
+from shelfcast.sources.keyed_table import BatchTable, KeyedTable
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.batch_log import BatchLog
 from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arriving_lines, run_stream, upsert_stream
 
 
@@ -78,18 +78,16 @@ def stream_hourly_dashboard(
     """
     target = open_folder(spark, out)
     dashboard = hourly_dashboard(target)
-    seen = BatchLog(target, "hourly_orders", "hour_start timestamp_ntz, order_id bigint, total decimal(18,2)")
+    schema = "hour_start timestamp_ntz, order_id bigint, total decimal(18,2)"
+    seen = BatchTable(target, "hourly_orders", schema, ["hour_start", "order_id"], _order_values)
 
     def update(lines: DataFrame, batch: int) -> None:
         dated = dated_lines(lines.where(F.col("order_id").isNotNull()))
-        arrived = seen.append(batch, _order_values(dated.withColumn("hour_start", hour_start(F.col("created_at")))))
-        since = arrived.agg(F.min("hour_start")).scalar()
-        hours = (
-            _order_values(seen.read().where(F.col("hour_start") >= since))
-            .groupBy("hour_start")
-            .agg(F.count("*").alias("order_count"), F.sum(or_zero("total")).try_cast(MONEY).alias("takings"))
-        )
-        dashboard.apply(batch, hours.join(arrived.select("hour_start").distinct(), "hour_start"))
+        arrived = checkpoint(_order_values(dated.withColumn("hour_start", hour_start(F.col("created_at")))))
+        seen.add(batch, arrived)
+        hours = seen.read(arrived.select("hour_start")).groupBy("hour_start")
+        takings = F.sum(or_zero("total")).try_cast(MONEY)
+        dashboard.apply(batch, hours.agg(F.count("*").alias("order_count"), takings.alias("takings")))
 
     run_stream(arriving_lines(open_folder(spark, data), pace), dashboard.name, target, update, pace)
     return dashboard.read()

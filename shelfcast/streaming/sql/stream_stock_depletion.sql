@@ -1,9 +1,11 @@
--- Opening stock less all sales, and the first time at which the sales reached it.
+-- Opening stock less all sales, and the first time at which the sales, summed exactly, reached it.
 WITH running AS (
-    SELECT *, sum(quantity) OVER (PARTITION BY sku ORDER BY created_at) AS sold FROM sales_by_timestamp
+    SELECT *, sum(CAST(quantity AS DECIMAL(38, 12))) OVER (PARTITION BY sku ORDER BY created_at) AS sold
+    FROM product_sales
+), shelves AS (
+    SELECT sku, sum(on_hand) AS opening, sum(CAST(on_hand AS DECIMAL(38, 12))) AS stocked FROM typed_stock GROUP BY sku
 )
-SELECT sku, on_hand AS opening, on_hand - sum(quantity) AS remaining,
-       min(created_at) FILTER (sold >= on_hand) AS sold_out_at
+SELECT sku, opening, opening - sum(quantity) AS remaining, min(created_at) FILTER (sold >= stocked) AS sold_out_at
 FROM running
-JOIN pooled_stock USING (sku)
-GROUP BY sku, on_hand
+JOIN shelves USING (sku)
+GROUP BY sku, opening

@@ -1,47 +1,45 @@
 """Streams that watch a fixed stock list as sales come in.
 
-Both keep a running row per product, and read earlier sales only as far back as a batch's oldest line.
+Both keep the stock and their sums in bucketed tables, so a batch reads only the products and days it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import or_zero
-from shelfcast.operators.cleaning import product_sales
-from shelfcast.operators.demand import daily_sales, sales_by_timestamp
-from shelfcast.operators.joins import hot_keys
-from shelfcast.operators.stock import needs_restock, pooled_stock, sell_out_times, stock_coverage
+from shelfcast.functions.formulas import EXACT_UNITS, exact_units
+from shelfcast.operators.cleaning import product_sales, to_quantity
+from shelfcast.operators.demand import daily_sales
+from shelfcast.operators.stock import needs_restock, sell_out_days, sell_out_times, stock_coverage, stock_levels
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
-from shelfcast.session import cached
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.session import checkpoint
+from shelfcast.sources.keyed_table import BatchTable, KeyedTable
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.batch_log import BatchLog
 from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arriving_lines, run_stream
 
 BEFORE_FIRST_BATCH = -1
 
 
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
+def _sums(warehouse: Warehouse, name: str, schema: str, keys: list[str]) -> BatchTable:
+    """A table that adds up all other columns per key."""
+    return BatchTable(warehouse, name, schema, keys, lambda rows: _summed(rows, keys))
+
+
 def restock_alerts(warehouse: Warehouse) -> KeyedTable:
     """The table that `stream_restock_alerts` keeps."""
     schema = "sku string, stock_source string, my_stock_qty double, avg_daily_sales double, days_coverage double"
     return KeyedTable(warehouse, "restock_alerts", schema, "sku")
 
 
-def _updated_totals(totals: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """`units` and `days_sold` of the products in `arrived`; a day counts unless `earlier` has it."""
-    known_days = earlier.where(F.col("ds") >= arrived.agg(F.min("ds")).scalar()).select("sku", "ds").distinct()
-    added = (
-        arrived.join(known_days.withColumn("known", F.lit(True)), ["sku", "ds"], "left")
-        .groupBy("sku")
-        .agg(F.sum("y").alias("new_units"), F.count_if(F.col("known").isNull()).alias("new_days"))
-    )
-    return added.join(totals, "sku", "left").select(
-        "sku",
-        (or_zero("units") + F.col("new_units")).alias("units"),
-        (or_zero("days_sold") + F.col("new_days")).alias("days_sold"),
-    )
+def _added_totals(arrived: DataFrame, known_days: DataFrame) -> DataFrame:
+    """The `units` and `days_sold` that `arrived` adds to its products; a day counts unless it is known."""
+    marked = arrived.join(known_days.withColumn("known", F.lit(True)), ["sku", "ds"], "left")
+    return marked.groupBy("sku").agg(F.sum("y").alias("units"), F.count_if(F.col("known").isNull()).alias("days_sold"))
 
 
 def stream_restock_alerts(
@@ -53,27 +51,30 @@ def stream_restock_alerts(
 ) -> DataFrame:
     """Keep the stock rows that cover under 15 days in `restock_alerts`, withdrawing alerts that resolve.
 
-    The list starts from the stock alone. Each batch reassesses the products that it sold.
+    The list starts from the stock alone, as it is on the first run. Each batch reassesses the products that it sold.
     """
     target = open_folder(spark, out)
     alerts = restock_alerts(target)
-    days = BatchLog(target, "alert_sale_days", "sku string, ds date, y double")
-    totals = KeyedTable(target, "alert_sales_totals", "sku string, units double, days_sold bigint", ["sku"])
-    stock = Shop(spark, data).stock.select("sku", "stock_source", "on_hand")
-    hot = hot_keys(stock, "sku")
+    shelves = BatchTable(target, "alert_stock", "sku string, stock_source string, on_hand double", ["sku"])
+    days = BatchTable(target, "alert_sale_days", "ds date, sku string", ["ds", "sku"], lambda rows: rows.distinct())
+    totals = _sums(target, "alert_sales_totals", "sku string, units double, days_sold bigint", ["sku"])
 
-    def low_stock(sold: DataFrame) -> DataFrame:
-        summary = sold.withColumn("avg_daily_sales", F.col("units") / F.col("days_sold"))
-        return needs_restock(stock_coverage(stock, summary, policy, hot))
+    def low_stock(products: DataFrame | None) -> DataFrame:
+        summary = totals.read(products).withColumn("avg_daily_sales", F.col("units") / F.col("days_sold"))
+        return needs_restock(stock_coverage(shelves.read(products), summary, policy))
 
     def update(lines: DataFrame, batch: int) -> None:
-        arrived = days.append(batch, daily_sales(product_sales(lines)))
-        totals.apply(batch, _updated_totals(totals.read(), arrived, days.read(before=batch)))
+        arrived = checkpoint(daily_sales(product_sales(lines)))
         touched = arrived.select("sku").distinct()
-        flagged = low_stock(totals.read().join(touched, "sku")).where(F.col("days_sold").isNotNull())
-        alerts.apply(batch, flagged, cleared=touched)
-
-    alerts.apply(BEFORE_FIRST_BATCH, low_stock(totals.read()))
+        # The totals go first, because they need the days as they were before this batch.
+        totals.add(batch, _added_totals(arrived, days.read(arrived.select("ds", "sku"))))
+        days.add(batch, arrived)
+        alerts.apply(batch, low_stock(touched), cleared=touched)
+
+    if alerts.last_batch() is None:
+        stock = Shop(spark, data).stock
+        shelves.add(BEFORE_FIRST_BATCH, stock.withColumn("on_hand", to_quantity(stock, "on_hand")))
+        alerts.apply(BEFORE_FIRST_BATCH, low_stock(None))
     run_stream(arriving_lines(open_folder(spark, data), pace), alerts.name, target, update, pace)
     return alerts.read()
 
@@ -84,30 +85,11 @@ def stock_depletion(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "stock_depletion", schema, ["sku"])
 
 
-def _counted_down(state: DataFrame, opening: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stocked products of a batch after its sales. A sell-out stands if it came before all of them."""
-    sold = arrived.groupBy("sku").agg(F.sum("quantity").alias("sold"), F.min("created_at").alias("since"))
-    sold_out_at = F.col("sold_out_at")
-    return (
-        sold.join(opening, "sku")
-        .join(state.drop("opening"), "sku", "left")
-        .select(
-            "sku",
-            "opening",
-            (F.coalesce("remaining", "opening") - F.col("sold")).alias("remaining"),
-            F.when(sold_out_at < F.col("since"), sold_out_at).alias("sold_out_at"),
-            "since",
-        )
-    )
-
-
-def _with_sell_outs(products: DataFrame, history: DataFrame) -> DataFrame:
-    """Look for the sell-out of each product that has none standing, from its oldest new sale on."""
-    undecided = products.where(F.col("sold_out_at").isNull()).select("sku", "remaining", "since")
-    first_midnight = undecided.agg(F.min("since").cast("date").cast("timestamp_ntz")).scalar()
-    found = sell_out_times(history.where(F.col("created_at") >= first_midnight), undecided)
-    with_found = products.join(found.withColumnRenamed("sold_out_at", "found_at"), "sku", "left")
-    return with_found.withColumn("sold_out_at", F.coalesce("sold_out_at", "found_at"))
+def _exact_sales(lines: DataFrame) -> DataFrame:
+    """Per product and order time: its day, its `quantity`, that as exact `units`, and those as `outflow` if sold."""
+    sales = product_sales(lines).select("sku", "created_at", "quantity", exact_units("quantity").alias("units"))
+    more = {"ds": F.col("created_at").cast("date"), "outflow": F.greatest("units", F.lit(0))}
+    return _summed(sales, ["sku", "created_at"]).withColumns(more)
 
 
 def stream_stock_depletion(
@@ -115,17 +97,28 @@ def stream_stock_depletion(
 ) -> DataFrame:
     """Count sales down from the opening stock in `stock_depletion`, and record when each product sold out.
 
-    Order time decides, so a late line or a return can move or cancel a sell-out.
+    Order time decides, so a late line or a return can move or cancel a sell-out. It is found by summing
+    forwards in decimals, so neither fractional quantities nor batch boundaries can shift it.
     """
     target = open_folder(spark, out)
     state = stock_depletion(target)
-    history = BatchLog(target, "depletion_sales", "sku string, created_at timestamp_ntz, quantity double")
-    opening = pooled_stock(Shop(spark, data).stock).withColumnRenamed("on_hand", "opening")
+    shelves = _sums(target, "depletion_stock", f"sku string, opening double, stocked {EXACT_UNITS}", ["sku"])
+    per_day = f"sku string, ds date, quantity double, units {EXACT_UNITS}, outflow {EXACT_UNITS}"
+    days = _sums(target, "depletion_days", per_day, ["sku", "ds"])
+    per_time = f"ds date, sku string, created_at timestamp_ntz, units {EXACT_UNITS}"
+    times = _sums(target, "depletion_times", per_time, ["ds", "sku", "created_at"])
 
     def update(lines: DataFrame, batch: int) -> None:
-        arrived = history.append(batch, sales_by_timestamp(product_sales(lines)))
-        with cached(_counted_down(state.read(), opening, arrived)) as products:
-            state.apply(batch, _with_sell_outs(products, history.read()))
-
+        arrived = checkpoint(_exact_sales(lines))
+        times.add(batch, arrived)
+        days.add(batch, _summed(arrived.drop("created_at"), ["sku", "ds"]))
+        products, history = (checkpoint(table.read(arrived.select("sku"))) for table in (shelves, days))
+        suspects = checkpoint(sell_out_days(history, products))
+        sold_out = sell_out_times(times.read(suspects.select("ds", "sku")), suspects)
+        sold = products.join(_summed(history.select("sku", "quantity"), ["sku"]), "sku").join(sold_out, "sku", "left")
+        state.apply(batch, sold.withColumn("remaining", F.col("opening") - F.col("quantity")))
+
+    levels = stock_levels(Shop(spark, data).stock).toDF("sku", "opening").withColumn("stocked", exact_units("opening"))
+    shelves.add(BEFORE_FIRST_BATCH, _summed(levels, ["sku"]))
     run_stream(arriving_lines(open_folder(spark, data), pace), state.name, target, update, pace)
     return state.read()

@@ -1,22 +1,23 @@
 """A daily sales table that is kept up to date load by load instead of being rebuilt."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import month_start, time_literal
 from shelfcast.functions.formulas import or_zero
 from shelfcast.operators.cleaning import product_sales
+from shelfcast.operators.joins import key_set
 from shelfcast.plans.shop import Shop
+from shelfcast.session import checkpoint
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stores import Folder, Location, open_folder
 from shelfcast.sources.warehouse import Warehouse
 
 DAY_KEYS = ["ds", "sku"]
+LOAD_DAYS = "loaded_at timestamp_ntz, ds date, sku string, y double, lines bigint"
+PENDING = "ds date, sku string, y double, lines bigint, last_loaded_at timestamp_ntz, load_month int"
 
-# A batch is numbered by the time of its last load, counted in these ticks since the year 1.
-TICK = dt.timedelta(microseconds=1)
+# A batch is numbered by its run, followed by the year and month of its loads as six digits.
+BATCHES_PER_RUN = 1_000_000
 
 
 def loaded_daily_sales(warehouse: Warehouse) -> KeyedTable:
@@ -25,39 +26,59 @@ def loaded_daily_sales(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "loaded_daily_sales", schema, DAY_KEYS)
 
 
-def _additions(lines: DataFrame) -> DataFrame:
-    """What the lines add to each product and day, per `load_month`."""
-    load_month, ds = month_start(F.col("loaded_at")), F.col("created_at").cast("date")
+def _per_load_and_day(lines: DataFrame) -> DataFrame:
+    days = product_sales(lines).groupBy("loaded_at", F.col("created_at").cast("date").alias("ds"), "sku")
+    return days.agg(F.sum("quantity").alias("y"), F.count("*").alias("lines"))
+
+
+def _not_yet_applied(current: DataFrame, applied: DataFrame) -> DataFrame:
+    """What the loads now add to each product and day beyond what was `applied` of them, per `load_month`."""
+    before = applied.withColumnsRenamed({"y": "y_before", "lines": "lines_before"})
+    gains = {name: F.col(name) - or_zero(f"{name}_before") for name in ("y", "lines")}
     return (
-        product_sales(lines)
-        .groupBy(load_month.alias("load_month"), ds.alias("ds"), "sku")
-        .agg(F.sum("quantity").alias("y"), F.count("*").alias("lines"), F.max("loaded_at").alias("last_loaded_at"))
+        current.join(before, ["loaded_at", *DAY_KEYS], "left")
+        .where(gains["lines"] != 0)
+        .groupBy((F.year("loaded_at") * 100 + F.month("loaded_at")).alias("load_month"), *DAY_KEYS)
+        .agg(*(F.sum(gain).alias(name) for name, gain in gains.items()), F.max("loaded_at").alias("last_loaded_at"))
     )
 
 
-def _added_to(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The days of `added`, on top of what is `stored` for them."""
-    before = stored.select(*DAY_KEYS, F.col("y").alias("y_before"), F.col("lines").alias("lines_before"))
-    sums = {name: F.col(name) + or_zero(f"{name}_before") for name in ("y", "lines")}
-    return added.join(before, DAY_KEYS, "left").withColumns(sums)
+def _apply_run(table: KeyedTable, pending: DataFrame, run: int) -> None:
+    """Merge those months of a run that the table has not passed."""
+    for (load_month,) in sorted(pending.select("load_month").distinct().collect()):
+        if (batch := run * BATCHES_PER_RUN + load_month) > (table.last_batch() or 0):
+            added = pending.where(F.col("load_month") == load_month).drop("load_month")
+            days = added.unionByName(table.read(added.select(DAY_KEYS))).groupBy(DAY_KEYS)
+            sums = (F.sum(name).alias(name) for name in ("y", "lines"))
+            table.apply(batch, days.agg(*sums, F.max("last_loaded_at").alias("last_loaded_at")))
 
 
 def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | None = None) -> DataFrame:
     """Merge new loads into `loaded_daily_sales`, a month at a time; late lines correct earlier days.
 
-    The table records the last load of every batch. A later run takes up exactly the loads after
-    that, whether the job was stopped or the month has gone on. So loads must appear whole and in
-    order. A batch reads the table back to its oldest line and writes only the days that change.
+    The job records how many lines each load had and what they added. A run takes up every load whose
+    count differs from the record, so loads may land in pieces and in any order. Finding them reads only
+    `loaded_at`. What a run will add is stored before it is merged, so a stopped run is finished first.
     """
-    table = loaded_daily_sales(open_folder(spark, out))
-    lines, applied = Shop(spark, data).lines, table.last_batch()
-    if applied is not None:
-        lines = lines.where(F.col("loaded_at") > time_literal(dt.datetime.min + applied * TICK))
-
-    pending = open_folder(spark, None).replace("additions", _additions(lines), partition_by=["load_month"])
-    calendar = pending.groupBy("load_month").agg(F.max("last_loaded_at"), F.min("ds"))
-    for load_month, last_load, oldest_day in sorted(calendar.collect()):
-        added = pending.where(F.col("load_month") == load_month)
-        stored = table.read().where(F.col("ds") >= oldest_day)
-        table.apply((last_load - dt.datetime.min) // TICK, _added_to(stored, added))
+    target = open_folder(spark, out)
+    table = loaded_daily_sales(target)
+    records = Warehouse(spark, target.path(table.name, "loads"))
+    sizes = KeyedTable(records, "sizes", "loaded_at timestamp_ntz, count bigint", ["loaded_at"])
+    additions = KeyedTable(records, "additions", LOAD_DAYS, "loaded_at")
+
+    def finish(run: int) -> None:
+        additions.apply(run, records.read(f"current_{run}", LOAD_DAYS))
+        _apply_run(table, records.read(f"pending_{run}", PENDING), run)
+
+    if last_run := sizes.last_batch() or 0:
+        finish(last_run)
+    lines, run = Shop(spark, data).lines.dropna(subset="loaded_at"), last_run + 1
+    grown = checkpoint(lines.groupBy("loaded_at").count().exceptAll(sizes.read()))
+    if not grown.isEmpty():
+        loads = key_set(grown.select("loaded_at"))
+        recent = lines.where(F.col("loaded_at") >= grown.agg(F.min("loaded_at")).scalar())
+        current = records.replace(f"current_{run}", _per_load_and_day(recent.join(loads, "loaded_at", "left_semi")))
+        records.replace(f"pending_{run}", _not_yet_applied(current, additions.read(loads)), ["load_month"])
+        sizes.apply(run, grown)
+        finish(run)
     return table.read()

@@ -7,7 +7,7 @@ that a product has at most one row per date, which bounds every window in this m
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import days_before
+from shelfcast.functions.dates import days_before, month_start
 from shelfcast.functions.formulas import or_zero
 from shelfcast.functions.parsing import order_time_text
 from shelfcast.operators.cleaning import dated_lines, is_text, money, order_time, product_sales
@@ -65,11 +65,15 @@ def recent_sales(lines: DataFrame, policy: Policy = DEFAULT_POLICY, clock: DataF
     """The product sales of the velocity window, which ends at the latest order time.
 
     The stored column is compared as it is, since readable times sort the same as text. That lets
-    the scan skip the row groups of older history unread. `clock` may be a smaller frame with the
-    same latest `created_at`, to save looking for it in the lines.
+    the scan skip the row groups of older history unread, and whole months where the lines have an
+    `order_month`. `clock` may be a smaller frame with the same latest `created_at`.
     """
-    clock = lines if clock is None else clock
+    is_monthly, month = "order_month" in lines.columns, F.col("order_month")
+    if clock is None:
+        clock = lines.where(month == lines.agg(F.max(month)).scalar()) if is_monthly else lines
     since = days_before(F.max(order_time(clock)), policy.velocity_days)
+    if is_monthly:
+        lines = lines.where(month >= clock.agg(month_start(since)).scalar())
     if is_text(lines, "created_at"):
         since = order_time_text(since)
     return product_sales(lines.where(F.col("created_at") >= clock.agg(since).scalar()))
@@ -82,15 +86,19 @@ def sales_velocity(lines: DataFrame, policy: Policy = DEFAULT_POLICY, clock: Dat
     return per_product.agg(units.alias("recent_units"), (units / policy.velocity_days).alias("units_per_day"))
 
 
-def demand_profile(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """`daily_sales` with each day's latest `created_at`. Lines without a product stay, as one may be the latest."""
+    return daily_sales(dated_lines(lines), F.max("created_at").alias("created_at"))
+
+
+def demand_profile(lines: DataFrame, policy: Policy = DEFAULT_POLICY, daily: DataFrame | None = None) -> DataFrame:
     """Each product's summary, latest daily total `last_y` and velocity, which is null without recent sales.
 
-    It takes one pass over the history and one over its recent end. The result is checkpointed, so
-    planning can consult it as often as it likes.
+    It takes one pass over the history, unless its `daily_totals` are given, and one over its recent end.
+    The result is checkpointed, so planning can consult it as often as it likes.
     """
+    daily = daily_totals(lines) if daily is None else daily
     latest = F.max("created_at").alias("created_at")
-    # Lines without a product are carried this far because they may hold the latest order time.
-    daily = daily_sales(dated_lines(lines), latest)
     summary = checkpoint(sales_summary(daily, latest, F.max_by("y", "ds").alias("last_y")))
     velocity = sales_velocity(lines, policy, clock=summary)
     return checkpoint(summary.dropna(subset="sku").drop("created_at").join(velocity, "sku", "left"))

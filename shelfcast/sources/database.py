@@ -1,19 +1,24 @@
 """Tables in a relational database, with the same read and write calls as a warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import quoted_column
+from shelfcast.sources.warehouse import LOAD_COLUMN
 
 # Tables written from here carry this column, so that reading them can be split over connections.
 SLICE_COLUMN = "read_slice"
 SLICES = 1024
 
+# The SQL states for a missing table in Derby, PostgreSQL, MySQL, SQL Server and Db2.
+NO_SUCH_TABLE = ("42X05", "42P01", "42S02", "S0002", "42704")
+
 
 def quoted(identifier: str) -> str:
     """A case-sensitive SQL identifier."""
@@ -27,6 +32,7 @@ class Database:
     `options` are passed to Spark's JDBC source, for example `user` and `password`.
     `table_names` maps the library's table names to those of an existing database.
     `split_columns` names a numeric or date column per table by which it is read in parallel.
+    Tables written from here need none, and others are split by their first integer column.
     `connections` limits how many tasks talk to the database at a time.
     """
 
@@ -39,17 +45,20 @@ class Database:
     batch_rows: int = 10_000
 
     def has(self, name: str) -> bool:
-        """Whether the table exists."""
+        """Whether the table exists. Any other failure, such as a refused login, is raised."""
         try:
             self._reader(dbtable=self._table(name)).load()
-        except (AnalysisException, Py4JJavaError):
+        except Py4JJavaError as error:
+            if self._sql_state(error.java_exception) not in NO_SUCH_TABLE:
+                raise
             return False
         return True
 
     def read(self, name: str) -> DataFrame:
         """The whole table. Column choices and filters on the result are sent to the database."""
         table = self._reader(dbtable=self._table(name)).load()
-        column = self.split_columns.get(name, SLICE_COLUMN if SLICE_COLUMN in table.columns else None)
+        integers = (column for column, data_type in table.dtypes if data_type in ("int", "bigint"))
+        column = self.split_columns.get(name, SLICE_COLUMN if SLICE_COLUMN in table.columns else next(integers, None))
         if column is not None:
             bounds = f"SELECT MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high FROM {self._table(name)}"
             low, high = self._reader(query=bounds).load().first()
@@ -69,22 +78,50 @@ class Database:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
-        self._write(name, df.withColumn(SLICE_COLUMN, F.pmod(F.hash("*"), F.lit(SLICES))), "overwrite")
+        self._write(name, _sliced(df), "overwrite")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows, creating the table if it is absent, and return it as stored."""
-        self._write(name, df, "append")
+        is_ours = not self.has(name) or SLICE_COLUMN in self._reader(dbtable=self._table(name)).load().columns
+        self._write(name, _sliced(df) if is_ours else df, "append")
         return self.read(name)
 
+    def append_once(self, name: str, df: DataFrame, load: int | str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows marked with `load`. Repeating a load replaces its rows. Their layout is left to the database."""
+        if self.has(name):
+            self._execute(f"DELETE FROM {self._table(name)} WHERE {quoted(LOAD_COLUMN)} = ?", str(load))
+        marked = _sliced(df).withColumn(LOAD_COLUMN, F.lit(str(load)))
+        self._write(name, marked, "append", createTableColumnTypes=f"`{LOAD_COLUMN}` VARCHAR(200)")
+
     def _table(self, name: str) -> str:
         return quoted(self.table_names.get(name, name))
 
     def _reader(self, **options: object) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows)
-        return reader.options(**self.options).options(**options)
+        return reader.option("preferTimestampNTZ", True).options(**self.options).options(**options)
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str, **options: object) -> None:
         writer = df.repartition(self.connections).write.format("jdbc").mode(mode)
         writer = writer.options(url=self.url, dbtable=self._table(name), batchsize=self.batch_rows)
-        writer.options(**self.options).save()
+        writer.options(**self.options).options(**options).save()
+
+    def _execute(self, statement: str, value: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, setting in self.options.items():
+            properties.setProperty(key, str(setting))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            prepared = connection.prepareStatement(statement)
+            prepared.setString(1, value)
+            prepared.executeUpdate()
+
+    def _sql_state(self, error: JavaObject | None) -> str | None:
+        gateway = self.spark.sparkContext._gateway
+        while error is not None and not is_instance_of(gateway, error, "java.sql.SQLException"):
+            error = error.getCause()
+        return error and error.getSQLState()
+
+
+def _sliced(df: DataFrame) -> DataFrame:
+    return df.withColumn(SLICE_COLUMN, F.pmod(F.hash("*"), F.lit(SLICES)))

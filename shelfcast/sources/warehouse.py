@@ -49,7 +49,7 @@ class Warehouse:
     def read_stream(self, reader: DataStreamReader, name: str, schema: str) -> DataFrame:
         """The table as a stream of the files that land in it."""
         # A file stream accepts a single file only when it is named by a pattern.
-        return reader.schema(schema).parquet(self.path(f"{name}.{{parquet}}"))
+        return reader.schema(schema).parquet(self.path(f"{name}.{{parquet}}"), recursiveFileLookup=True)
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and schema, and return it as stored."""
@@ -68,6 +68,10 @@ class Warehouse:
         """Add rows as the partition `load`. Repeating a load replaces its rows, so retries are safe."""
         _writer(df, "overwrite", partition_by).save(files.join(self.table_path(name), f"{LOAD_COLUMN}={load}"))
 
+    def has_load(self, name: str, load: int | str) -> bool:
+        """Whether the partition `load` was written completely."""
+        return files.exists(self.spark, files.join(self.table_path(name), f"{LOAD_COLUMN}={load}", "_SUCCESS"))
+
     def _stored(self, name: str, schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.table_path(name))

@@ -4,35 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.orders import latest_versions
 from shelfcast.session import cached
-from shelfcast.sources import files, order_pages
+from shelfcast.sources import order_lines, order_pages
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.schemas import TYPED_ORDER_LINES
+from shelfcast.sources.order_lines import LINES_TABLE
+from shelfcast.sources.schemas import ORDER_LINE_COLUMNS
 from shelfcast.sources.stores import Folder, open_folder
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.batch_log import BatchLog
-from shelfcast.streaming.runner import DEFAULT_PACE, Pace, checkpoint_folder, paced_reader, run_stream, upsert_stream
+from shelfcast.streaming.runner import DEFAULT_PACE, Pace, arrivals_of, run_stream, upsert_stream
 
 
 def stream_ingest_orders(
     spark: SparkSession, data: Folder, out: Folder | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
-    """Append the line items of every landing page to `order_lines`, each page exactly once.
+    """Append the line items of every landing page to `order_lines`, each page exactly once, and return that table.
 
-    The stream must have that table to itself. Failed and corrupt pages go to `streamed_failed_pages`.
+    The table may be shared with `ingest_orders` and `full_refresh`. A line's `loaded_at` is the time at
+    which its page was fetched. Failed and corrupt pages go to `streamed_failed_pages`.
     """
     target = open_folder(spark, out)
-    lines = BatchLog(target, "order_lines", f"page_id bigint, order_pos int, item_pos int, {TYPED_ORDER_LINES}")
-    if target.has(lines.name) and not files.exists(spark, checkpoint_folder(target, lines.name)):
-        raise FileExistsError(f"{target.table_path(lines.name)} was not written by this stream")
+    if order_lines.is_foreign(target):
+        raise FileExistsError(f"{target.table_path(LINES_TABLE)} is not kept in loads, so a batch could be added twice")
+    order_lines.create_table(target)
 
     def load(pages: DataFrame, batch: int) -> None:
         with cached(pages) as parsed:
-            lines.append(batch, order_pages.flatten_line_items(order_pages.page_orders(parsed)))
+            # Writing a finished load again would show it twice to the streams that follow this table.
+            if not target.has_load(LINES_TABLE, f"stream-{batch}"):
+                lines = order_pages.flatten_line_items(order_pages.page_orders(parsed))
+                order_lines.store_load(target, lines.withColumnRenamed("fetched_at", "loaded_at"), f"stream-{batch}")
             target.append_once("streamed_failed_pages", order_pages.failed_pages(parsed), batch)
 
-    landing = order_pages.landed_pages(open_folder(spark, data), paced_reader(spark, pace))
-    run_stream(landing, lines.name, target, load, pace)
-    return lines.read()
+    arrivals = arrivals_of(target, LINES_TABLE, pace)
+    run_stream(order_pages.landed_pages(open_folder(spark, data), arrivals), LINES_TABLE, target, load, pace, arrivals)
+    return target.read(LINES_TABLE).select("page_id", "order_pos", "item_pos", *ORDER_LINE_COLUMNS)
 
 
 def current_orders(warehouse: Warehouse) -> KeyedTable:
@@ -49,6 +53,8 @@ def stream_latest_orders(
 ) -> DataFrame:
     """Keep the newest version of every order in `current_orders` while pages land late, repeat and bring edits."""
     target = open_folder(spark, out)
-    pages = order_pages.landed_pages(open_folder(spark, data), paced_reader(spark, pace))
+    table = current_orders(target)
+    arrivals = arrivals_of(target, table.name, pace)
+    pages = order_pages.landed_pages(open_folder(spark, data), arrivals)
     newest = latest_versions(order_pages.page_orders(pages), ["created_at", "total", "item_count"])
-    return upsert_stream(newest, current_orders(target), target, pace)
+    return upsert_stream(newest, table, target, pace, arrivals)

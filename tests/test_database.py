@@ -2,9 +2,15 @@
 
 import uuid
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from shelfcast import Database, Warehouse
-from shelfcast.plans import database, inventory, orders
-from tests.support import SQL, assert_matches_sql, final_plan, rows_of
+from shelfcast.plans import database, inventory, orders, purchasing
+from shelfcast.sources.files import Ledger
+from tests.support import QUICK, SQL, assert_matches_sql, assert_same_rows, final_plan, rows_of, run_sql, stop_at
 
 
 def embedded(spark, **settings):
@@ -44,6 +50,44 @@ def test_rows_appended_to_a_replaced_table_are_read_too(spark):
     assert rows_of(target.append("numbers", spark.range(3, 5))) == [(number,) for number in range(5)]
 
 
+def test_appended_and_foreign_tables_are_read_by_several_tasks(spark):
+    target = embedded(spark)
+    target._write("foreign", spark.range(300), "append")
+    target.append("ours", spark.range(150).selectExpr("string(id) AS id"))
+    target.append("ours", spark.range(150, 300).selectExpr("string(id) AS id"))
+    for name in ("foreign", "ours"):
+        sizes = [row["count"] for row in target.read(name).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 300 and max(sizes) < 150
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        Database(spark, "jdbc:derby:memory:never_created").has("numbers")
+
+
+def test_a_plan_in_a_database_needs_a_folder_for_its_export(spark, small_shop):
+    with pytest.raises(ValueError, match="csv_folder"):
+        purchasing.purchase_plan(spark, small_shop, embedded(spark))
+
+
+def test_a_stopped_refresh_into_a_database_goes_on_without_doubling_orders(spark, small_shop, tmp_path):
+    target = embedded(spark)
+    for stage in ("history", "orders"):
+        with stop_at(Ledger, "record", stage.__eq__):
+            database.full_refresh_via_database(spark, small_shop, target, tmp_path, QUICK)
+    totals = database.full_refresh_via_database(spark, small_shop, target, tmp_path, QUICK).collect()
+
+    def of(name):
+        return [row[1:] for row in totals if row["output_name"] == name]
+
+    lines = " UNION ALL ".join(f"SELECT sku, quantity FROM ({SQL[name]})" for name in ("typed_lines", "ingest_orders"))
+    per_sku = f"SELECT coalesce(sku, ''), count(*), coalesce(sum(quantity), 0) FROM ({lines}) GROUP BY 1"
+    assert_same_rows(of("order_lines"), run_sql(small_shop, per_sku))
+    assert_same_rows(of("purchase_plan_csv"), of("purchase_plan"))
+    assert all(map(of, database.CONTROL_COLUMNS))
+    assert_matches_sql(target.read("final_inventory_actions"), small_shop, SQL["full_refresh"])
+
+
 def test_connection_settings_stay_out_of_logs(spark):
     # The address and password are made up for this test.
     shown = repr(Database(spark, "jdbc:postgresql://example.invalid/shop", {"password": "made-up"}))

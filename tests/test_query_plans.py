@@ -5,9 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from shelfcast import session
+from shelfcast import Warehouse, session
 from shelfcast.jobs import JOBS
-from tests.support import final_plan
+from shelfcast.operators.cleaning import typed_lines
+from shelfcast.sources.order_lines import append_lines
+from tests.support import assert_same_rows, final_plan, land, measured, write_shop
+
+HISTORY_LINES = 20_000
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -16,10 +20,32 @@ def plan_of(spark, name, shop):
     return final_plan(JOBS[name](spark, shop)).split("\n+- == Initial Plan ==")[0]
 
 
+@pytest.fixture(scope="module")
+def long_history(tmp_path_factory):
+    """Many orders of one product at few times, so that every other row count is small beside theirs."""
+    lines = [{"order_id": n, "created_at": f"2023-0{n % 9 + 1}-01T12:00:00Z"} for n in range(HISTORY_LINES)]
+    shop = write_shop(tmp_path_factory.mktemp("long"), order_lines=lines, supplier_master=[{}], my_stock=[{}])
+    land(shop, "order_lines", [{}])
+    land(shop, "order_pages", [{"body": '{"orders":[{"id":5}]}'}])
+    return shop
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("purchase_plan", 1, 0), ("training_table", 2, 0), ("dedupe_order_lines", 3, 3), ("upsert_orders", 2, 1)],
+)
+def test_passes_over_the_lines_in_all_jobs_of_a_query(spark, long_history, monkeypatch, name, scans, shuffles):
+    """Reading a stored result back counts as a scan. The second scan of the training table reads only `sku`."""
+    monkeypatch.undo()
+    with measured(spark) as work:
+        JOBS[name](spark, long_history).write.format("noop").mode("overwrite").save()
+    assert (round(work["read"] / HISTORY_LINES), round(work["shuffled"] / HISTORY_LINES)) == (scans, shuffles)
+
+
 @pytest.mark.parametrize(
     "name", ["rolling_target", "training_table", "top_sellers_by_month", "series_features", "baseline_backtest"]
 )
-def test_order_lines_are_scanned_once_in_the_jvm(spark, small_shop, name):
+def test_the_last_plan_scans_three_columns_of_the_lines_in_the_jvm(spark, small_shop, name):
     plan = plan_of(spark, name, small_shop)
     assert plan.count("FileScan") == 1
     assert re.search(r"FileScan parquet \[created_at#\d+,sku#\d+,quantity#\d+\]", plan)
@@ -31,6 +57,12 @@ def test_the_velocity_window_reaches_the_scan(spark, small_shop):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_at", plan)
 
 
+def test_velocity_reads_only_the_latest_months_of_loaded_lines(spark, long_history, tmp_path):
+    append_lines(Warehouse(spark, tmp_path), typed_lines(Warehouse(spark, long_history).read("order_lines")))
+    assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ >=", plan_of(spark, "sales_velocity", tmp_path))
+    assert_same_rows(JOBS["sales_velocity"](spark, tmp_path), JOBS["sales_velocity"](spark, long_history))
+
+
 def test_top_sellers_are_cut_down_before_the_shuffle_by_month(spark, small_shop):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(spark, "top_sellers_by_month", small_shop))
 

@@ -1,6 +1,7 @@
 """Batch jobs that are stopped or repeated end with the same tables as one clean run."""
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,9 @@ import pytest
 from shelfcast import Warehouse
 from shelfcast.plans import incremental, orders, refresh, suppliers
 from shelfcast.sources.files import Ledger
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import BatchTable, KeyedTable
 from tests.awkward_shop import awkward_tables
-from tests.support import QUICK, SQL, assert_matches_sql, land, rows_of, run_sql, stop_at, write_shop
+from tests.support import LOADED, QUICK, SQL, assert_matches_sql, land, rows_of, run_sql, stop_at, write_shop
 
 
 def test_a_keyed_table_replaces_clears_and_compacts(spark, tmp_path):
@@ -30,7 +31,17 @@ def test_a_keyed_table_replaces_clears_and_compacts(spark, tmp_path):
 
     table.apply(10, frame(("c", 5)), cleared=frame(("a", 0)))
     assert rows_of(table.read()) == [("b", 7), ("b", 8), ("c", 5), (None, 4)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot_10"}
+
+
+def test_only_the_buckets_that_keep_changing_are_compacted(spark, tmp_path):
+    table = BatchTable(Warehouse(spark, tmp_path), "log", "id bigint", ["id"], lambda rows: rows.distinct(), 2)
+    table.add(0, spark.range(100))
+    for batch in (1, 2):
+        table.add(batch, spark.range(1))
+    folders = Counter(folder.parent.name for folder in {Path(file).parent for file in table.read().inputFiles()})
+    assert folders == {"snapshot_0": 3, "snapshot_2": 1}
+    assert table.read().count() == 100
+    assert rows_of(table.read(spark.range(7, 8))) == [(7,)]
 
 
 @pytest.mark.parametrize("job", [orders.upsert_orders, suppliers.merge_supplier_lists])
@@ -56,6 +67,14 @@ def test_no_load_is_counted_twice_or_missed(spark, tmp_path):
         assert_matches_sql(run(), shop, SQL["daily_sales_incremental"])
 
 
+def test_loads_may_land_in_pieces_and_out_of_order(spark, tmp_path):
+    shop = write_shop(tmp_path / "in")
+    for days_earlier, quantity, total in [(0, "5", 5), (0, "7", 12), (60, "11", 23)]:
+        land(shop, "order_lines", [{"quantity": quantity, "loaded_at": LOADED - dt.timedelta(days_earlier)}])
+        daily = incremental.daily_sales_incremental(spark, shop, tmp_path / "out")
+        assert rows_of(daily.select("y", "last_loaded_at")) == [(total, LOADED)]
+
+
 def test_a_stopped_refresh_goes_on_without_doubling_orders(spark, small_shop, tmp_path):
     out = Warehouse(spark, tmp_path)
     with stop_at(Ledger, "record", lambda name: name == "orders"):
@@ -72,6 +91,10 @@ def test_a_stopped_refresh_goes_on_without_doubling_orders(spark, small_shop, tm
         assert not out.read(name).isEmpty()
     assert list(Path(tmp_path, "purchase_plan_csv").glob("*.csv"))
 
+    refresh.full_refresh(spark, small_shop, out, QUICK)
+    assert out.read("my_stock").inputFiles() != stock_files
+    assert out.read("order_lines").count() == expected_lines
+
 
 def test_a_refresh_will_not_write_over_its_input(spark, empty_shop):
     with pytest.raises(ValueError, match="must differ"):

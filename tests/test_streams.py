@@ -1,21 +1,34 @@
 """Streams end with the batch result, however their input is cut, ordered or interrupted."""
 
 import datetime as dt
+import itertools
 import os
 import random
 import time
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from shelfcast.jobs import JOBS
-from shelfcast.plans import demand, orders
+from shelfcast.plans import demand, incremental, orders, quality
+from shelfcast.session import settings
 from shelfcast.sources.files import Ledger
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import sales, stock
 from shelfcast.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward_shop import awkward_tables
-from tests.support import SQL, assert_matches_sql, assert_same_rows, land, rows_of, stop_at, write_shop
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    land,
+    measured,
+    rows_of,
+    run_sql,
+    stop_at,
+    write_shop,
+)
 
 SOURCES = {
     "stream_ingest_orders": "order_pages",
@@ -32,7 +45,7 @@ SOURCES = {
 def stop_in_batch(name, batch, after):
     """Stop a stream just before or just after the first write of a batch takes effect."""
     if name == "stream_ingest_orders":
-        return stop_at(Warehouse, "append_once", lambda table, rows, load: load == batch, after)
+        return stop_at(Warehouse, "append_once", lambda table, rows, load: load == f"stream-{batch}", after)
     return stop_at(Ledger, "record", lambda entry: entry == f"changes_{batch}", after)
 
 
@@ -90,12 +103,57 @@ def test_late_lines_move_and_cancel_a_sell_out(spark, tmp_path):
         assert rows_of(state) == [("A", 10, remaining, sold_out_at)]
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_sell_outs_equal_an_exact_replay(spark, tmp_path, batches):
+    rng = random.Random(batches)
+    series = [{1: "14", 10: "1.1", 15: "0.1", 20: "0.1"}]
+    series += [{day: str(rng.randint(-5, 40) / 10) for day in sorted(rng.sample(range(1, 29), 8))} for _ in range(200)]
+    lines, shelves, expected = [], [], []
+    for number, sales_by_day in enumerate(series):
+        sold = dict(zip(sales_by_day, itertools.accumulate(map(Decimal, sales_by_day.values()))))
+        opening = rng.choice([*sold.values(), 99]) if number else 14
+        lines += [{"sku": str(number), **sale(*sold_on_day)} for sold_on_day in sales_by_day.items()]
+        shelves.append({"sku": str(number), "on_hand": str(opening)})
+        times = [dt.datetime(2024, 1, day, 12) for day, units in sold.items() if units >= opening]
+        expected.append((str(number), min(times, default=None)))
+    rng.shuffle(lines)
+    land(tmp_path, "my_stock", shelves)
+    for batch in range(batches):
+        land(tmp_path, "order_lines", lines[batch::batches])
+    state = stock.stream_stock_depletion(spark, tmp_path, pace=Pace(max_files=1))
+    assert_same_rows(state.select("sku", "sold_out_at"), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_dashboard", "stream_restock_alerts", "stream_stock_depletion"])
+def test_one_late_line_costs_only_its_own_keys(spark, tmp_path, name):
+    history = [{"order_id": n, "sku": str(n % 1009), **sale(n % 25 + 1, 1, hour=n % 24)} for n in range(20_000)]
+    shelves = [{"sku": str(n), "on_hand": "5"} for n in range(1009)]
+    shop = write_shop(tmp_path / "in", order_lines=history, my_stock=shelves)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        JOBS[name](spark, shop, tmp_path / "out")
+    land(shop, "order_lines", [{"order_id": -1, "sku": "7", **sale(1, 3, hour=0)}])
+    with measured(spark) as work:
+        result = JOBS[name](spark, shop, tmp_path / "out")
+    assert work["shuffled"] < 300 and work["read"] < len(history) / 3
+    assert_matches_sql(result, shop, SQL[name])
+
+
+def test_the_stream_adds_to_the_table_that_batch_loads_began(spark, small_shop, tmp_path):
+    loaded = orders.ingest_orders(spark, small_shop, tmp_path).count()
+    streamed = run_sql(small_shop, SQL["stream_ingest_orders"]).num_rows
+    assert JOBS["stream_ingest_orders"](spark, small_shop, tmp_path).count() == loaded + streamed
+    for job in (orders.dedupe_order_lines, quality.validate_order_lines, quality.reconcile_order_totals):
+        assert not job(spark, tmp_path).isEmpty()
+    daily = incremental.daily_sales_incremental(spark, tmp_path)
+    assert_same_rows(daily.select("sku", "ds", "y"), demand.daily_sales(spark, tmp_path))
+
+
 def test_streams_follow_the_typed_table_that_ingest_writes(spark, small_shop, tmp_path):
     orders.ingest_orders(spark, small_shop, tmp_path)
     assert_same_rows(sales.stream_daily_sales(spark, tmp_path), demand.daily_sales(spark, tmp_path))
 
 
-def test_streamed_orders_do_not_mix_into_another_table(spark, tmp_path):
+def test_streamed_orders_do_not_mix_into_a_table_without_loads(spark, tmp_path):
     shop = write_shop(tmp_path, order_lines=[{}])
     with pytest.raises(FileExistsError):
         JOBS["stream_ingest_orders"](spark, shop, shop)

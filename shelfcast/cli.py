@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,11 @@ JOB_FLAGS = {
     "end": {"required": True, "help": "last order time to load; a bare date means midnight"},
     "run_name": {"help": "name under which finished stages are recorded (default: the date range)"},
     "forecast": {"help": "table in --data with one predicted_qty per sku and day"},
-    "csv_folder": {"help": "where to export the plan as CSV (default: beside the table)"},
+    "plan": {"help": "purchase plan table in --data (default: the baseline plan)"},
+    "budget": {"type": Decimal, "help": "money to spend (default: half of what the plan costs)"},
+    "csv_folder": {"help": "where to export the plan as CSV (default: beside the table; a database needs one)"},
     "single_file": {"action": "store_true", "help": "write one file instead of one per task"},
+    "split_files": {"action": "store_true", "help": "read each file with many tasks; needs strict quoting"},
     "places": {"type": int, "help": "products to list per month"},
     "trees": {"type": int, "nargs": "+", "help": "tree counts to compare"},
     "depths": {"type": int, "nargs": "+", "help": "tree depths to compare"},

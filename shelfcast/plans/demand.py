@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand
+from shelfcast.operators import baskets, demand, orders
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
 from shelfcast.sources.stores import Location
@@ -36,3 +36,11 @@ def calendar_daily_sales(spark: SparkSession, data: Location, policy: Policy = D
 def forward_fill_prices(spark: SparkSession, data: Location) -> DataFrame:
     """Each sale day's selling price, carried over from an earlier day where it is missing."""
     return demand.daily_prices(Shop(spark, data).sales)
+
+
+def bought_together(spark: SparkSession, data: Location) -> DataFrame:
+    """Pairs of products that share three orders or more, to restock together and to see what a stockout puts at risk.
+
+    An order counts as it was last loaded. Each pair has its support, its confidence both ways and its lift.
+    """
+    return baskets.bought_together(baskets.baskets(orders.latest_loads(Shop(spark, data).lines)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import per_sku, smoothing
+from shelfcast.models import next_week, per_sku, smoothing
 from shelfcast.operators import series
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
@@ -38,9 +38,21 @@ def baseline_backtest(spark: SparkSession, data: Location, policy: Policy = DEFA
 
 
 def best_forecast_method(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Whether each product's own model or a naive forecast did best on its held-out days."""
+    """Whether each product's own model or a naive forecast did best on its held-out days, which none of them saw."""
     daily = Shop(spark, data).daily
-    return per_sku.against_baselines(per_sku.holdout_scores(daily, policy), series.baseline_backtest(daily, policy))
+    scores = per_sku.holdout_scores(daily, policy, frozen_lags=True)
+    return per_sku.against_baselines(scores, series.baseline_backtest(daily, policy))
+
+
+def next_week_forecast(spark: SparkSession, data: Location, out: Location | None = None) -> DataFrame:
+    """Each product's units in the coming seven days and an upper level to stock for, tested on the last four weeks.
+
+    Replaces `next_week_forecast` and, with its errors and how often the upper level held, `next_week_errors`.
+    """
+    target = open_store(spark, out)
+    forecast = target.replace("next_week_forecast", next_week.forecast_next_week(Shop(spark, data).daily))
+    target.replace("next_week_errors", next_week.forecast_errors(forecast))
+    return forecast
 
 
 def smoothed_demand(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import actions, demand, sourcing, stock
+from shelfcast.operators import actions, demand, replay, sourcing, stock, transfers
 from shelfcast.operators.cleaning import number, optional
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
@@ -139,15 +139,34 @@ def stockout_dates(spark: SparkSession, data: Location, policy: Policy = DEFAULT
     return stock.stockout_dates(shop.stock, demand.sales_velocity(shop.lines, policy), today, policy)
 
 
+def stock_transfers(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Spare stock to move to the shop's own locations that cover under 15 days, before anything is bought."""
+    shop = Shop(spark, data)
+    return transfers.stock_transfers(shop.stock, shop.daily, policy)
+
+
+def _offers_with_lead_times(spark: SparkSession, data: Folder) -> DataFrame:
+    records = list_files.list_records(list_files.dropped_files(open_folder(spark, data)), [list_files.OFFERS])
+    listed = list_files.list_rows(records, list_files.OFFERS, [LEAD_TIME_HEADER])
+    return listed.withColumn("lead_days", number(listed, LEAD_TIME_HEADER))
+
+
+def replay_restock_policy(spark: SparkSession, data: Folder, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The lost sales and held stock that the restock and purchase rules would have caused over the history.
+
+    Purchases take the shortest lead time in the dropped supplier lists, or 7 days where those give none.
+    """
+    calendar = demand.calendar_daily_sales(Shop(spark, data).daily, policy)
+    return replay.replay_policy(calendar, stock.shortest_lead_times(_offers_with_lead_times(spark, data)), policy)
+
+
 def reorder_points(spark: SparkSession, data: Folder, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """When to order each selling product, going by its suppliers' lead times instead of a flat 15 days.
 
     Lead times come from the dropped supplier lists. Products for which none gives one are left out.
     """
     shop = Shop(spark, data)
-    records = list_files.list_records(list_files.dropped_files(open_folder(spark, data)), [list_files.OFFERS])
-    listed = list_files.list_rows(records, list_files.OFFERS, [LEAD_TIME_HEADER])
-    offers = listed.withColumn("lead_days", number(listed, LEAD_TIME_HEADER))
+    offers = _offers_with_lead_times(spark, data)
     return stock.reorder_points(shop.stock, demand.recent_sales(shop.lines, policy), offers, policy)
 
 

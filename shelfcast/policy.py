@@ -14,6 +14,8 @@ class Policy:
 
     # Reorder points hold this many standard deviations of demand in reserve; 1.65 covers 95% of deliveries.
     service_factor: float = 1.65
+    # The replay of the restock rules assumes this lead time where no supplier list gives one.
+    default_lead_days: int = 7
 
     # Sourcing: the margin per unit that an offer must exceed and the trend score it must reach.
     sourcing_margin: float = 10.0

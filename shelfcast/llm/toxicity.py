@@ -2,7 +2,7 @@
 
 The features are the densities of abusive words, how close they stand to a "you", and the rates of
 capitals, punctuation and disguised spellings. Abusive words come from a short English list and from
-a lexicon that is learned from the labels, which carries the model over to any language.
+a lexicon of words and stems that is learned from the labels, which carries the model over to any language.
 """
 
 import re
@@ -40,12 +40,14 @@ WORD_BYTES = arrays.byte_classes(rb"[0-9A-Za-z@$*\x80-\xFF]")
 COUNTED_BYTES = [arrays.byte_classes(kind) for kind in (rb"[A-Z]", rb"[!?]", rb"[!-/:-@\[-`{-~]")]
 # A word's tier: how far at least it raises the chance of toxicity, from the base rate (0) to certainty (1).
 TIERS = np.array([0.15, 0.3, 0.5, 0.7, 0.85, 0.95])
+# Besides whole words, their beginnings of these lengths are learned, so that inflected forms help each other.
+STEM_LENGTHS = (4, 5, 6)
 CALIBRATION_PARTS = 4
 EXAMPLES_PER_TASK = 20_000
 
 
 class Lexicon(NamedTuple):
-    """Words with the numbers of toxic and of all training texts that hold them."""
+    """Words and stems with the numbers of toxic and of all training texts that hold them."""
 
     counts: pa.Table
     base_rate: float
@@ -130,11 +132,12 @@ def _strength(toxic, total, base_rate: float):
 def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
     def count(batch: pa.RecordBatch) -> dict:
         words = _Words(batch["text"])
-        held = np.sort(arrays.owners(words.offsets) << 32 | words.codes)
+        forms, codes = words.forms()
+        held = np.sort(arrays.owners(words.offsets) << 32 | codes, axis=None)
         held = held[arrays.run_starts(held)]
         word, is_toxic = held & 0xFFFFFFFF, batch["toxic"].to_numpy()[held >> 32] == 1
-        toxic, total = (np.bincount(found, minlength=len(words.spellings)) for found in (word[is_toxic], word))
-        return {"word": words.spellings, "toxic": toxic, "total": total}
+        toxic, total = (np.bincount(found, minlength=len(forms)) for found in (word[is_toxic], word))
+        return {"word": forms, "toxic": toxic, "total": total}
 
     partial = map_texts(examples, count, "word string, toxic long, total long")
     counts = partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
@@ -172,6 +175,12 @@ class _Words:
         self.is_disguised = disguised.to_numpy(zero_copy_only=False)[which]
         self.is_shouted = pc.utf8_is_upper(written).to_numpy(zero_copy_only=False)[which]
 
+    def forms(self) -> tuple[pa.Array, np.ndarray]:
+        """All distinct words and stems, and where each word is found among them: whole, and by each of its stems."""
+        stems = [pc.utf8_replace_slice(self.spellings, length, 2**31, "-") for length in STEM_LENGTHS]
+        coded = pc.dictionary_encode(pa.concat_arrays([self.spellings, *stems]))
+        return coded.dictionary, coded.indices.to_numpy().reshape(len(stems) + 1, -1).take(self.codes, axis=1)
+
     def among(self, words: list[str]) -> np.ndarray:
         """Whether each word is one of `words`."""
         return pc.is_in(self.spellings, pa.array(words)).to_numpy(zero_copy_only=False)[self.codes]
@@ -180,18 +189,20 @@ class _Words:
 def _features(values: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None) -> np.ndarray:
     words = _Words(values)
     row, n_words = arrays.owners(words.offsets), np.diff(words.offsets)
-    entry = pc.index_in(words.spellings, lexicon.counts["word"].combine_chunks()).fill_null(-1).to_numpy()[words.codes]
-    listed = np.flatnonzero(entry >= 0)
-    toxic, total = (lexicon.counts[name].to_numpy()[entry[listed]] for name in ("toxic", "total"))
+    forms, codes = words.forms()
+    entries = pc.index_in(forms, lexicon.counts["word"].combine_chunks()).fill_null(-1).to_numpy()[codes]
+    form, place = np.nonzero(entries >= 0)
+    toxic, total = (lexicon.counts[name].to_numpy()[entries[form, place]] for name in ("toxic", "total"))
     if own_labels is not None:
-        toxic, total = toxic - own_labels[row[listed]], total - 1
-    strength = _strength(toxic, total, lexicon.base_rate)
+        toxic, total = toxic - own_labels[row[place]], total - 1
+    strength = np.zeros(len(row))
+    np.maximum.at(strength, place, _strength(toxic, total, lexicon.base_rate))
 
     def per_text(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(row[places], weights, minlength=len(values))
 
     insults, addresses = np.flatnonzero(words.among(INSULTS)), np.flatnonzero(words.among(SECOND_PERSON))
-    tiers = [listed[strength >= tier] for tier in TIERS]
+    tiers = [np.flatnonzero(strength >= tier) for tier in TIERS]
     abusive = np.union1d(insults, tiers[len(TIERS) // 2 - 1])
     hits = [*map(per_text, (insults, abusive, *tiers)), per_text(abusive, _closeness(abusive, addresses, row))]
     styles = addresses, words.is_shouted, words.is_disguised, abusive[words.is_disguised[abusive]]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 ROOT, SECTION, PARAGRAPH, SENTENCE = range(4)
 PARAGRAPHS_PER_SECTION = 8
 PARAGRAPHS = re.compile(r"(?=.)[^\n]*(?:\n\s*)?", re.DOTALL)
-SENTENCES = re.compile(r"(?=.)[^.!?。]*[.!?。]*\s*", re.DOTALL)
+# A stop inside a number or an address ends no sentence.
+SENTENCES = re.compile(r"(?=.)(?:[^.!?。]++|[.!?]++(?=\w))*+[^\w\s]*\s*", re.DOTALL)
 HEADING = re.compile(r"#{1,6} ")
 
 # A stored tree is its nodes in document order, parents first: the start of the hash, the characters covered, the level.

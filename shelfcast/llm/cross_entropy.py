@@ -80,8 +80,9 @@ def score_documents(
     `targets` holds the `doc_id` of the documents to resemble; null, repeated and unknown ids have no
     effect. The vocabulary is every lower-cased token that they hold `min_count` times. Each order is
     smoothed towards the one below with the weight `smoothing`, and single tokens by adding one. A row is
-    judged without its own counts, so that no model recognises it; copies of it do count. A null or
-    empty text has null losses and score. Without any target text, all scores are 0.
+    judged without its own counts, so that no model recognises it. Copies of it do count, so scores are
+    best after deduplication. A null or empty text has null losses and score. Without any target text,
+    all scores are 0.
     """
     if order < 1 or min_count < 1 or smoothing <= 0:
         raise ValueError("order and min_count must be at least 1, and smoothing above 0")

@@ -11,18 +11,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe
-from shelfcast.llm.queries import load_vocabulary
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return load_vocabulary()
-
-
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}

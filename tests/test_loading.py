@@ -245,7 +245,7 @@ def test_reports_can_read_the_cleaned_history(spark, tmp_path):
 
 def test_line_amounts_are_summed_exactly_before_they_are_rounded(spark, tmp_path):
     lines = [(1, "0.4999999999", "0.01"), (2, "0.25", "0.01"), (2, "0.25", "0.01"), (3, "-0.5", "0.01")]
-    lines += [(4, "123456789012.5", "9999.99")]
+    lines += [(4, "123456789012.5", "9999.99"), (5, "1e18", "1.00"), (5, "1", "1.00")]
     shop = write_shop(tmp_path, order_lines=[dict(zip(("order_id", "quantity", "price"), line)) for line in lines])
     amounts = quality.reconcile_order_totals(spark, shop).select("order_id", "line_amount")
-    assert [str(amount) for _, amount in rows_of(amounts)] == ["0.00", "0.01", "-0.01", "1234566655557109.88"]
+    assert [str(amount) for _, amount in rows_of(amounts)] == ["0.00", "0.01", "-0.01", "1234566655557109.88", "None"]

@@ -79,7 +79,7 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     corpus = rows.select(*KEY, F.col("text").cast("binary"))
     first_anchor, *longer_anchors = (math.ceil(share * length) for share in ANCHOR_SHARES)
     with scratch_tables(docs.sparkSession) as keep:
-        suspects = keep(_suspect_runs(corpus, length, first_anchor, keep))
+        suspects = _suspect_runs(corpus, length, first_anchor, keep)
         pieces = _cut_pieces(corpus.join(suspects, KEY), length)
         originals = reduce(DataFrame.union, _original_runs(pieces, length, longer_anchors, keep))
         spans = checkpoint(_removed_spans(suspects, originals, length))
@@ -93,10 +93,12 @@ def _suspect_runs(corpus: DataFrame, length: int, anchor_length: int, keep: Keep
         row, start, windows, anchors = _anchored_runs(batch["text"], length, anchor_length)
         return {**{name: batch[name].take(row) for name in KEY}, "start": start, "windows": windows, "anchor": anchors}
 
-    runs = keep(map_texts(corpus, anchor, f"{RUN_SCHEMA}, anchor long"))
-    repeated = keep(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    suspects = runs.join(repeated.hint("shuffle_hash"), "anchor", "left_semi")
-    return suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+    # The anchors of the whole corpus are the largest table, and are gone before the texts are shuffled.
+    with scratch_tables(corpus.sparkSession) as keep_briefly:
+        runs = keep_briefly(map_texts(corpus, anchor, f"{RUN_SCHEMA}, anchor long"))
+        repeated = keep_briefly(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+        suspects = runs.join(repeated.hint("shuffle_hash"), "anchor", "left_semi")
+        return keep(suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")))
 
 
 def _cut_pieces(documents: DataFrame, length: int, anchor_length: int | None = None) -> DataFrame:

@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 from shelfcast.llm import bwt
 from shelfcast.llm.arrays import GOLDEN, flat_bytes, list_array, mix, offsets_of, owners, run_starts
 from shelfcast.llm.corpus import KEY, KEY_SCHEMA, keyed, map_texts
-from shelfcast.session import Keep, checkpoint, scratch_tables
+from shelfcast.session import Keep, checkpoint, scratch_tables, settings
 
 PIECES_PER_BUCKET = 1024
 SHARDS_PER_BUCKET = 4
 # Anchor lengths as shares of the window. The last is the window itself, which no two distinct pieces share.
 ANCHOR_SHARES = (1 / 3, 4 / 5, 1)
 WINDOWS_PER_STEP = 1 << 15
+# Arrow batches lie outside the heap, once in the executor and once in its Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 PLACE = [*KEY, "start"]
 RUN_SCHEMA = f"{KEY_SCHEMA}, start long, windows long"
@@ -78,7 +80,7 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     rows = keyed(docs)
     corpus = rows.select(*KEY, F.col("text").cast("binary"))
     first_anchor, *longer_anchors = (math.ceil(share * length) for share in ANCHOR_SHARES)
-    with scratch_tables(docs.sparkSession) as keep:
+    with scratch_tables(docs.sparkSession) as keep, settings(docs.sparkSession, SMALL_BATCHES):
         suspects = _suspect_runs(corpus, length, first_anchor, keep)
         pieces = _cut_pieces(corpus.join(suspects, KEY), length)
         originals = reduce(DataFrame.union, _original_runs(pieces, length, longer_anchors, keep))

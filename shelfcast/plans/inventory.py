@@ -55,6 +55,7 @@ def sourcing_report(
     Replaces `sourcing_recommendations`, which keeps all trend and offer columns, and returns the main ones.
     """
     shop = Shop(spark, data)
+    # Files are not read back in order, so the stored table and the result are each sorted.
     report = sourcing.rank_sourcing(sourcing.sourcing_report(shop.trends, shop.offers, policy))
     stored = open_store(spark, out).replace(SOURCING_TABLE, report)
     return sourcing.rank_sourcing(stored).select(

@@ -12,3 +12,4 @@ SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS together, a.orders AS orders_
 FROM counted a
 JOIN counted b ON a.order_id = b.order_id AND a.sku < b.sku
 GROUP BY a.sku, b.sku, a.orders, b.orders, a.n
+HAVING together >= 3

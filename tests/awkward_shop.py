@@ -72,7 +72,8 @@ def _order_lines(rng: random.Random) -> list[dict]:
         }
         for _ in range(700)
     ]
-    return [*lines, *lines[:20], {**lines[0], "sku": None, "created_at": "2024-01-07T12:00:00Z"}]
+    sets = [{**lines[1], "order_id": 300 + n, "sku": sku, "quantity": "1"} for n in range(6) for sku in SKUS[: 3 + n]]
+    return [*lines, *lines[:20], *sets, {**lines[0], "sku": None, "created_at": "2024-01-07T12:00:00Z"}]
 
 
 def _some(rng: random.Random, fields: dict) -> dict:
@@ -160,6 +161,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(80)
     ]
     stock = [row for row in stock if row["sku"] not in SKUS[-12:]]
+    stock += [
+        {"sku": SKUS[1 + n % 3], "stock_source": f"store {n}", "on_hand": ("0", "0.1", "-2", "250.3", "90")[n % 5]}
+        for n in range(45)
+    ]
     trends = [
         {
             "sku": _sku(rng, rng.choice(["P4", "P6"])),

@@ -43,7 +43,7 @@ def connect(edges: DataFrame, keep: Keep, roots: DataFrame | None = None) -> Dat
     edges = edges.select("left", "right")
     if roots is None:
         roots = edges.toDF("node", "root").limit(0)
-    else:
+    elif not edges.isEmpty():
         edges = _contract(edges, roots, keep)
     while not edges.isEmpty():
         hooks = edges.groupBy(F.greatest("left", "right").alias("node"))

@@ -57,7 +57,9 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, ord
         classes = profiles.groupBy("digest").agg(first, F.count("*").alias("copies"))
         classes = keep(classes.select("digest", "first.*", "copies"))
 
-        joinable = corpus.join(keep(_screen(profiles, classes, ratio)), KEY).dropDuplicates(KEY)
+        # These keys grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+        undecided = keep(_screen(profiles, classes, ratio)).hint("shuffle_hash")
+        joinable = corpus.join(undecided, KEY).dropDuplicates(KEY)
         sets = keep(_ordered_sets(keep(_shingle(joinable, width)), ratio, orders, keep))
         links, roots = _link(sets, ratio, orders, keep)
         return Groups(checkpoint(_members(profiles, classes, roots, keep)), checkpoint(_name_links(links, classes)))
@@ -122,9 +124,9 @@ def _screen(profiles: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFra
     """The distinct sets that can have a partner.
 
     Most sets have enough tokens of their own to fill a prefix. Counting part of the token space
-    over all sets proves that, and spares them the count of the rest.
+    over all documents proves that, and spares them the count of the rest.
     """
-    tokens = profiles.join(classes, "node", "left_semi").select("node", F.explode("tokens").alias("token"))
+    tokens = profiles.select("node", F.explode("tokens").alias("token"))
     holders = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     own = holders.where(F.col("holders") == 1).groupBy("node").count()
     undecided = (F.col("size") > 0) & (F.coalesce("count", F.lit(0)) <= _slack(F.col("size"), ratio))

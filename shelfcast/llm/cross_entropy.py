@@ -2,7 +2,8 @@
 
 Two n-gram models are counted, one on the target documents and one on the whole corpus. They are
 matched: they have one vocabulary, order and smoothing, and the corpus counts are scaled to the size of
-the target. A document scores low if the target model predicts it better than the corpus model does.
+the target. The vocabulary comes from the corpus, because one chosen from the target would make unknown
+words look rarer there than they are. A document scores low if the target model predicts it better.
 
 The models are as large as the corpus, so they are neither collected nor broadcast. Documents are dealt
 into blocks. Each block sends its distinct n-grams with their counts to hash buckets, which add them
@@ -55,7 +56,7 @@ class _Block:
         keys, which = np.unique(self._hashes, return_inverse=True)
         yield _Grams(keys, np.arange(len(which)), which)
         for length in range(2, order + 1):
-            known = np.where(self.totals(1)[0] >= self._min_count, keys, UNKNOWN)[which]
+            known = np.where(self.totals(1)[-1] >= self._min_count, keys, UNKNOWN)[which]
             ends = np.flatnonzero(np.arange(len(known)) - self.offsets[self.row] >= length - 1)
             found = np.unique(arrays.gram_hashes(known, length)[ends - length + 1], return_inverse=True)
             yield _Grams(found[0], ends, found[1])
@@ -78,7 +79,7 @@ def score_documents(
     """Per row: `doc_id`, `n_tokens`, both models' loss in bits per token, and their difference as `score`.
 
     `targets` holds the `doc_id` of the documents to resemble; null, repeated and unknown ids have no
-    effect. The vocabulary is every lower-cased token that they hold `min_count` times. Each order is
+    effect. The vocabulary is every lower-cased token that occurs `min_count` times. Each order is
     smoothed towards the one below with the weight `smoothing`, and single tokens by adding one. A row is
     judged without its own counts, so that no model recognises it. Copies of it do count, so scores are
     best after deduplication. A null or empty text has null losses and score. Without any target text,
@@ -154,7 +155,7 @@ class _Vocabulary(NamedTuple):
 
 def _describe_vocabulary(word_totals: DataFrame, min_count: int) -> _Vocabulary:
     words = word_totals.select(F.inline(F.arrays_zip(*MODELS)))
-    known = F.col("target") >= min_count
+    known = F.col("background") >= min_count
     unknown = (F.sum(F.when(~known, F.col(model))) for model in MODELS)
     size, *counts = words.agg(F.count_if(known), *map(F.sum, MODELS), *unknown).fillna(0).first()
     return _Vocabulary(size + 1, *np.reshape(counts, (2, len(MODELS), 1)))
@@ -166,7 +167,7 @@ def _score_blocks(blocks, order: int, min_count: int, smoothing: float, vocabula
     def losses(block: _Block) -> np.ndarray:
         longer = block.grams(order)
         words, totals = next(longer), block.totals(1)
-        pooled = np.where(totals[0] >= min_count, np.arange(len(words.keys)), len(words.keys))[words.which]
+        pooled = np.where(totals[-1] >= min_count, np.arange(len(words.keys)), len(words.keys))[words.which]
         seen = scale * block.others(np.hstack([totals, vocabulary.unknown]), words._replace(which=pooled))
         tokens = scale * (vocabulary.tokens - np.diff(block.offsets) * block.counts_for)
         chance = (seen + 1) / (tokens + vocabulary.size)[:, block.row]

@@ -16,7 +16,8 @@ def by_brute_force(rows, target_ids, order, smoothing):
     lowered = ("".join(character.lower()[0] for character in text or "") for _, text in rows)
     words = [re.findall(rb"[0-9a-z\x80-\xff]+|[!-/:-@\[-`{-~]+", text.encode()) for text in lowered]
     in_target = [doc_id is not None and doc_id in target_ids for doc_id, _ in rows]
-    frequency = Counter(word for text, wanted in zip(words, in_target) if wanted for word in text)
+    frequency = Counter(word for text in words for word in text)
+    target_size = sum(len(text) for text, wanted in zip(words, in_target) if wanted)
     vocabulary = {word for word, count in frequency.items() if count >= 2}
     texts = [tuple(word if word in vocabulary else None for word in text) for text in words]
     lengths = range(order + 1)
@@ -24,7 +25,7 @@ def by_brute_force(rows, target_ids, order, smoothing):
 
     def entropies(members):
         model = sum((counts for counts, member in zip(own, members) if member), Counter())
-        scale = frequency.total() / model[()]
+        scale = target_size / model[()]
         for text, counts, member in zip(texts, own, members):
             seen = {gram: (model[gram] - member * count) * scale for gram, count in counts.items()}
             bits = 0.0

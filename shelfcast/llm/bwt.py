@@ -13,14 +13,18 @@ import numpy as np
 from shelfcast.llm.arrays import offsets_of, run_starts
 
 END = 0
+SYMBOL_BITS = 9
+# How many symbols a pass of the merge adds. They are packed into one sort key with the row's place.
+STRIDE = 4
+PLACE_BITS = 63 - STRIDE * SYMBOL_BITS
 
 
 class Merged(NamedTuple):
-    """Shard transforms in one suffix order. Rows are numbered through all shards in turn."""
+    """The suffixes of all shards in one order."""
 
-    interleave: np.ndarray  # The row at each place of the merged order.
-    common: np.ndarray  # How many symbols each place shares with the one before, up to the depth of the merge.
-    previous: np.ndarray  # For each row, the row of the suffix that is one symbol longer.
+    transform: np.ndarray  # The symbol before each suffix.
+    starts: np.ndarray  # Where each suffix starts in the strings laid end to end; -1 for the empty ones.
+    common: np.ndarray  # How many symbols each shares with the one before, up to the depth of the merge.
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -41,52 +45,83 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         reach *= 2
 
 
-def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
+def merge(shards: Sequence[np.ndarray], offsets: np.ndarray, depth: int) -> Merged:
     """Interleave the rows of `shards` so that their suffixes are in order by the first `depth` symbols.
 
-    No suffixes are compared, and no text is needed. Each pass walks the current interleave and deals
-    its rows out by their transform symbol, which makes the order right for one more symbol. Neighbours
-    that come from different blocks of equal prefixes have just been told apart, and the number of
-    the pass is their common prefix length. A row that is alone in its block is not visited again.
+    Only the transforms are needed, and the `offsets` that bound the strings of all shards in turn.
     """
-    symbols = np.concatenate(shards)
-    bounds = offsets_of([len(shard) for shard in shards])
-    following = np.concatenate([np.argsort(shard, kind="stable") + first for shard, first in zip(shards, bounds)])
-    previous = np.empty(len(symbols), np.int32)
-    previous[following] = np.arange(len(symbols), dtype=np.int32)
-
-    initials = symbols[following]
-    interleave = np.argsort(initials, kind="stable").astype(np.int32)
-    strings = np.count_nonzero(initials == END)
-    common = np.where(run_starts(initials[interleave]), 0, depth).astype(np.min_scalar_type(depth))
-    common[:strings] = 0
-
-    places = targets = np.arange(len(symbols))
-    for known in range(1, depth):
-        if not len(places):
-            break
-        rows, opens_block = interleave.take(places), common.take(places) < known
-        dealt = np.argsort(symbols.take(rows), kind="stable")
-        moved = slice(np.searchsorted(targets, strings), None)
-        interleave[targets[moved]] = previous.take(rows).take(dealt[moved])
-
-        split = targets.compress(run_starts(np.cumsum(opens_block, dtype=np.int32).take(dealt)))
-        common[split] = np.minimum(common.take(split), known)
-
-        in_company = ~(opens_block & np.append(opens_block[1:], True))
-        places, targets = places.compress(in_company), targets.compress(in_company.take(dealt))
-    return Merged(interleave, common, previous)
-
-
-def suffix_starts(merged: Merged, offsets: np.ndarray) -> np.ndarray:
-    """For each place of the merged order, where its suffix starts in the strings that `offsets` bounds.
-
-    Empty suffixes get -1. All strings are walked backwards from their end markers at once.
-    """
-    starts = np.full(len(merged.interleave), -1)
-    rows, position, first = merged.interleave[: len(offsets) - 1], offsets[1:], offsets[:-1]
-    while len(rows):
-        unfinished = position > first
-        rows, position, first = merged.previous[rows[unfinished]], position[unfinished] - 1, first[unfinished]
-        starts[rows] = position
-    return starts[merged.interleave]
+    interleave = _Interleave(shards, depth)
+    interleave.refine(1, until=min(depth, STRIDE + depth % STRIDE))
+    interleave.refine(STRIDE, until=depth)
+    return interleave.finish(offsets)
+
+
+class _Interleave:
+    """An order of the rows of several transforms that is right for the first `known` symbols of their suffixes."""
+
+    def __init__(self, shards: Sequence[np.ndarray], depth: int) -> None:
+        self.symbols, self.depth, self.known = np.concatenate(shards), depth, 1
+        bounds = offsets_of([len(shard) for shard in shards])
+        shorter = np.concatenate([np.argsort(shard, kind="stable") + first for shard, first in zip(shards, bounds)])
+        # For each row, the row of its own shard whose suffix is one symbol longer.
+        self.longer = np.empty_like(shorter)
+        self.longer[shorter] = np.arange(len(shorter))
+        self.rows = np.argsort(self.symbols[shorter], kind="stable")
+        initials = self.symbols[shorter[self.rows]]
+        self.common = np.where(run_starts(initials) | (initials == END), 0, depth).astype(np.min_scalar_type(depth))
+
+    def refine(self, stride: int, until: int) -> None:
+        """Make the order right for `until` symbols, `stride` more with each pass. No suffixes are compared.
+
+        A pass walks the interleave and deals the rows out by the symbols that precede them, which gives the
+        order of the longer suffixes. Neighbours that come from different blocks of equal prefixes have just
+        been told apart, so the pass bounds their common prefix. A row that is alone in its block is settled.
+        """
+        if self.known == until:
+            return
+        longer, preceding = np.arange(len(self.rows)), np.zeros(len(self.rows), np.int64)
+        can_grow, is_grown = np.ones(len(longer), bool), np.zeros(len(longer), bool)
+        for step in range(stride):
+            symbols = self.symbols[longer].astype(np.int64)
+            preceding |= symbols << (PLACE_BITS + step * SYMBOL_BITS)
+            can_grow &= symbols != END
+            longer = self.longer[longer]
+        preceding[~can_grow], is_grown[longer[can_grow]] = 0, True
+
+        # Rows at the start of their string are dealt first, and to no place.
+        numbers = places = np.arange(len(longer))
+        targets = np.append(np.full(np.count_nonzero(~can_grow), -1), np.flatnonzero(is_grown[self.rows]))
+        for known in range(self.known, until, stride):
+            rows, opens_block = self.rows.take(places), self.common.take(places) < known
+            dealt = np.sort(preceding.take(rows) | numbers[: len(rows)]) & ((1 << PLACE_BITS) - 1)
+            moved = slice(np.searchsorted(targets, 0), None)
+            self.rows[targets[moved]] = longer.take(rows.take(dealt[moved]))
+
+            blocks = opens_block.astype(np.int32).cumsum(dtype=np.int32).take(dealt[moved])
+            split = targets[moved].compress(run_starts(blocks))
+            self.common[split] = np.minimum(self.common.take(split), known)
+
+            in_company = ~(opens_block & np.append(opens_block, True)[1:])
+            places, targets = places.compress(in_company), targets.compress(in_company.take(dealt))
+        self.known = until
+
+    def finish(self, offsets: np.ndarray) -> Merged:
+        """Locate the rows by walking all strings back from their ends, and make the common prefixes exact."""
+        strings = np.arange(len(offsets) - 1)
+        starts, positions = np.full(len(self.rows), -1), np.empty_like(self.rows)
+        text = np.full_like(self.symbols, END)
+        rows, start = self.rows[: len(strings)], offsets[1:]
+        while len(rows):
+            positions[rows] = start + strings
+            unfinished = start > offsets[strings]
+            rows, start, strings = rows[unfinished], start[unfinished] - 1, strings[unfinished]
+            text[start + strings] = self.symbols[rows]
+            rows = self.longer[rows]
+            starts[rows] = start
+
+        positions, places = positions[self.rows], np.flatnonzero(self.common < self.depth)[1:]
+        for _ in range(STRIDE - 1):
+            own, other = (text.take(positions.take(places - back) + self.common.take(places)) for back in (0, 1))
+            places = places.compress((own == other) & (own != END))
+            self.common[places] += 1
+        return Merged(self.symbols[self.rows], starts[self.rows], self.common)

@@ -171,12 +171,13 @@ def _merge_shards(shards: DataFrame, length: int) -> DataFrame:
         _, doc_key, text_key, start, size = _listed(bucket["pieces"].combine_chunks())
         offsets = offsets_of(size)
         piece = owners(offsets)
-        merged = bwt.merge([np.frombuffer(shard, np.uint16) for shard in bucket["transform"].to_pylist()], length)
+        transforms = [np.frombuffer(shard, np.uint16) for shard in bucket["transform"].to_pylist()]
+        merged = bwt.merge(transforms, offsets, length)
 
         continues = merged.common == length
         in_interval = continues | np.append(continues[1:], False)
         interval = np.cumsum(~continues[in_interval])
-        window = bwt.suffix_starts(merged, offsets)[in_interval]
+        window = merged.starts[in_interval]
         owner, shift = piece[window], start - offsets[:-1]
         by_age = np.lexsort((window + shift[owner], text_key[owner], doc_key[owner], interval))
 

@@ -1,6 +1,6 @@
 """Connected components and tree roots, in a logarithmic number of rounds of joins."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.session import Keep
@@ -9,17 +9,22 @@ from shelfcast.session import Keep
 def find_roots(parents: DataFrame, keep: Keep) -> DataFrame:
     """For a forest given as `node` and `parent`, the `root` and `depth` of every node that has a parent.
 
-    Each round doubles the distance that a node looks up its tree.
+    Each round doubles the distance that a node looks up its tree. Nodes that have reached their root sit
+    out the later rounds, so one long chain does not make all others be joined and written again.
     """
-    reached = keep(parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        above = reached.toDF("root", "higher", "further")
-        progress = Observation()
-        joined = reached.join(above, "root", "left").observe(progress, F.count("further").alias("moved"))
-        depth = F.col("depth") + F.coalesce("further", F.lit(0))
-        reached = keep(joined.select("node", F.coalesce("higher", "root").alias("root"), depth.alias("depth")))
-        if not progress.get["moved"]:
-            return reached
+    pending = keep(parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived"))
+    finished = pending.limit(0)
+    while not pending.isEmpty():
+        above = finished.union(pending).toDF("root", "higher", "further", "arrives")
+        jumped = pending.join(above, "root", "left").select(
+            "node",
+            F.coalesce("higher", "root").alias("root"),
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            F.coalesce("arrives", F.lit(True)).alias("arrived"),
+        )
+        stored = keep(jumped)
+        finished, pending = finished.union(stored.where("arrived")), stored.where("NOT arrived")
+    return finished.drop("arrived")
 
 
 def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ more of them than portions. Where no key is hot the joins are plain, and Spark a
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import quoted_column
@@ -90,15 +90,21 @@ def _tile_grid(left: DataFrame, right: DataFrame, key: str) -> dict[str, Salts]
     sides = left.select(F.xxhash64(key), F.lit(True)).union(right.select(F.xxhash64(key), F.lit(False)))
     counts = (F.greatest(F.count_if(F.col("is_left") == side), F.lit(1)).cast("double") for side in (True, False))
     sizes = sides.toDF("value", "is_left").groupBy("value").agg(*counts).toDF("value", "lefts", "rights")
-    sizes = checkpoint(sizes.withColumn("pairs", F.col("lefts") * F.col("rights")))
-    inputs, total, largest = sizes.selectExpr("sum(lefts + rights)", "sum(pairs)", "max(pairs)").fillna(0).first()
+    totals = Observation()
+    sums = F.expr("sum(lefts + rights) AS inputs"), F.expr("sum(pairs) AS pairs")
+    measured = sizes.withColumn("pairs", F.col("lefts") * F.col("rights")).observe(totals, *sums)
+    # No key beyond these can fill a portion.
+    heaviest = measured.orderBy(F.desc("pairs")).take(_portions(left))
+    if not heaviest:
+        return None
+    inputs, total, largest = totals.get["inputs"], totals.get["pairs"], heaviest[0]["pairs"]
     portion = max(total / _portions(left), MIN_PORTION_ROWS)
     # Adaptive execution sizes tasks by their input, which misleads it where many keys multiply their rows.
     if largest <= portion and total <= max(PORTIONS_PER_TASK * inputs, portion):
         return None
 
     left_parts, right_parts = {}, {}
-    for value, lefts, rights, pairs in sizes.where(F.col("pairs") > portion).collect():
+    for value, lefts, rights, pairs in heaviest:
         tiles = pairs / portion
         left_parts[value] = min(max(math.sqrt(tiles * lefts / rights), 1), tiles)
         right_parts[value] = tiles / left_parts[value]

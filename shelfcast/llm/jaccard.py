@@ -4,9 +4,10 @@ Two similar sets share a token among their first few under any order of all toke
 from the prefixes under the rarest-first order, must also meet in the prefixes of further orders, and
 only then are compared in full (Rong et al., 2013).
 
-Large groups never turn into all their pairs. Equal sets are joined once. Each token first links its
-holders to the most central of them, and afterwards only holders that are still in different
-components are paired. No link that could change a component is skipped.
+Equal sets are joined once, as one class. `jaccard_join` gives every link between classes.
+`jaccard_groups` needs only the components, so there large groups never turn into all their pairs: each
+token first links its holders to the most central of them, and afterwards only holders that are still
+in different components are paired. No link that could change a component is skipped.
 """
 
 import operator
@@ -33,12 +34,35 @@ HOLDERS_PER_TILE = 256
 
 
 class Groups(NamedTuple):
-    """The result of the join."""
+    """The components of the join."""
 
     members: DataFrame  # Per input row: doc_id, n_shingles, component_id, component_size, is_first and the KEY.
     links: DataFrame  # left_id, right_id, jaccard: verified pairs of distinct sets that span every component.
 
 
+class Join(NamedTuple):
+    """All links of the join, with copies folded into classes."""
+
+    members: DataFrame  # Per input row: doc_id, n_shingles, class_id and n_links.
+    links: DataFrame  # left_id, right_id, jaccard: every similar pair of classes once, the smaller id left.
+
+
+def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3) -> Join:
+    """Find all pairs of documents whose shingle sets have a Jaccard similarity of `threshold` or more.
+
+    Sets are those of `jaccard_groups`. Documents with equal sets form a class, whose `class_id` is their
+    smallest id, or null if they have none. `n_links` counts the other rows that a row is similar to,
+    copies and repeats of it included. A null or wordless text is its own class and has no links.
+    There can be as many links as pairs of near copies; to deduplicate, use `jaccard_groups`.
+    """
+    ratio = _checked_ratio(threshold, width, orders)
+    with scratch_tables(docs.sparkSession) as keep:
+        profiles, classes, sets = _prepare(docs, ratio, width, orders, keep)
+        no_roots = sets.select("node", F.col("node").alias("root")).limit(0)
+        links = keep(_verify(_pairs_across_components(_postings(sets), no_roots, ratio, keep), sets, ratio, orders))
+        return Join(checkpoint(_count_links(profiles, classes, links, keep)), checkpoint(_name_links(links, classes)))
+
+
 def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3) -> Groups:
     """Group documents that are connected by shingle sets with a Jaccard similarity of `threshold` or more.
 
@@ -47,20 +71,9 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, ord
     hashes. `component_id` is the smallest id in the component, and null if it has no id at all.
     `is_first` marks that document, with every repeat of its row. `orders` is the number of token orders.
     """
-    if not (0 < threshold <= 1 and width >= 1 and orders >= 1):
-        raise ValueError("threshold must be above 0 and at most 1, and width and orders at least 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    corpus = keyed(docs).drop("document")
+    ratio = _checked_ratio(threshold, width, orders)
     with scratch_tables(docs.sparkSession) as keep:
-        profiles = keep(_profiles(corpus, width, SCREEN_FACTOR * (1 - threshold)))
-        first = F.min(F.struct(*KEY, "doc_id", "node", "size")).alias("first")
-        classes = profiles.groupBy("digest").agg(first, F.count("*").alias("copies"))
-        classes = keep(classes.select("digest", "first.*", "copies"))
-
-        # These keys grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
-        undecided = keep(_screen(profiles, classes, ratio)).hint("shuffle_hash")
-        joinable = corpus.join(undecided, KEY).dropDuplicates(KEY)
-        sets = keep(_ordered_sets(keep(_shingle(joinable, width)), ratio, orders, keep))
+        profiles, classes, sets = _prepare(docs, ratio, width, orders, keep)
         links, roots = _link(sets, ratio, orders, keep)
         return Groups(checkpoint(_members(profiles, classes, roots, keep)), checkpoint(_name_links(links, classes)))
 
@@ -72,6 +85,27 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return firsts.dropDuplicates(KEY).select("document.*")
 
 
+def _checked_ratio(threshold: float, width: int, orders: int) -> Fraction:
+    """The threshold as a fraction, so that pairs right at it are decided in whole numbers."""
+    if not (0 < threshold <= 1 and width >= 1 and orders >= 1):
+        raise ValueError("threshold must be above 0 and at most 1, and width and orders at least 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepare(docs: DataFrame, ratio: Fraction, width: int, orders: int, keep: Keep) -> tuple[DataFrame, ...]:
+    """The profile of each row, the classes of equal sets, and the ordered sets of those that can have a partner."""
+    corpus = keyed(docs).drop("document")
+    profiles = keep(_profiles(corpus, width, SCREEN_FACTOR * (1 - ratio)))
+    first = F.min(F.struct(*KEY, "doc_id", "node", "size")).alias("first")
+    classes = profiles.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    classes = keep(classes.select("digest", "first.*", "copies"))
+
+    # These keys grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    undecided = keep(_screen(profiles, classes, ratio)).hint("shuffle_hash")
+    joinable = corpus.join(undecided, KEY).dropDuplicates(KEY)
+    return profiles, classes, keep(_ordered_sets(keep(_shingle(joinable, width)), ratio, orders, keep))
+
+
 def _shingle_sets(values: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     tokens, offsets = arrays.split_tokens(pc.ascii_lower(values), WORD_BYTES)
@@ -272,6 +306,18 @@ def _members(profiles: DataFrame, classes: DataFrame, roots: DataFrame, keep: Ke
     )
 
 
+def _count_links(profiles: DataFrame, classes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    """Per row, its class and its number of links, which follows from the sizes of the linked classes."""
+    sized = _with_both(links, classes, "copies")
+    ends = F.stack(F.lit(2), "left", "right_copies", "right", "left_copies").alias("node", "partners")
+    linked = sized.select(ends).groupBy("node").agg(F.sum("partners").alias("partners"))
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("partners")).otherwise(0)
+    counted = classes.join(linked, "node", "left").select("digest", "size", "doc_id", n_links)
+    per_class = keep(counted.toDF("digest", "n_shingles", "class_id", "n_links"))
+    return profiles.select("digest", "doc_id").join(per_class, "digest").drop("digest")
+
+
 def _name_links(links: DataFrame, classes: DataFrame) -> DataFrame:
-    named = _with_both(links, classes.withColumnRenamed("doc_id", "id"), "id")
-    return named.select("left_id", "right_id", "jaccard")
+    named = _with_both(links, classes.withColumn("first", F.struct("doc_key", "doc_id")), "first")
+    ends = (pick("left_first", "right_first")["doc_id"] for pick in (F.least, F.greatest))
+    return named.select(*ends, "jaccard").toDF("left_id", "right_id", "jaccard")

@@ -25,8 +25,12 @@ def smallest_reachable(count, edges):
     return labels
 
 
+def in_order(rows):
+    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+
+
 def by_brute_force(rows, percent):
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    rows = in_order(rows)
     sets = [shingles(text) for _, text in rows]
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(rows)), 2))
     links = [(a, b) for a, b, both in pairs if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
@@ -61,6 +65,29 @@ def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, co
         assert similarity == len(left & right) / len(left | right) >= percent / 100
 
 
+@pytest.mark.parametrize("percent", [75, 40])
+def test_the_join_has_every_link_of_all_pairs(spark, as_if_large, monkeypatch, corpus, percent):
+    monkeypatch.setattr(jaccard, "HOLDERS_PER_TILE", 4)
+    rows = [(doc_id, frozenset(shingles(text))) for doc_id, text in in_order(corpus)]
+    classes = {}
+    for doc_id, found in rows:
+        classes.setdefault(found, doc_id)
+
+    def similar(left, right):
+        both = len(left & right)
+        return both > 0 and 100 * both >= percent * (len(left) + len(right) - both)
+
+    def member(row):
+        doc_id, found = row
+        n_links = sum(similar(found, other[1]) for other in rows if other is not row)
+        return doc_id, len(found), classes[found] if found else doc_id, n_links
+
+    join = jaccard.jaccard_join(documents(spark, corpus), percent / 100)
+    assert_same_rows(join.members, map(member, rows))
+    pairs = [pair for pair in itertools.combinations(classes, 2) if similar(*pair)]
+    assert_same_rows(join.links, [(classes[a], classes[b], len(a & b) / len(a | b)) for a, b in pairs])
+
+
 def test_a_large_group_of_near_copies_costs_few_links_per_member(spark):
     chance = random.Random(4)
     original = prose(chance, 200)
@@ -77,8 +104,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(3, text + " more"), (8, None), (9, "")])
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert all(result.isEmpty() for result in jaccard.jaccard_groups(documents(spark, [])))
+@pytest.mark.parametrize("join", [jaccard.jaccard_groups, jaccard.jaccard_join])
+def test_an_empty_table_has_no_members_and_no_links(spark, join):
+    assert all(result.isEmpty() for result in join(documents(spark, [])))
 
 
 def test_a_shuffled_chain_and_random_edges_are_connected(spark):

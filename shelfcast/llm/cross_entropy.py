@@ -17,14 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.corpus import texts
-from shelfcast.session import checkpoint, scratch_tables, shuffle_partitions
+from shelfcast.session import Keep, checkpoint, scratch_tables, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# A block that holds so many times its share is dealt out again.
+CROWDING = 4
 # Tokens are words and runs of ASCII punctuation.
 TOKEN_BYTES = arrays.byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[\x21-\x7E]")
 UNKNOWN = np.uint64(0)
@@ -87,16 +89,9 @@ def score_documents(
     """
     if order < 1 or min_count < 1 or smoothing <= 0:
         raise ValueError("order and min_count must be at least 1, and smoothing above 0")
-    spark = docs.sparkSession
-    corpus = texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    size = corpus.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks = max(math.ceil(size / BLOCK_BYTES), min(shuffle_partitions(spark), size >> 16), 1)
-    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks)).alias("block")
-    dealt = corpus.select(block, "doc_id", "text").groupBy("block")
-    ids = targets.select(F.col("doc_id").cast("long").alias("target_id")).dropna().distinct()
-    inbox = ids.withColumn("block", F.pmod(F.xxhash64("target_id"), F.lit(blocks)))
-
-    with scratch_tables(spark) as keep:
+    with scratch_tables(docs.sparkSession) as keep:
+        documents, inbox, blocks = deal_blocks(docs, targets, keep)
+        dealt = documents.groupBy("block")
         for length in range(1, order + 1):
             requests = _count_blocks(dealt.cogroup(inbox.groupBy("block")), length, min_count, blocks)
             replies = _add_up(requests).withColumn("length", F.lit(length))
@@ -107,6 +102,34 @@ def score_documents(
         return checkpoint(_score_blocks(dealt.cogroup(inbox.groupBy("block")), order, min_count, smoothing, vocabulary))
 
 
+def deal_blocks(docs: DataFrame, targets: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, int]:
+    """The documents with their `block`, each `target_id` with the blocks that need it, and the number of blocks.
+
+    Blocks go by id, so that targets find their documents without a join. Where many rows share an id,
+    or copies have none, the rows of that block are scattered over all blocks. They are stored that
+    way, since every pass must find the same rows in a block.
+    """
+    corpus = texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    size = F.octet_length("text") + 64
+    total = corpus.agg(F.sum(size)).first()[0] or 0
+    blocks = max(math.ceil(total / BLOCK_BYTES), min(shuffle_partitions(docs.sparkSession), total >> 16), 1)
+
+    def dealt_by(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+
+    wanted = targets.select(F.col("doc_id").cast("long").alias("target_id")).dropna().distinct()
+    documents, ids = dealt_by(corpus, F.coalesce("doc_id", F.xxhash64("text"))), dealt_by(wanted, F.col("target_id"))
+    # One long text cannot be split, so it does not make a block crowded.
+    loads = documents.groupBy("block").agg((F.sum(size) - F.max(size)).alias("load"))
+    crowded = keep(loads.where(F.col("load") > CROWDING * BLOCK_BYTES))
+    if crowded.isEmpty():
+        return documents, ids, blocks
+    moved = keep(dealt_by(documents.join(crowded, "block", "left_semi"), F.monotonically_increasing_id()))
+    homes = moved.select(F.col("doc_id").alias("target_id"), "block").distinct()
+    followed = keep(homes.join(wanted, "target_id", "left_semi"))
+    return documents.join(crowded, "block", "left_anti").unionByName(moved), ids.unionByName(followed), blocks
+
+
 def _count_blocks(blocks, length: int, min_count: int, buckets: int) -> DataFrame:
     """Per block and bucket, the distinct n-grams of `length` and their counts for each model."""
 

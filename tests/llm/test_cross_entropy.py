@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from shelfcast.llm import cross_entropy
+from shelfcast.session import scratch_tables
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -59,6 +60,18 @@ def test_scores_equal_those_of_plain_models(spark, monkeypatch, corpus, order):
     assert sum(unseen[n] for n in range(40, 60, 2)) < 0 < sum(unseen[n] for n in range(41, 60, 2))
 
 
+def test_rows_of_one_id_and_nameless_copies_are_spread_over_blocks(spark, as_if_large, monkeypatch, corpus):
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 10_000)
+    chance = random.Random(23)
+    rows = [*corpus[:60], *((2, prose(chance, 30)) for _ in range(300)), *[(None, prose(chance, 30, "bb"))] * 300]
+    docs, targets = documents(spark, rows), documents(spark, [(0, ""), (2, ""), (4, "")])
+    with scratch_tables(spark) as keep:
+        dealt, _, _ = cross_entropy.deal_blocks(docs, targets, keep)
+        assert max(count for _, count in dealt.groupBy("block").count().collect()) < 75
+    scores = cross_entropy.score_documents(docs, targets, smoothing=5.0)
+    assert_same_rows(scores, by_brute_force(rows, [0, 2, 4], 2, 5.0))
+
+
 def test_without_targets_or_documents(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
     scores = cross_entropy.score_documents(docs, nothing).select("doc_id", "score")

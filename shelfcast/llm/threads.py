@@ -1,8 +1,9 @@
 """Rebuilding conversations from mail-style messages that quote each other, with built-in Spark functions only.
 
-A line's quote level is the number of `>` signs before it. A passage is a paragraph at one level; it is
-hashed in lower case and without white space, so that re-wrapping does not change it. Quoted passages
-are joined to the message that first wrote them, which tells whom a message answers.
+A line's quote level is the number of `>` signs before it. A passage is a paragraph at one level or,
+since replies often trim what they quote, one of its longer sentences or lines. It is hashed in lower
+case and without white space, so that re-wrapping does not change it. Quoted passages are joined to the
+message that first wrote them, which tells whom a message answers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from shelfcast.session import Keep, checkpoint, scratch_tables
 QUOTE_MARKS = r"^[ \t>]*"
 # How mail programs end the line that introduces a quote, in English, French, German and Spanish.
 ATTRIBUTION = r"(?iu)\b(wrote|writes|a écrit|schrieb[^:]{0,200}|escribió)\s?:\s*$"
+SENTENCE = r"[^.!?。]+[.!?。]*"
+# Shorter parts of a paragraph, such as "See you soon.", are too common to tell where they come from.
+MIN_EXCERPT_CHARACTERS = 30
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -96,18 +100,33 @@ def _describe(lines: Column) -> Column:
         opening = F.when(continues, "").otherwise(F.concat(F.lit("\n"), line["level"], F.lit(" ")))
         return F.concat(opening, line["letters"])
 
+    def sentences(marked: Column) -> Column:
+        level, letters = _unmark(marked)
+        return F.transform(F.regexp_extract_all(letters, F.lit(SENTENCE), 0), lambda one: F.concat_ws(" ", level, one))
+
     def passage(marked: Column) -> Column:
-        level, letters = F.substring_index(marked, " ", 1), F.substring_index(marked, " ", -1)
+        level, letters = _unmark(marked)
         return F.struct(
             level.cast("int").alias("level"), F.unhex(F.md5(letters)).alias("digest"), F.length(letters).alias("size")
         )
 
+    def with_excerpts(paragraphs: Column) -> Column:
+        single_lines = F.transform(lines, lambda line: F.concat_ws(" ", line["level"], line["letters"]))
+        excerpts = F.concat(F.flatten(F.transform(paragraphs, sentences)), single_lines)
+        telling = F.filter(excerpts, lambda marked: F.length(_unmark(marked)[1]) >= MIN_EXCERPT_CHARACTERS)
+        return F.array_union(paragraphs, telling)
+
     marked = F.regexp_extract_all(F.array_join(F.transform(lines, mark), ""), F.lit(r"\n(\d+ [^\n]+)"), 1)
     own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["text"], "\n")
-    passages = F.transform(F.array_distinct(marked), passage)
+    passages = F.transform(let(marked, with_excerpts), passage)
     return F.struct(F.btrim(own, F.lit(" \t\n")).alias("content"), passages.alias("passages"))
 
 
+def _unmark(marked: Column) -> tuple[Column, Column]:
+    """The level and the letters of a passage, which are carried as one string with a space between them."""
+    return F.substring_index(marked, " ", 1), F.substring_index(marked, " ", -1)
+
+
 def _parents(passages: DataFrame, keep: Keep) -> DataFrame:
     """Per replying `node`, its `parent` and the `level` at which it is quoted."""
     written = passages.where(F.col("level") == 0).groupBy("digest")

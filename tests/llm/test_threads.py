@@ -42,6 +42,17 @@ def test_worked_threads(spark):
     )
 
 
+def test_trimmed_quotes_find_their_message_unless_they_are_too_short(spark):
+    question = "The blue mugs sold out on Monday morning. Shall we\norder another crate from the north depot\nnow? Bye."
+    rows = [
+        (1, 1, "ann", question),
+        (2, 2, "bo", "> Shall we order another crate\n> from the north depot now?\nYes."),
+        (3, 3, "cy", "> order another crate from the north depot\nTwo crates."),
+        (4, 4, "di", "> Something else altogether. Bye.\nWho said so?"),
+    ]
+    assert_same_rows(link(spark, rows).select("message_id", "parent_id"), [(1, None), (2, 1), (3, 1), (4, None)])
+
+
 def test_a_forest_with_a_long_chain_and_a_popular_message_is_recovered(spark, as_if_large):
     chance = random.Random(21)
     parents = [None, *range(39), *[0] * 150, None, None]

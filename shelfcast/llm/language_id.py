@@ -102,7 +102,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The rows of `docs` that are in a learned language by at least `min_score`, with `lang` set to it."""
+    """The rows of `docs` that are in a learned language by at least `min_score`, with `lang` set to it.
+
+    If no language was learned there is nothing to judge by, and all rows with a letter stay as they are.
+    """
+    if not filters.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("document"), _verdict(filters).alias("verdict"))
     accepted = judged.where((F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score))
     document = F.col("document").withField("lang", F.col("verdict.lang_pred"))

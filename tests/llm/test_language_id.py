@@ -63,3 +63,10 @@ def test_without_training_text_or_documents(spark, filters):
     found = language_id.identify_languages(documents(spark, [(1, "words")]), language_id.train_filters(nothing))
     assert_same_rows(found, [(1, "und", 0.0)])
     assert language_id.identify_languages(nothing, filters).isEmpty()
+
+
+def test_an_unlabelled_corpus_loses_only_texts_without_a_letter(spark):
+    docs = documents(spark, [(1, "words", None), (2, "42", None), (3, None, None), (4, "слово", None)], "lang")
+    kept = language_id.keep_identified(docs, language_id.train_filters(docs))
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "lang"), [(1, None), (4, None)])

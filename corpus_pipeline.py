@@ -18,7 +18,8 @@ from shelfcast.sources.warehouse import Warehouse
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, keep those written in one, and set their `lang`.
 
-    Null and empty texts, and those without a letter, are in no language and go.
+    Null and empty texts, and those without a letter, are in no language and go. If no document is
+    labelled, only those go.
     """
     return language_id.keep_identified(docs, language_id.train_filters(docs))
 

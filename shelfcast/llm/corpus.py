@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import key_set
+
 # Identifies and orders documents even where ids repeat or are missing.
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key long, text_key long"
@@ -44,8 +46,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `KEY` is not in `unwanted`."""
-    return keyed(docs).join(unwanted.select(*KEY), KEY, "left_anti").select("document.*")
+    """The rows of `docs` whose `KEY` is not in `unwanted`. They are shuffled only if those keys are many."""
+    return keyed(docs).join(key_set(unwanted.select(*KEY)), KEY, "left_anti").select("document.*")
 
 
 def bounded_slices(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:

@@ -5,6 +5,8 @@ reduced to bottom-k MinHash sketches. As in LSH Ensemble (Zhu et al., 2016), the
 by size, and each partition turns the containment threshold into the lowest Jaccard similarity that a
 hit can have. That fixes how deep into a document's sketch the partition must look: far for small
 items, hardly at all for large ones. Pairs whose sketches meet are verified on their whole sets.
+
+Texts are shuffled only if they have a candidate, as long as the keys of those are few enough to broadcast.
 """
 
 import math
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import KEY, keyed, let, whole_text, without
+from shelfcast.operators.joins import key_set, lookup
 from shelfcast.session import checkpoint
 
 # Kana and Han characters are written without spaces, so each counts as a word.
@@ -39,7 +42,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, threshold: float = 0.75, width: int = 5, miss_rate: float = 1e-6
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds no item."""
-    return without(docs, checkpoint(_matches(docs, items, threshold, width, miss_rate).select(*KEY)))
+    return without(docs, _matches(docs, items, threshold, width, miss_rate))
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -62,10 +65,11 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int, mi
     tests = items.select("item_id", shingle_set(whole_text(), width).alias("wanted")).distinct()
     tests = checkpoint(tests.withColumn("item", F.monotonically_increasing_id())).where(F.size("wanted") > 0)
 
-    candidates = _candidates(corpus, tests, threshold, width, miss_rate)
-    suspects = corpus.join(candidates.groupBy(*KEY).agg(F.collect_set("item").alias("items")), KEY).dropDuplicates(KEY)
-    shingled = suspects.select(*KEY, "doc_id", "items", shingle_set(F.col("text"), width).alias("present"))
-    pairs = shingled.withColumn("item", F.explode("items")).drop("items").join(tests, "item")
+    candidates = checkpoint(_candidates(corpus, tests, threshold, width, miss_rate).distinct())
+    suspects = corpus.join(key_set(candidates.select(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
+    shingled = suspects.select(*KEY, "doc_id", shingle_set(F.col("text"), width).alias("present"))
+    # The short items travel to the documents, so a long document is not copied for each of its candidates.
+    pairs = shingled.join(lookup(candidates, tests, "item", "inner").hint("merge"), KEY)
     size, shared = F.size("wanted"), F.size(F.array_intersect("present", "wanted"))
     return pairs.where(shared / size >= threshold).select(
         *KEY,

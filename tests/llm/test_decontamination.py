@@ -6,8 +6,9 @@ import pytest
 import regex
 
 from shelfcast.llm import decontamination
+from shelfcast.session import checkpoint
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, measured
 
 
 def shingles(text):
@@ -30,6 +31,8 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("broadcast_entries", [10**6, 0])
 def test_matches_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, broadcast_entries):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", broadcast_entries)
+    steps = []
+    monkeypatch.setattr(decontamination, "checkpoint", lambda step: steps.append(step) or checkpoint(step))
     chance = random.Random(14)
     odd = odd_rows(chance)
     texts = [prose(chance, words) for words in (5, 8, 14, 30, 60, 150, 400, 1200) * 3]
@@ -43,7 +46,25 @@ def test_matches_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, broad
     expected = list(by_brute_force(rows, items))
     assert_same_rows(found, expected)
     assert any(row[-1] < 0.8 for row in expected) and {52, 53, 54, 55} <= {row[1] for row in expected}
-    assert not regex.search("Python|Pandas|Arrow", final_plan(found))
+    assert not any(regex.search("Python|Pandas|Arrow", final_plan(step)) for step in (*steps, found))
+
+
+def test_an_item_in_many_documents_and_a_document_with_many_items(spark, as_if_large):
+    chance = random.Random(24)
+    items = [(n, prose(chance, 20)) for n in range(100)]
+    rows = [(n, f"{prose(chance, 30)} {items[0][1] if n % 3 == 0 else ''}") for n in range(600)]
+    rows.append((600, " ".join(text for _, text in items)))
+    found = decontamination.find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, by_brute_force(rows, items))
+
+
+def test_clean_documents_are_not_shuffled(spark):
+    chance = random.Random(25)
+    rows = [(n, prose(chance, 30)) for n in range(2000)]
+    docs, items = checkpoint(documents(spark, rows)), benchmark(spark, rows[:2])
+    with measured(spark) as work:
+        assert decontamination.drop_contaminated(docs, items).count() == len(rows) - 2
+    assert work["shuffled"] < 100
 
 
 def test_contaminated_documents_are_dropped(spark):

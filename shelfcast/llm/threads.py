@@ -2,8 +2,8 @@
 
 A line's quote level is the number of `>` signs before it. A passage is a paragraph at one level or,
 since replies often trim what they quote, one of its longer sentences or lines. It is hashed in lower
-case and without white space, so that re-wrapping does not change it. Quoted passages are joined to the
-message that first wrote them, which tells whom a message answers.
+case and without white space, so that re-wrapping does not change it. Quoted passages are joined, by their
+64-bit hash and their length, to the message that first wrote them, which tells whom a message answers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ ATTRIBUTION = r"(?iu)\b(wrote|writes|a écrit|schrieb[^:]{0,200}|escribió)\s?:\
 SENTENCE = r"[^.!?。]+[.!?。]*"
 # Shorter parts of a paragraph, such as "See you soon.", are too common to tell where they come from.
 MIN_EXCERPT_CHARACTERS = 30
+PASSAGE = ["digest", "size"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parsed = rows.select(node, "role", let(_lines(F.col("text")), _describe).alias("parsed"))
     with scratch_tables(messages.sparkSession) as keep:
         distinct = keep(parsed.dropDuplicates(["node"]).select("node", "role", "parsed.*"))
-        parents = keep(_parents(distinct.select("node", F.inline("passages")), keep))
+        parents = _parents(distinct.select("node", "passages"), keep)
         placed = (
             distinct.select("node")
             .join(find_roots(parents, keep), "node", "left")
@@ -107,7 +108,7 @@ def _describe(lines: Column) -> Column:
     def passage(marked: Column) -> Column:
         level, letters = _unmark(marked)
         return F.struct(
-            level.cast("int").alias("level"), F.unhex(F.md5(letters)).alias("digest"), F.length(letters).alias("size")
+            level.cast("int").alias("level"), F.xxhash64(letters).alias("digest"), F.length(letters).alias("size")
         )
 
     def with_excerpts(paragraphs: Column) -> Column:
@@ -127,11 +128,31 @@ def _unmark(marked: Column) -> tuple[Column, Column]:
     return F.substring_index(marked, " ", 1), F.substring_index(marked, " ", -1)
 
 
-def _parents(passages: DataFrame, keep: Keep) -> DataFrame:
-    """Per replying `node`, its `parent` and the `level` at which it is quoted."""
-    written = passages.where(F.col("level") == 0).groupBy("digest")
+def _parents(messages: DataFrame, keep: Keep) -> DataFrame:
+    """Per replying `node`, its `parent` and the `level` at which it is quoted.
+
+    Every reply of a long thread may repeat its whole history, so most passages are deep quotes. They
+    are looked up only for the replies whose shallowest quotes lead to no parent.
+    """
+    level, nearest = F.col("level"), F.col("nearest")
+    messages = messages.withColumn("nearest", F.array_min(F.array_remove("passages.level", 0)))
+
+    def passages(of: DataFrame, wanted: Column) -> DataFrame:
+        return of.select("node", "nearest", F.inline("passages")).where(wanted)
+
+    written = passages(messages, level == 0).groupBy(*PASSAGE)
     origins = keep(written.agg(F.min("node").alias("parent"), F.count("*").alias("writers")))
-    quoted = passages.where(F.col("level") > 0).join(origins, "digest").where(F.col("parent") < F.col("node"))
+    direct = keep(_most_quoted(passages(messages, level == nearest), origins))
+    nested = messages.where(F.array_max("passages.level") > nearest)
+    orphans = keep(nested.select("node").join(direct, "node", "left_anti"))
+    if orphans.isEmpty():
+        return direct
+    deeper = passages(nested.join(orphans, "node", "left_semi"), level > nearest)
+    return direct.union(keep(_most_quoted(deeper, origins)))
+
+
+def _most_quoted(quotes: DataFrame, origins: DataFrame) -> DataFrame:
+    quoted = quotes.join(origins, PASSAGE).where(F.col("parent") < F.col("node"))
     weight = F.sum((F.col("size") / F.col("writers")).cast("decimal(28, 12)")).alias("weight")
     votes = quoted.groupBy("node", "parent", "level").agg(weight)
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "weight", "parent", "level")).alias("best")

@@ -5,7 +5,7 @@ import textwrap
 
 from shelfcast.llm import threads
 from tests.llm.corpora import prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 
 def link(spark, rows):
@@ -73,5 +73,17 @@ def test_a_forest_with_a_long_chain_and_a_popular_message_is_recovered(spark, as
     assert [len(record.messages) for record in records[:3]] == [64, 64, 62]
 
 
+def test_quoted_history_is_shuffled_only_for_replies_to_lost_messages(spark, as_if_large):
+    chance = random.Random(26)
+    history = "\n\n".join(prose(chance, 6) for _ in range(200))
+    deep = textwrap.indent(history, ">> ", lambda line: True)
+    rows = [(0, 0, "ann", history), (1, 1, "bo", "Any news?"), (2, 2, "cy", f"{deep}\n> A lost question.\nNo.")]
+    rows += [(n, n, "di", f"{deep}\n> Any news?\nAnswer {n}.") for n in range(3, 103)]
+    with measured(spark) as work:
+        parents = link(spark, rows).select("message_id", "parent_id", "quote_level")
+    assert_same_rows(parents, [(0, None, None), (1, None, None), (2, 0, 2), *((n, 1, 1) for n in range(3, 103))])
+    assert work["shuffled"] < 100 * 200 / 4
+
+
 def test_no_messages_give_no_conversations(spark):
     assert threads.chat_records(link(spark, [])).isEmpty()

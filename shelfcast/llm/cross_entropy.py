@@ -110,17 +110,18 @@ def deal_blocks(docs: DataFrame, targets: DataFrame, keep: Keep) -> tuple[DataFr
     way, since every pass must find the same rows in a block.
     """
     corpus = texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    size = F.octet_length("text") + 64
-    total = corpus.agg(F.sum(size)).first()[0] or 0
+    identity = F.coalesce("doc_id", F.xxhash64("text"))
+    sizes = keep(corpus.select(identity.alias("identity"), (F.octet_length("text") + 64).alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     blocks = max(math.ceil(total / BLOCK_BYTES), min(shuffle_partitions(docs.sparkSession), total >> 16), 1)
 
     def dealt_by(rows: DataFrame, key: Column) -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
 
     wanted = targets.select(F.col("doc_id").cast("long").alias("target_id")).dropna().distinct()
-    documents, ids = dealt_by(corpus, F.coalesce("doc_id", F.xxhash64("text"))), dealt_by(wanted, F.col("target_id"))
+    documents, ids = dealt_by(corpus, identity), dealt_by(wanted, F.col("target_id"))
     # One long text cannot be split, so it does not make a block crowded.
-    loads = documents.groupBy("block").agg((F.sum(size) - F.max(size)).alias("load"))
+    loads = dealt_by(sizes, F.col("identity")).groupBy("block").agg((F.sum("size") - F.max("size")).alias("load"))
     crowded = keep(loads.where(F.col("load") > CROWDING * BLOCK_BYTES))
     if crowded.isEmpty():
         return documents, ids, blocks

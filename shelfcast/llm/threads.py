@@ -2,8 +2,10 @@
 
 A line's quote level is the number of `>` signs before it. A passage is a paragraph at one level or,
 since replies often trim what they quote, one of its longer sentences or lines. It is hashed in lower
-case and without white space, so that re-wrapping does not change it. Quoted passages are joined, by their
-64-bit hash and their length, to the message that first wrote them, which tells whom a message answers.
+case and without white space, so that re-wrapping does not change it. Quotes are joined, by their 64-bit
+hash and their length, to the message that wrote them, which tells whom a message answers: first as a whole,
+with the quotes nested in them, and then passage by passage. Writers are reduced to one row per key before
+each join, so a common text never pairs all its writers with all the replies to it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,16 +35,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     The parent is the earlier message quoted at the shallowest level, so a reply to a lost message
     joins the one before. Among several, the one with the most quoted text wins, and then the latest.
-    Text that several messages wrote counts for the first of them, divided by their number. Messages
-    are ordered by `sent_at` and then id, nulls first; both may be of any sortable type. A message that
-    quotes nothing known starts a conversation. A null text is empty, and repeated rows count once.
+    Text that several messages wrote counts for the one that agrees with the whole quote, nested quotes
+    included. If none does, the passage of the quote that the fewest of them hold tells them apart.
+    Where that leaves several, the text counts for the first of them, divided by their number.
+
+    Messages are ordered by `sent_at` and then id, nulls first; both may be of any sortable type. A message
+    that quotes nothing known starts a conversation. A null text is empty, and repeated rows count once.
     """
     rows = messages.select("sent_at", "message_id", "role", whole_text().alias("text"))
     node = F.struct("sent_at", "message_id", F.xxhash64("role", "text").alias("variant")).alias("node")
     parsed = rows.select(node, "role", let(_lines(F.col("text")), _describe).alias("parsed"))
     with scratch_tables(messages.sparkSession) as keep:
         distinct = keep(parsed.dropDuplicates(["node"]).select("node", "role", "parsed.*"))
-        parents = _parents(distinct.select("node", "passages"), keep)
+        parents = _parents(distinct.select("node", "layers", "passages"), keep)
         placed = (
             distinct.select("node")
             .join(find_roots(parents, keep), "node", "left")
@@ -93,7 +98,16 @@ def _lines(text: Column) -> Column:
 
 
 def _describe(lines: Column) -> Column:
-    """A message's own `content`, and the `level`, `digest` and `size` of each of its distinct `passages`."""
+    """A message's own `content`, and the `level`, `digest` and `size` of its `layers` and its distinct `passages`.
+
+    A layer is all the text at one level. Layers are listed from the shallowest down.
+    """
+
+    def layer(level: Column) -> Column:
+        def hashed(letters: Column) -> Column:
+            return F.struct(level.alias("level"), F.xxhash64(letters).alias("digest"), F.length(letters).alias("size"))
+
+        return let(F.array_join(F.filter(lines, lambda line: line["level"] == level)["letters"], ""), hashed)
 
     def mark(line: Column, number: Column) -> Column:
         before = F.get(lines, number - 1)
@@ -120,7 +134,9 @@ def _describe(lines: Column) -> Column:
     marked = F.regexp_extract_all(F.array_join(F.transform(lines, mark), ""), F.lit(r"\n(\d+ [^\n]+)"), 1)
     own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["text"], "\n")
     passages = F.transform(let(marked, with_excerpts), passage)
-    return F.struct(F.btrim(own, F.lit(" \t\n")).alias("content"), passages.alias("passages"))
+    levels = F.array_distinct(F.filter(lines, lambda line: line["letters"] != "")["level"])
+    layers = F.transform(F.sort_array(levels), layer)
+    return F.struct(F.btrim(own, F.lit(" \t\n")).alias("content"), layers.alias("layers"), passages.alias("passages"))
 
 
 def _unmark(marked: Column) -> tuple[Column, Column]:
@@ -131,29 +147,87 @@ def _unmark(marked: Column) -> tuple[Column, Column]:
 def _parents(messages: DataFrame, keep: Keep) -> DataFrame:
     """Per replying `node`, its `parent` and the `level` at which it is quoted.
 
-    Every reply of a long thread may repeat its whole history, so most passages are deep quotes. They
-    are looked up only for the replies whose shallowest quotes lead to no parent.
+    Passages are looked up only for the replies whose quote matches no message as a whole. Every reply of
+    a long thread may repeat its whole history, so most passages are deep quotes. They are needed only
+    where the shallowest quotes lead to several writers or to none.
     """
     level, nearest = F.col("level"), F.col("nearest")
-    messages = messages.withColumn("nearest", F.array_min(F.array_remove("passages.level", 0)))
-
-    def passages(of: DataFrame, wanted: Column) -> DataFrame:
-        return of.select("node", "nearest", F.inline("passages")).where(wanted)
-
-    written = passages(messages, level == 0).groupBy(*PASSAGE)
-    origins = keep(written.agg(F.min("node").alias("parent"), F.count("*").alias("writers")))
-    direct = keep(_most_quoted(passages(messages, level == nearest), origins))
-    nested = messages.where(F.array_max("passages.level") > nearest)
+    messages = messages.withColumn("nearest", F.array_min(F.array_remove("layers.level", 0)))
+    replies = messages.where(nearest.isNotNull())
+    whole = keep(_quoted_whole(replies, messages))
+    unmatched = keep(replies.select("node").join(whole, "node", "left_anti"))
+    if unmatched.isEmpty():
+        return whole
+
+    # Passages that were written by the very same messages have the same `circle`.
+    first, writers = F.min("node"), F.count("*")
+    circle = F.xxhash64(first, writers, F.bit_xor(F.xxhash64("node"))).alias("circle")
+    written = _passages(messages, level == 0).groupBy(*PASSAGE)
+    origins = keep(written.agg(first.alias("parent"), writers.alias("writers"), circle))
+    replies = replies.join(unmatched, "node", "left_semi")
+    direct = keep(_most_quoted(_passages(replies, level == nearest), origins, messages, keep))
+    nested = replies.where(F.array_max("layers.level") > nearest)
     orphans = keep(nested.select("node").join(direct, "node", "left_anti"))
     if orphans.isEmpty():
-        return direct
-    deeper = passages(nested.join(orphans, "node", "left_semi"), level > nearest)
-    return direct.union(keep(_most_quoted(deeper, origins)))
+        return whole.union(direct)
+    deeper = _passages(messages.join(orphans, "node", "left_semi"), level > nearest)
+    return whole.union(direct).union(keep(_most_quoted(deeper, origins, messages, keep)))
+
 
+def _passages(messages: DataFrame, wanted: Column) -> DataFrame:
+    return messages.select("node", "nearest", F.inline("passages")).where(wanted)
 
-def _most_quoted(quotes: DataFrame, origins: DataFrame) -> DataFrame:
-    quoted = quotes.join(origins, PASSAGE).where(F.col("parent") < F.col("node"))
-    weight = F.sum((F.col("size") / F.col("writers")).cast("decimal(28, 12)")).alias("weight")
+
+def _quoted_whole(replies: DataFrame, messages: DataFrame) -> DataFrame:
+    """The parents whose own text and quotes equal what a reply quotes, as far down as the reply goes.
+
+    A message of which the reply leaves nothing out comes before one that has deeper quotes.
+    """
+    layers, nearest, node = F.col("layers"), F.col("nearest"), F.col("node")
+
+    def key(of: Column) -> list[Column]:
+        return [F.xxhash64(of).alias("digest"), F.aggregate(of["size"], F.lit(0), lambda a, b: a + b).alias("size")]
+
+    tops = messages.select("node", "layers", F.posexplode("layers.level").alias("last", "level"))
+    is_complete = (F.col("last") + 1 == F.size(layers)).alias("is_complete")
+    written = tops.select("node", is_complete, *key(F.slice(layers, 1, F.col("last") + 1))).groupBy(*PASSAGE)
+    origins = written.agg(F.min(node).alias("first"), F.min(F.when(F.col("is_complete"), node)).alias("complete"))
+
+    quoted = F.filter(layers, lambda layer: layer["level"] > 0)
+    unquoted = F.transform(quoted, lambda layer: layer.withField("level", layer["level"] - nearest))
+    matched = replies.select("node", "nearest", *key(unquoted)).join(origins, PASSAGE).where(F.col("first") < node)
+    parent = F.when(F.col("complete") < node, F.col("complete")).otherwise(F.col("first"))
+    return matched.select("node", parent.alias("parent"), nearest.alias("level"))
+
+
+def _most_quoted(quotes: DataFrame, origins: DataFrame, messages: DataFrame, keep: Keep) -> DataFrame:
+    known = quotes.join(origins, PASSAGE).where(F.col("parent") < F.col("node"))
+    quoted = keep(known.groupBy("node", "level", "circle", "parent", "writers").agg(F.sum("size").alias("amount")))
+    shared = quoted.where(F.col("writers") > 1)
+    if not shared.isEmpty():
+        quoted = quoted.where(F.col("writers") == 1).unionByName(_tell_writers_apart(shared, origins, messages))
+    weight = F.sum((F.col("amount") / F.col("writers")).cast("decimal(28, 12)")).alias("weight")
     votes = quoted.groupBy("node", "parent", "level").agg(weight)
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "weight", "parent", "level")).alias("best")
     return votes.groupBy("node").agg(best).select("node", "best.parent", "best.level")
+
+
+def _tell_writers_apart(shared: DataFrame, origins: DataFrame, messages: DataFrame) -> DataFrame:
+    """Narrow the `parent` and the `writers` of `shared` quotes by the passages quoted beside and below them.
+
+    What a writer has at one level, a reply to it has so many levels below the shared text. That text is
+    itself among the clues, so a quote that nothing else decides keeps its first writer.
+    """
+    clue = ["circle", "level", *PASSAGE]
+    disputed = origins.where(F.col("writers") > 1).join(shared.select("circle").distinct(), "circle", "left_semi")
+    members = _passages(messages, F.col("level") == 0).join(disputed, PASSAGE).select("node", "circle").distinct()
+    held = members.join(messages, "node").select("node", "circle", F.inline("passages"))
+    holders = held.groupBy(*clue).agg(F.min("node").alias("parent"), F.count("*").alias("writers"))
+
+    quote = ["node", "circle", "top", "amount"]
+    beside = shared.withColumnRenamed("level", "top").join(messages, "node").select(*quote, F.inline("passages"))
+    clues = beside.withColumn("level", F.col("level") - F.col("top")).where(F.col("level") >= 0)
+    matched = clues.join(holders, clue).where(F.col("parent") < F.col("node"))
+    rarest = F.min(F.struct("writers", (-F.col("size")).alias("brevity"), "parent")).alias("rarest")
+    narrowed = matched.groupBy(*quote).agg(rarest).select(*quote, "rarest.parent", "rarest.writers")
+    return narrowed.withColumnRenamed("top", "level")

@@ -53,6 +53,53 @@ def test_trimmed_quotes_find_their_message_unless_they_are_too_short(spark):
     assert_same_rows(link(spark, rows).select("message_id", "parent_id"), [(1, None), (2, 1), (3, 1), (4, None)])
 
 
+def test_conversations_that_share_turns_stay_apart(spark, as_if_large):
+    # These chat turns are made up for the test.
+    chats = [
+        ["Mugs?", "Sold out.", "Thanks!", "Try Monday."],
+        ["Plates?", "In stock.", "Thanks!", "Aisle two."],
+        ["Mugs?", "In stock.", "Thanks!", "Aisle five."],
+        ["Bowls?", "In stock.", "Thanks!", "Aisle six."],
+        ["Thanks!", "What for?"],
+    ]
+    rows, expected = [], []
+    for number, chat in enumerate(chats):
+        quoted = ""
+        for n, turn in enumerate(chat, 10 * number):
+            rows.append((n, n, "user", quoted + turn))
+            # Messages 0 and 20 are equal and quote nothing, so the reply to either goes to the first.
+            expected.append((n, (0 if n == 21 else n - 1) if quoted else None))
+            quoted = textwrap.indent(quoted + turn, "> ") + "\n"
+    assert_same_rows(link(spark, rows).select("message_id", "parent_id"), expected)
+
+
+def test_trimmed_quotes_tell_the_writers_of_a_shared_turn_apart(spark, as_if_large):
+    # These chat turns are made up for the test.
+    canned = "We have passed your question on to the depot and will be in touch."
+    texts = [
+        ("Mugs?\n\nThe blue ones.", None),
+        (f"> Mugs?\n>\n> The blue ones.\n{canned}\n\nAnn\n\nNorth depot", 0),
+        ("Plates?\n\nThe flat ones.", None),
+        (f"> Plates?\n>\n> The flat ones.\n{canned}\n\nBo\n\nSouth depot", 2),
+        (f">> Plates?\n> {canned}\nThe nested quote decides.", 3),
+        (f"> {canned}\n>\n> Bo\nThe signature decides.", 3),
+        (f">>> Plates?\n>> {canned}\n> A lost message.\nThe deepest quote decides.", 3),
+        (f"> {canned}\nNothing decides.", 1),
+    ]
+    turns = link(spark, [(n, n, "user", text) for n, (text, _) in enumerate(texts)])
+    assert_same_rows(turns.select("message_id", "parent_id"), [(n, parent) for n, (_, parent) in enumerate(texts)])
+
+
+def test_the_writers_of_a_common_turn_are_not_paired_with_all_its_replies(spark, as_if_large):
+    # These chat turns are made up for the test.
+    chat = ["Question {0}?", "> Question {0}?\nThanks!\n\nBye.", ">> Question {0}?\n> Thanks!\nAnswer {0}."]
+    rows = [(n, n, "user", chat[n % 3].format(n // 3)) for n in range(3000)]
+    with measured(spark) as work:
+        turns = link(spark, rows).select("message_id", "conversation_id", "position")
+    assert_same_rows(turns, [(n, n - n % 3, n % 3) for n in range(3000)])
+    assert work["shuffled"] < 1000 * 1000 / 4
+
+
 def test_a_forest_with_a_long_chain_and_a_popular_message_is_recovered(spark, as_if_large):
     chance = random.Random(21)
     parents = [None, *range(39), *[0] * 150, None, None]

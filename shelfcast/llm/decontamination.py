@@ -10,6 +10,7 @@ Texts are shuffled only if they have a candidate, as long as the keys of those a
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def find_contamination(
     """One row per document and item (`item_id`, `text`) whose `containment` in it reaches `threshold`.
 
     Also gives the item's `n_shingles` and how many are `n_shared`. Words are runs of letters and digits
-    in lower case, so layout and punctuation hide nothing. A text of fewer than `width` words is one
-    shingle, so such an item matches only documents of exactly its words. Null and wordless texts
+    in lower case, so layout and punctuation hide nothing. An item of fewer than `width` words is one
+    shingle, which is found wherever its words stand together in a document. Null and wordless texts
     match nothing, and repeated rows are reported once. A pair right at the threshold is overlooked
     with a chance below `miss_rate`, and a reported pair is never wrong.
     """
@@ -45,29 +46,36 @@ def drop_contaminated(
     return without(docs, _matches(docs, items, threshold, width, miss_rate))
 
 
-def shingle_set(text: Column, width: int) -> Column:
-    """The distinct hashes of the word shingles of `text` in ascending order, so that any prefix is a sketch."""
+def shingle_set(text: Column, *widths: int) -> Column:
+    """The distinct hashes of the word shingles of all `widths` in ascending order, so that any prefix is a sketch."""
 
-    def shingles(words: Column) -> Column:
+    def shingles(words: Column, width: int) -> Column:
         count = F.size(words)
         starts = F.sequence(F.lit(0), F.greatest(count - width, F.lit(0)))
         hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
         return F.when(count > 0, hashes).otherwise(F.array())
 
-    words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    return F.sort_array(F.array_distinct(let(words, shingles)))
+    hashes = let(_words(text), lambda words: F.concat(*(shingles(words, width) for width in widths)))
+    return F.sort_array(F.array_distinct(hashes))
+
+
+def _words(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
 
 def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and width >= 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and width be at least 1")
     corpus = keyed(docs).drop("document")
-    tests = items.select("item_id", shingle_set(whole_text(), width).alias("wanted")).distinct()
+    own_width = F.least(F.size(_words(whole_text())), F.lit(width)).alias("width")
+    tests = items.select("item_id", own_width, shingle_set(whole_text(), width).alias("wanted")).distinct()
     tests = checkpoint(tests.withColumn("item", F.monotonically_increasing_id())).where(F.size("wanted") > 0)
+    # Documents are cut into shingles of every width that some item has: at most `width` of them.
+    widths = sorted(tests.agg(F.collect_set("width")).first()[0]) or [width]
 
-    candidates = checkpoint(_candidates(corpus, tests, threshold, width, miss_rate).distinct())
+    candidates = checkpoint(_candidates(corpus, tests, threshold, widths, miss_rate).distinct())
     suspects = corpus.join(key_set(candidates.select(*KEY)), KEY, "left_semi").dropDuplicates(KEY)
-    shingled = suspects.select(*KEY, "doc_id", shingle_set(F.col("text"), width).alias("present"))
+    shingled = suspects.select(*KEY, "doc_id", shingle_set(F.col("text"), *widths).alias("present"))
     # The short items travel to the documents, so a long document is not copied for each of its candidates.
     pairs = shingled.join(lookup(candidates, tests, "item", "inner").hint("merge"), KEY)
     size, shared = F.size("wanted"), F.size(F.array_intersect("present", "wanted"))
@@ -81,7 +89,9 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int, mi
     )
 
 
-def _candidates(corpus: DataFrame, tests: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
+def _candidates(
+    corpus: DataFrame, tests: DataFrame, threshold: float, widths: Sequence[int], miss_rate: float
+) -> DataFrame:
     """The documents and items whose sketches share a value.
 
     The smallest hash that a true pair shares is missed only if it lies beyond the item's sketch or
@@ -102,7 +112,8 @@ def _candidates(corpus: DataFrame, tests: DataFrame, threshold: float, width: in
     if entries <= MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
 
-    sets = corpus.select(*KEY, shingle_set(F.col("text"), width).alias("present")).withColumn("size", F.size("present"))
+    present = shingle_set(F.col("text"), *widths).alias("present")
+    sets = corpus.select(*KEY, present).withColumn("size", F.size("present"))
     sketch = F.slice("present", 1, document_depth(F.col("size"), F.lit(lowest or 1.0)))
     met = sets.select(*KEY, "size", F.posexplode(sketch).alias("rank", "value")).join(index, "value")
     return met.where(F.col("rank") < document_depth(F.col("size"), F.col("partition"))).select(*KEY, "item")

@@ -11,14 +11,14 @@ from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, final_plan, measured
 
 
-def shingles(text):
+def shingles(text, widths=(5,)):
     words = regex.findall(r"\p{Han}|[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for width in widths for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 def by_brute_force(rows, items):
     tests = [(item_id, shingles(text)) for item_id, text in set(items)]
-    for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in set(rows)):
+    for doc_id, present in ((doc_id, shingles(text, range(1, 6))) for doc_id, text in set(rows)):
         for item_id, wanted in tests:
             if wanted and (shared := len(wanted & present)) >= 0.75 * len(wanted):
                 yield doc_id, item_id, len(wanted), shared, shared / len(wanted)
@@ -58,6 +58,16 @@ def test_an_item_in_many_documents_and_a_document_with_many_items(spark, as_if_l
     assert_same_rows(found, by_brute_force(rows, items))
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    chance = random.Random(27)
+    items = benchmark(spark, enumerate(["mugs", "blue mugs", "six blue mugs", "six blue mugs left", "mugs blue"]))
+    long_text = f"{prose(chance, 3000)} Six BLUE\nmugs, left! {prose(chance, 3000)}"
+    docs = documents(spark, [(1, long_text), (2, "no blue mugs"), (3, "six blue jugs left on the shelf")])
+    found = [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0), (2, 1)]
+    assert_same_rows(decontamination.find_contamination(docs, items), [(*pair, 1, 1, 1.0) for pair in found])
+    assert_same_rows(decontamination.drop_contaminated(docs, items).select("doc_id"), [(3,)])
+
+
 def test_clean_documents_are_not_shuffled(spark):
     chance = random.Random(25)
     rows = [(n, prose(chance, 30)) for n in range(2000)]

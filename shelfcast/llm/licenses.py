@@ -2,8 +2,9 @@
 
 Templates use the SPDX markup. `<<beginOptional>>` and `<<endOptional>>` enclose wording that may be
 absent, and may nest. `<<var;match="...">>` is a replaceable region: one of the listed wordings if its
-pattern is a plain choice such as `a|b c`, and any few words otherwise. All other words are mandatory
-and must match exactly, apart from ASCII case, punctuation and layout.
+pattern is a plain choice such as `a|b c`, as many words as can fit a length such as `.{0,20}`, and any
+number of words otherwise. All other words are mandatory and must match exactly, apart from ASCII case,
+punctuation and layout.
 """
 
 import re
@@ -21,7 +22,6 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WORD_BYTES = arrays.byte_classes(WORD.pattern)
 MARKUP = re.compile(r'<<(beginOptional|endOptional|var)((?:"[^"]*"|[^">])*)>>')
 PLAIN_CHOICE = re.compile(r"(?:[\w ,|/-]|\\\W)+")
-REPLACEABLE_WORDS = 30
 ANY_WORD = b""
 
 MATCHES = pa.list_(pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_name": pa.bool_()}))
@@ -37,6 +37,7 @@ class Automaton:
     def __init__(self, template: str) -> None:
         self.moves: list[dict[bytes, set[int]]] = [{}]
         self.mandatory: set[bytes] = set()
+        self.loops: set[int] = set()
         states, skipped = {0}, []
         parts = [*MARKUP.split(template), None, None]
         for wording, tag, attributes in zip(parts[::3], parts[1::3], parts[2::3]):
@@ -56,19 +57,35 @@ class Automaton:
         self.accepting = states
 
     def matches(self, words: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
-        """For each word at which the template matches, that place and the end of the longest match."""
-        for start, first in enumerate(words):
-            if first not in self.moves[0] and ANY_WORD not in self.moves[0]:
+        """For each word at which the template matches, that place and the end of the longest match.
+
+        An unbounded region stops growing once the rest of the template has matched, so a notice does not
+        run on into the next one. If no mandatory wording follows it, it takes the rest of the text.
+        Starts that have reached the same states go on together, so the text is read only once.
+        """
+        runs: dict[frozenset[int], list[int]] = {}
+        ends: dict[int, int] = {}
+        openings = self.moves[0]
+        for position, word in enumerate(words):
+            if word in openings or ANY_WORD in openings:
+                runs[frozenset({0})] = [position]
+            elif not runs:
                 continue
-            states, position, end = {0}, start, None
-            while states and position < len(words):
-                options = words[position], ANY_WORD
-                states = {after for state in states for word in options for after in self.moves[state].get(word, ())}
-                position += 1
-                if states & self.accepting:
-                    end = position
-            if end:
-                yield start, end
+            before, runs, options = runs, {}, (word, ANY_WORD)
+            for states, starts in before.items():
+                states = {after for state in states for read in options for after in self.moves[state].get(read, ())}
+                accepted = states & self.accepting
+                if accepted & self.loops:
+                    ends.update(dict.fromkeys(starts, len(words)))
+                    continue
+                if accepted:
+                    ends.update(dict.fromkeys(starts, position + 1))
+                    # States are numbered in the order of the template.
+                    passed = max((loop for loop in self.loops if loop < max(accepted)), default=0)
+                    states = {state for state in states if state > passed}
+                if states and (joined := runs.setdefault(frozenset(states), starts)) is not starts:
+                    joined.extend(starts)
+        yield from sorted(ends.items())
 
     def _append(self, states: set[int], words: Iterable[bytes]) -> set[int]:
         for word in words:
@@ -84,7 +101,12 @@ class Automaton:
             return set().union(*(self._append(states, _words(choice)) for choice in pattern.split("|")))
         reached = set(states) if re.fullmatch(pattern, "") else set()
         characters = re.fullmatch(r"\.\{\d*,(\d+)\}", pattern)
-        for _ in range((int(characters[1]) + 1) // 2 if characters else REPLACEABLE_WORDS):
+        if not characters:
+            (loop,) = self._append(states, [ANY_WORD])
+            self.moves[loop][ANY_WORD] = {loop}
+            self.loops.add(loop)
+            return reached | {loop}
+        for _ in range((int(characters[1]) + 1) // 2):
             states = self._append(states, [ANY_WORD])
             reached |= states
         return reached

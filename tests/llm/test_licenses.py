@@ -61,6 +61,27 @@ def test_names_are_found_wherever_their_words_stand_together(spark):
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("count", [3, 31, 5000])
+def test_a_list_of_holders_may_have_any_length(spark, count):
+    # The holders are made up for the test.
+    holders = ", ".join(f"Holder{n}" for n in range(count))
+    clauses = licenses.MARKUP.sub("", license_templates.BSD)
+    two = f'{clauses} THIS SOFTWARE IS PROVIDED BY {holders} "AS IS"'
+    three = f"""{clauses} * Neither the name of {holders} nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    text, expected = "", []
+    for label, notice in [("bsd-2-clause", two), ("bsd-3-clause", three)] * 2:
+        expected.append((label, len(words(text)), len(words(text + notice))))
+        text += f"{notice} Leave this line as is. "
+    assert [match[:3] for match in licenses.scan_licenses(documents(spark, [(1, text)])).first().matches] == expected
+
+
+def test_unbounded_regions_that_are_never_closed():
+    assert list(licenses.Automaton(TEMPLATE).matches(words("Copyright Ada. " * 50_000))) == []
+    open_ended = licenses.Automaton('Written by <<var;match=".+">>')
+    assert list(open_ended.matches(words("Written by" + " Ada" * 40))) == [(0, 42)]
+
+
 def test_notices_add_their_own_labels(spark):
     labels = {
         "Licensed under the Apache License, Version 2.0.": {"apache", "apache-2.0"},

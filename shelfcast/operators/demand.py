@@ -13,7 +13,7 @@ from shelfcast.functions.parsing import order_time_text
 from shelfcast.operators.cleaning import dated_lines, is_text, money, order_time, product_sales
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.policy import DEFAULT_POLICY, Policy
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, tasks_for
 
 
 def by_day() -> WindowSpec:
@@ -127,15 +127,24 @@ def units_between(first: int, last: int) -> Column:
     return or_zero(F.sum("y").over(Window.partitionBy("sku").orderBy("day_no").rangeBetween(first, last)))
 
 
+def _calendar_rows(daily: DataFrame) -> int:
+    """How many dates lie between each product's first sale and the shop's last, over all products."""
+    day_no = F.unix_date("ds")
+    products = daily.groupBy("sku").agg(F.min(day_no).alias("first"), F.max(day_no).alias("last"))
+    return products.agg(F.count("*") * (F.max("last") + 1) - F.sum("first")).first()[0] or 0
+
+
 def calendar_daily_sales(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every date from a product's first sale to the shop's last, with trailing week and velocity.
 
     The trailing sums change only when a sale enters or leaves them. They are computed on those
-    turning points alone, and each is then stretched to the eve of the next.
+    turning points alone, and each is then stretched to the eve of the next. The products are dealt out
+    by the size of the whole calendar, which the far fewer sale days do not show, so that windows
+    and aggregations per product that follow have bounded tasks too.
     """
     day_no, last_day_no = F.col("day_no"), F.col("last_day_no")
     turning_points = (
-        daily.repartition("sku")
+        daily.repartition(tasks_for(daily.sparkSession, _calendar_rows(daily)), "sku")
         .withColumn("age", F.explode(F.lit([0, 7, policy.velocity_days])))
         .groupBy("sku", (F.unix_date("ds") + F.col("age")).alias("day_no"))
         .agg(F.sum(F.when(F.col("age") == 0, F.col("y"))).alias("y"))

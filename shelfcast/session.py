@@ -1,6 +1,7 @@
 """Session set-up, shared scratch space and reuse of intermediate results."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,9 @@ from shelfcast.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task sorts or aggregates so many narrow rows in a few hundred megabytes.
+MAX_ROWS_PER_TASK = 1_500_000
+
 Keep = Callable[[DataFrame], DataFrame]
 
 SESSION_SETTINGS = {
@@ -40,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The session's number of shuffle tasks, or more if each would get too many of `rows`."""
+    return max(shuffle_partitions(spark), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
     context = spark.sparkContext

@@ -28,3 +28,9 @@ def test_a_task_replays_a_bounded_number_of_days(spark, slow_sellers):
     replayed = JOBS["replay_restock_policy"](spark, slow_sellers)
     assert rows_of(replayed.select("days")) == [(100,)] * 200
     assert largest_task(replayed) * 100 <= 2_000
+
+
+def test_a_task_fills_a_bounded_number_of_days(spark, slow_sellers):
+    calendar = JOBS["calendar_daily_sales"](spark, slow_sellers)
+    assert_matches_sql(calendar, slow_sellers, SQL["calendar_daily_sales"])
+    assert largest_task(calendar) <= 2_000

@@ -249,3 +249,12 @@ def test_line_amounts_are_summed_exactly_before_they_are_rounded(spark, tmp_path
     shop = write_shop(tmp_path, order_lines=[dict(zip(("order_id", "quantity", "price"), line)) for line in lines])
     amounts = quality.reconcile_order_totals(spark, shop).select("order_id", "line_amount")
     assert [str(amount) for _, amount in rows_of(amounts)] == ["0.00", "0.01", "-0.01", "1234566655557109.88", "None"]
+
+
+def test_long_exports_are_cut_into_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 40)
+    frame, out = spark.range(100).coalesce(1), Warehouse(spark, tmp_path)
+    for single_file, lengths in [(False, [21, 41, 41]), (True, [101])]:
+        folder = csv_files.export_csv(frame, out, "sheet", single_file)
+        assert sorted(len(part.read_text().splitlines()) for part in Path(folder).glob("*.csv")) == lengths
+        assert_same_rows(csv_files.read_csv(spark, folder, frame.schema), frame)

@@ -1,5 +1,7 @@
 """A daily sales table that is kept up to date load by load instead of being rebuilt."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,27 @@ def _not_yet_applied(current: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def _merged(table: KeyedTable, added: DataFrame, stored_dates: Collection[int]) -> DataFrame:
+    """The new rows for the keys of `added`. Only those on `stored_dates` can have a stored row to add to."""
+    if not stored_dates:
+        return added
+    is_late = F.unix_date("ds").isin(*stored_dates)
+    late = added.where(is_late)
+    days = late.unionByName(table.read(late.select(DAY_KEYS))).groupBy(DAY_KEYS)
+    sums = (F.sum(name).alias(name) for name in ("y", "lines"))
+    return days.agg(*sums, F.max("last_loaded_at").alias("last_loaded_at")).unionByName(added.where(~is_late))
+
+
 def _apply_run(table: KeyedTable, pending: DataFrame, run: int) -> None:
     """Merge those months of a run that the table has not passed."""
-    for (load_month,) in sorted(pending.select("load_month").distinct().collect()):
-        if (batch := run * BATCHES_PER_RUN + load_month) > (table.last_batch() or 0):
+    first_batch, dates = run * BATCHES_PER_RUN, F.collect_set(F.unix_date("ds"))
+    due = pending.where(F.col("load_month") > (table.last_batch() or 0) - first_batch)
+    if months := sorted(due.groupBy("load_month").agg(dates).collect()):
+        stored_dates = set(table.written_keys().agg(dates).first()[0])
+        for load_month, own_dates in months:
             added = pending.where(F.col("load_month") == load_month).drop("load_month")
-            days = added.unionByName(table.read(added.select(DAY_KEYS))).groupBy(DAY_KEYS)
-            sums = (F.sum(name).alias(name) for name in ("y", "lines"))
-            table.apply(batch, days.agg(*sums, F.max("last_loaded_at").alias("last_loaded_at")))
+            table.apply(first_batch + load_month, _merged(table, added, stored_dates.intersection(own_dates)))
+            stored_dates.update(own_dates)
 
 
 def daily_sales_incremental(spark: SparkSession, data: Location, out: Folder | None = None) -> DataFrame:

@@ -128,8 +128,15 @@ class KeyedTable(BatchTable):
         """The current rows, or those of `keys` as for any `BatchTable`."""
         return super().read(keys).select(self._schema.names[:-2])
 
+    def written_keys(self) -> DataFrame:
+        """Every current key at least once, and perhaps cleared ones. Unlike `read`, this takes no shuffle."""
+        _, layout = self._latest()
+        return self._stored(layout, range(len(layout)), None).select(self._keys)
+
     def _folded(self, layout: Layout, buckets: Collection[int], keys: DataFrame | None = None) -> DataFrame:
         """A bucket's first folder holds most rows, so it is only filtered by the keys that changed since."""
+        if keys is not None and self._is_unique:
+            return self._newest(self._stored(layout, buckets, keys)).where(~F.col("_cleared"))
         rows = self._stored([parts[:1] for parts in layout], buckets, keys)
         if any(layout[bucket][1:] for bucket in buckets):
             changes = self._stored([parts[1:] for parts in layout], buckets, keys)

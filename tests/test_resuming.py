@@ -75,6 +75,24 @@ def test_loads_may_land_in_pieces_and_out_of_order(spark, tmp_path):
         assert rows_of(daily.select("y", "last_loaded_at")) == [(total, LOADED)]
 
 
+def test_only_late_days_are_looked_up_in_the_daily_table(spark, tmp_path, monkeypatch):
+    def line(sku, sold, loaded):
+        times = {"created_at": f"2023-0{sold}-05T12:00:00Z", "loaded_at": dt.datetime(2023, loaded, 6)}
+        return {"sku": sku, **times}
+
+    lines = [line(f"P{n}", month, month) for n in range(20) for month in (1, 2, 3)] + [line("P0", 1, 3)]
+    shop, read, looked_up = write_shop(tmp_path, order_lines=lines), KeyedTable.read, []
+
+    def recording(table, keys=None):
+        if keys is not None and table.name == "loaded_daily_sales":
+            looked_up.extend(rows_of(keys))
+        return read(table, keys)
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    assert_matches_sql(incremental.daily_sales_incremental(spark, shop), shop, SQL["daily_sales_incremental"])
+    assert looked_up == [(dt.date(2023, 1, 5), "P0")]
+
+
 def test_a_stopped_refresh_goes_on_without_doubling_orders(spark, small_shop, tmp_path):
     out = Warehouse(spark, tmp_path)
     with stop_at(Ledger, "record", lambda name: name == "orders"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import number
 from shelfcast.operators.joins import pair_up
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, shuffles_sized_for
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -13,24 +13,35 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.where(number(lines, "quantity") > 0).select("order_id", "sku").dropna().distinct()
 
 
+def _candidate_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The `count` of baskets that two items share, if it can reach `min_baskets` with their `unpaired` baskets."""
+    sides = (items.toDF("order_id", f"sku_{side}", f"unpaired_{side}") for side in "ab")
+    met = pair_up(*sides, "order_id", "inner").where(F.col("sku_a") < F.col("sku_b"))
+    at_most = F.count("*") + F.max(F.least("unpaired_a", "unpaired_b"))
+    pairs = met.groupBy("sku_a", "sku_b").agg(F.count("*").alias("count"), at_most.alias("at_most"))
+    return pairs.where(F.col("at_most") >= min_baskets).drop("at_most")
+
+
 def bought_together(contents: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share `min_baskets` of these `baskets`, with support, confidence and lift.
 
     Rarer products are dropped before pairing. The `min_baskets - 1` largest baskets are not paired
-    either: every wanted pair also shares another one, and is then looked up in them.
+    either: every wanted pair also shares another one, and is then looked up in them. The number
+    of tasks that count pairs follows the number of pairs.
     """
     contents = checkpoint(contents)
     sizes = checkpoint(contents.groupBy("order_id").count())
     total = float(sizes.count())
     in_largest = F.col("order_id").isin([row[0] for row in sizes.orderBy(F.desc("count")).take(min_baskets - 1)])
+    meetings = sizes.where(~in_largest).agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
     products = contents.groupBy("sku").agg(
         F.count("*").alias("orders"), F.collect_list(F.when(in_largest, F.col("order_id"))).alias("largest")
     )
     frequent = checkpoint(products.where(F.col("orders") >= min_baskets))
 
-    items = checkpoint(contents.where(~in_largest).join(frequent, "sku", "left_semi").select("order_id", "sku"))
-    met = pair_up(items.toDF("order_id", "sku_a"), items.toDF("order_id", "sku_b"), "order_id", "inner")
-    pairs = met.where(F.col("sku_a") < F.col("sku_b")).groupBy("sku_a", "sku_b").count()
+    items = checkpoint(contents.where(~in_largest).join(frequent, "sku").select("order_id", "sku", F.size("largest")))
+    with shuffles_sized_for(items.sparkSession, meetings):
+        pairs = checkpoint(_candidate_pairs(items, min_baskets))
     for side in "ab":
         pairs = pairs.join(frequent.toDF(*(f"{name}_{side}" for name in frequent.columns)), f"sku_{side}")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import baskets, demand, orders
 from shelfcast.plans.shop import Shop
 from shelfcast.policy import DEFAULT_POLICY, Policy
+from shelfcast.session import shuffles_sized_for
 from shelfcast.sources.stores import Location
 
 
@@ -43,4 +44,6 @@ def bought_together(spark: SparkSession, data: Location) -> DataFrame:
 
     An order counts as it was last loaded. Each pair has its support, its confidence both ways and its lift.
     """
-    return baskets.bought_together(baskets.baskets(orders.latest_loads(Shop(spark, data).lines)))
+    lines = Shop(spark, data).lines
+    with shuffles_sized_for(spark, lines.count()):
+        return baskets.bought_together(baskets.baskets(orders.latest_loads(lines)))

@@ -87,6 +87,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: float) -> Iterator[None]:
+    """Spread the shuffles of the enclosed actions over enough tasks for `rows`, however small their input is."""
+    tasks = tasks_for(spark, rows)
+    wider = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, wider if tasks > shuffle_partitions(spark) else {}):
+        yield
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that computes a frame into a Parquet table in the shared folder and reads it back.

@@ -34,3 +34,12 @@ def test_a_task_fills_a_bounded_number_of_days(spark, slow_sellers):
     calendar = JOBS["calendar_daily_sales"](spark, slow_sellers)
     assert_matches_sql(calendar, slow_sellers, SQL["calendar_daily_sales"])
     assert largest_task(calendar) <= 2_000
+
+
+def test_a_task_counts_a_bounded_number_of_pairs(spark, tmp_path):
+    lines = [{"order_id": order, "sku": f"P{n}", "quantity": "1"} for order in range(3) for n in range(150)]
+    shop = write_shop(tmp_path, order_lines=lines)
+    pairs = JOBS["bought_together"](spark, shop)
+    assert_matches_sql(pairs, shop, SQL["bought_together"])
+    assert largest_task(pairs) <= 2_000 < pairs.count()
+    assert session.shuffle_partitions(spark) == 4

@@ -23,6 +23,7 @@ PORTIONS_PER_TASK = 4
 # A task is through so many rows sooner than they could be split.
 MIN_PORTION_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
+KEY_ROWS = "_key_rows"
 
 # The number of salts for each hot key, by the key's hash.
 Salts = Mapping[int, int]
@@ -35,6 +36,17 @@ def hot_keys(df: DataFrame, key: str) -> Salts:
     return _splits({value: count / max(total / portions, MIN_PORTION_ROWS) for value, count, total in frequent})
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """The number of rows of each value of `key`, computed once for `heavy_keys` and `pair_up`."""
+    return checkpoint(df.groupBy(key).agg(F.count("*").alias(KEY_ROWS)))
+
+
+def heavy_keys(counts: DataFrame) -> list:
+    """The values in `key_counts` that have more than a portion's share of all rows."""
+    portion = counts.agg(F.sum(KEY_ROWS) / _portions(counts)).scalar()
+    return [value for value, _ in counts.where(F.col(KEY_ROWS) > portion).collect()]
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """An inner or left join of `rows` to a frame that has one row per key."""
     hot = hot_keys(rows, key)
@@ -50,6 +62,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, how: str, left_keys: Da
 
     The pairs of a hot key are cut into a grid of tiles. `left_keys` is counted in place of `left`: it is a
     cheaper frame that has each repeated key at least as often, and may be empty if no key repeats.
+    The `key_counts` of such a frame do as well.
     """
     shared = (set(left.columns) & set(right.columns)) - {key}
     left = left.withColumnsRenamed({name: f"{name}_x" for name in shared})
@@ -87,9 +100,10 @@ def _splits(parts: Mapping[int, float]) -> Salts:
 
 def _tile_grid(left: DataFrame, right: DataFrame, key: str) -> dict[str, Salts] | None:
     """The salts of both sides; None if the join is too small or too even to need spreading."""
-    sides = left.select(F.xxhash64(key), F.lit(True)).union(right.select(F.xxhash64(key), F.lit(False)))
-    counts = (F.greatest(F.count_if(F.col("is_left") == side), F.lit(1)).cast("double") for side in (True, False))
-    sizes = sides.toDF("value", "is_left").groupBy("value").agg(*counts).toDF("value", "lefts", "rights")
+    left_rows = F.col(KEY_ROWS) if KEY_ROWS in left.columns else F.lit(1)
+    sides = left.select(F.xxhash64(key), left_rows, F.lit(0)).union(right.select(F.xxhash64(key), F.lit(0), F.lit(1)))
+    counts = (F.greatest(F.sum(side), F.lit(1)).cast("double").alias(side) for side in ("lefts", "rights"))
+    sizes = sides.toDF("value", "lefts", "rights").groupBy("value").agg(*counts)
     totals = Observation()
     sums = F.expr("sum(lefts + rights) AS inputs"), F.expr("sum(pairs) AS pairs")
     measured = sizes.withColumn("pairs", F.col("lefts") * F.col("rights")).observe(totals, *sums)

@@ -77,13 +77,42 @@ def exact_quantiles(df: DataFrame, column: str, fractions: Sequence[float]) -> D
     )
 
 
-def order_series(df: DataFrame, key: str, time: str, value: str, before: int, after: int) -> DataFrame:
+def order_series(
+    df: DataFrame, key: str, time: str, value: str, before: int, after: int, long_keys: Sequence | None = None
+) -> DataFrame:
     """Number each key's rows by time (`row_no`) and give each the values around it (`neighbours`).
 
     `neighbours` holds `before` earlier values, the row's own and `after` later ones, null beyond
     the ends of the series. `df` needs one row per key and second, and no nulls. A chunk is a
     calendar month, so it has at most 2.7 million rows however much the product sells.
+    If the `long_keys` are known, only they are cut into chunks, and each other key is sorted whole.
     """
+    layout = key, time, value, before, after
+    if long_keys is None:
+        return _order_by_months(df, *layout)
+    df = df.where(month_start(F.col(time)).isNotNull())
+    if not long_keys:
+        return _order_whole(df, *layout)
+    # Depending on `value` keeps the filters above an aggregation that computes it, so both parts share its input.
+    is_long = F.array_contains(F.lit(list(long_keys)), F.when(F.col(value).isNotNull(), F.col(key)))
+    return _order_whole(df.where(~is_long), *layout).union(_order_by_months(df.where(is_long), *layout))
+
+
+def _values_around(value: str, steps: range, window: WindowSpec) -> Column:
+    return F.array(*(F.lead(value, step).over(window) if step else F.col(value) for step in steps))
+
+
+def _order_whole(df: DataFrame, key: str, time: str, value: str, before: int, after: int) -> DataFrame:
+    series = Window.partitionBy(key).orderBy(time)
+    # A union keeps the aliases behind its first part's columns. Any further down would stop it sharing a shuffle.
+    return df.select(
+        *(F.col(name).alias(name) for name in df.columns),
+        F.row_number().over(series).cast("bigint").alias("row_no"),
+        _values_around(value, range(-before, after + 1), series).alias("neighbours"),
+    )
+
+
+def _order_by_months(df: DataFrame, key: str, time: str, value: str, before: int, after: int) -> DataFrame:
     chunk = [key, "_month"]
     within = Window.partitionBy(*chunk).orderBy(time)
     steps = range(-before, after + 1)
@@ -91,7 +120,7 @@ def order_series(df: DataFrame, key: str, time: str, value: str, before: int, af
         "*",
         F.row_number().over(within).alias("_place"),
         F.lead(value).over(within).isNull().alias("_is_last"),
-        F.array(*(F.lead(value, step).over(within) if step else F.col(value) for step in steps)).alias("_near"),
+        _values_around(value, steps, within).alias("_near"),
     )
 
     edges = (

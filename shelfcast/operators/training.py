@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_features, following_days
 from shelfcast.functions.formulas import market_price, or_zero
 from shelfcast.operators.cleaning import product_sales
 from shelfcast.operators.demand import latest_order_time, sales_by_timestamp
-from shelfcast.operators.joins import pair_up
+from shelfcast.operators.joins import heavy_keys, key_counts, pair_up
 from shelfcast.operators.offers import cheapest_offer, typed_offers
 from shelfcast.operators.ordering import order_series, running_total
 from shelfcast.operators.sourcing import typed_trends
@@ -41,9 +41,9 @@ def _label_steps(policy: Policy) -> range:
     return range(policy.label_lead - policy.label_window + 1, policy.label_lead + 1)
 
 
-def _numbered_sales(sales: DataFrame, policy: Policy) -> DataFrame:
-    before = max(-_label_steps(policy).start, 0)
-    return order_series(sales_by_timestamp(sales), "sku", "created_at", "quantity", before, policy.label_lead)
+def _numbered_sales(sales: DataFrame, policy: Policy, best_sellers: Sequence[str] | None = None) -> DataFrame:
+    before, after = max(-_label_steps(policy).start, 0), policy.label_lead
+    return order_series(sales_by_timestamp(sales), "sku", "created_at", "quantity", before, after, best_sellers)
 
 
 def _quantity_at(step: Column | int, policy: Policy) -> Column:
@@ -85,9 +85,10 @@ def training_table(
     and copies are numbered separately, and the label is read from the sale's neighbours.
     """
     named = F.col("sku").isNotNull()
-    sales = _numbered_sales(product_sales(lines), policy)
+    lines_per_sku = key_counts(lines.where(named), "sku")
+    sales = _numbered_sales(product_sales(lines), policy, heavy_keys(lines_per_sku))
     copies = _numbered_copies(product_info(offers.where(named), trends, policy))
-    runs = pair_up(sales, copies, "sku", "left", left_keys=lines.where(named))
+    runs = pair_up(sales, copies, "sku", "left", left_keys=lines_per_sku)
     rows = runs.withColumn("copy", F.explode_outer("copies"))
 
     copy, copy_count = F.coalesce("copy", F.lit(1)), F.coalesce("copy_count", F.lit(1))

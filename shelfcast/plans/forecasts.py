@@ -40,7 +40,7 @@ def baseline_backtest(spark: SparkSession, data: Location, policy: Policy = DEFA
 def best_forecast_method(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Whether each product's own model or a naive forecast did best on its held-out days, which none of them saw."""
     daily = Shop(spark, data).daily
-    scores = per_sku.holdout_scores(daily, policy, frozen_lags=True)
+    scores = per_sku.holdout_scores(daily, policy, frozen_lags=True, training_days=False)
     return per_sku.against_baselines(scores, series.baseline_backtest(daily, policy))
 
 

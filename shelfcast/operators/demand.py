@@ -127,11 +127,12 @@ def units_between(first: int, last: int) -> Column:
     return or_zero(F.sum("y").over(Window.partitionBy("sku").orderBy("day_no").rangeBetween(first, last)))
 
 
-def _calendar_rows(daily: DataFrame) -> int:
-    """How many dates lie between each product's first sale and the shop's last, over all products."""
+def _calendar_extent(daily: DataFrame) -> tuple[int, int]:
+    """How many dates lie between each product's first sale and the shop's last, and the number of that last day."""
     day_no = F.unix_date("ds")
     products = daily.groupBy("sku").agg(F.min(day_no).alias("first"), F.max(day_no).alias("last"))
-    return products.agg(F.count("*") * (F.max("last") + 1) - F.sum("first")).first()[0] or 0
+    rows, last = products.agg(F.count("*") * (F.max("last") + 1) - F.sum("first"), F.max("last")).first()
+    return rows or 0, last or 0
 
 
 def calendar_daily_sales(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -142,9 +143,10 @@ def calendar_daily_sales(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     by the size of the whole calendar, which the far fewer sale days do not show, so that windows
     and aggregations per product that follow have bounded tasks too.
     """
-    day_no, last_day_no = F.col("day_no"), F.col("last_day_no")
+    rows, last = _calendar_extent(daily)
+    day_no, last_day_no = F.col("day_no"), F.lit(last)
     turning_points = (
-        daily.repartition(tasks_for(daily.sparkSession, _calendar_rows(daily)), "sku")
+        daily.repartition(tasks_for(daily.sparkSession, rows), "sku")
         .withColumn("age", F.explode(F.lit([0, 7, policy.velocity_days])))
         .groupBy("sku", (F.unix_date("ds") + F.col("age")).alias("day_no"))
         .agg(F.sum(F.when(F.col("age") == 0, F.col("y"))).alias("y"))
@@ -155,7 +157,7 @@ def calendar_daily_sales(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
             "units_per_day": units_between(1 - policy.velocity_days, 0) / policy.velocity_days,
             "eve_of_next": F.lead(day_no).over(Window.partitionBy("sku").orderBy(day_no)) - 1,
         }
-    ).withColumn("last_day_no", F.unix_date(latest_sale_date(daily)))
+    )
     covered = F.when(day_no <= last_day_no, F.sequence(day_no, F.least("eve_of_next", last_day_no)))
     sale_day = (F.col("covered") == day_no) & F.col("y").isNotNull()
     return spans.withColumn("covered", F.explode(covered)).select(

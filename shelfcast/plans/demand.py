@@ -31,7 +31,7 @@ def velocity_cutoff(spark: SparkSession, data: Location, policy: Policy = DEFAUL
 
 def calendar_daily_sales(spark: SparkSession, data: Location, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily units with idle days filled in as 0, so that slow sellers are not overstated."""
-    return demand.calendar_daily_sales(Shop(spark, data).daily, policy)
+    return Shop(spark, data).calendar(policy)
 
 
 def forward_fill_prices(spark: SparkSession, data: Location) -> DataFrame:

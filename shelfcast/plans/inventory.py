@@ -157,7 +157,7 @@ def replay_restock_policy(spark: SparkSession, data: Folder, policy: Policy = DE
 
     Purchases take the shortest lead time in the dropped supplier lists, or 7 days where those give none.
     """
-    calendar = demand.calendar_daily_sales(Shop(spark, data).daily, policy)
+    calendar = Shop(spark, data).calendar(policy)
     return replay.replay_policy(calendar, stock.shortest_lead_times(_offers_with_lead_times(spark, data)), policy)
 
 

@@ -5,6 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, demand
+from shelfcast.policy import Policy
+from shelfcast.session import checkpoint, shuffles_sized_for
 from shelfcast.sources.stores import Location, open_store
 
 
@@ -51,3 +53,8 @@ class Shop:
     def summary(self) -> DataFrame:
         """Sale days and average per product."""
         return demand.sales_summary(self.daily)
+
+    def calendar(self, policy: Policy) -> DataFrame:
+        """`daily` with its idle days filled in. The lines are summed once, in more tasks as they grow."""
+        with shuffles_sized_for(self.lines.sparkSession, self.lines.count()):
+            return demand.calendar_daily_sales(checkpoint(self.daily), policy)

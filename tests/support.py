@@ -146,7 +146,10 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that all enclosed jobs `read` from files and checkpoints, and those that they `shuffled`."""
+    """Count the rows that all enclosed jobs `read` from files and checkpoints, and those that they `shuffled`.
+
+    `per_task` is how many shuffled rows the average task received, in the stage where that was most.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def newest_stages() -> Iterator:
@@ -160,6 +163,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     yield work
     for stage in itertools.takewhile(lambda stage: stage.stageId() > last_before, newest_stages()):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work["per_task"] = max(work["per_task"], stage.shuffleReadRecords() / max(stage.numTasks(), 1))
 
 
 class Stop(Exception):

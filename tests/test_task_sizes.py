@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast import session
 from shelfcast.jobs import JOBS
-from tests.support import SQL, assert_matches_sql, rows_of, write_shop
+from tests.support import SQL, assert_matches_sql, measured, rows_of, write_shop
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +36,16 @@ def test_a_task_fills_a_bounded_number_of_days(spark, slow_sellers):
     assert largest_task(calendar) <= 2_000
 
 
+def test_a_calendar_sums_the_sale_days_once_and_in_bounded_tasks(spark, tmp_path):
+    days = [f"2023-01-{day:02}T12:00:00Z" for day in range(1, 26)]
+    lines = [{"sku": f"P{n}", "created_at": day} for n in range(400) for day in days]
+    shop = write_shop(tmp_path, order_lines=lines)
+    with measured(spark) as work:
+        assert_matches_sql(JOBS["calendar_daily_sales"](spark, shop), shop, SQL["calendar_daily_sales"])
+    assert work["per_task"] <= 1_000
+    assert round(work["shuffled"] / len(lines)) == 2
+
+
 def test_a_task_counts_a_bounded_number_of_pairs(spark, tmp_path):
     lines = [{"order_id": order, "sku": f"P{n}", "quantity": "1"} for order in range(3) for n in range(150)]
     shop = write_shop(tmp_path, order_lines=lines)
